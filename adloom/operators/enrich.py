@@ -36,12 +36,12 @@ def with_placement_label(df: DataFrame, labels: DataFrame) -> DataFrame:
 
 def keep_active_placements(df: DataFrame, active: DataFrame) -> DataFrame:
     """Rows whose (event_hour, oid) received a gateway request."""
-    return df.join(active, ["event_hour", "oid"], "left_semi")
+    return df.join(active, ["event_hour", "oid"], "left_semi").select(*df.columns)
 
 
 def drop_active_placements(df: DataFrame, active: DataFrame) -> DataFrame:
     """Rows whose (event_hour, oid) received no gateway request."""
-    return df.join(active, ["event_hour", "oid"], "left_anti")
+    return df.join(active, ["event_hour", "oid"], "left_anti").select(*df.columns)
 
 
 def remap_inactive_placements(df: DataFrame, active: DataFrame) -> DataFrame:

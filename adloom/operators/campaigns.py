@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dims import UNKNOWN
 from adloom.operators.enrich import with_placement_label
-from adloom.operators.broadcast import broadcast_if_small
 
 MEASURES = ("impressions", "clicks", "installs")
 
@@ -58,7 +57,7 @@ def placement_report(
     """
     kept = filter_ad_facts(facts, app_keys=app_keys, oids=oids, days=days)
     sums = kept.groupBy("day", "oid", "app_key").agg(*_sums())
-    named = sums.join(broadcast_if_small(products), "app_key", "left")
+    named = sums.join(products, "app_key", "left")
     return named.select(
         "day",
         "oid",

@@ -10,13 +10,17 @@ from adloom.operators.broadcast import broadcast_if_small
 
 
 def product_table(app_products: DataFrame) -> DataFrame:
-    """One product per app key, so the lookup never multiplies fact rows."""
-    return app_products.groupBy("app_key").agg(F.min("app_product").alias("app_product"))
+    """One product per app key, so the lookup never multiplies fact rows.
+
+    The table is checked once and marked for broadcast when small; joins
+    that use it need no further check.
+    """
+    return broadcast_if_small(app_products.groupBy("app_key").agg(F.min("app_product").alias("app_product")))
 
 
 def with_product(df: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``app_product`` by app key; an unlisted key gives ``unknown``."""
-    joined = df.join(broadcast_if_small(products), "app_key", "left")
+    """Add ``app_product`` by app key (``products`` from ``product_table``); unlisted keys give ``unknown``."""
+    joined = df.join(products, "app_key", "left")
     cols = [F.col(c) for c in df.columns]
     return joined.select(*cols, F.coalesce(F.col("app_product"), F.lit(UNKNOWN)).alias("app_product"))
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adloom.functions.dims import UNKNOWN
 from adloom.functions.ipv4 import dotted_to_long
 from adloom.operators.broadcast import broadcast_if_small
-from adloom.session import work_dir
+from adloom.session import materialize
 
 ADDRESS_SPACE = 1 << 32
 BUCKET_BITS = 16  # facts meet segments on address >> 16
@@ -172,10 +172,10 @@ class GeoIndex:
             F.col("prefix_len").alias("_geo_prefix_len"),
         )
         # Disjoint segments give at most 65,536 + 2 x segments bucket rows.  The
-        # index is written once to the shared checkpoint folder, so every lookup
-        # of the job reads the same small table instead of re-deriving it.
-        work_dir(cidr_lines.sparkSession)
-        self.bucketed = broadcast_if_small(bucketed.checkpoint(eager=True), max_broadcast_rows)
+        # index is written once to the shared work folder, so every lookup of
+        # the job reads the same small table instead of re-deriving it, and its
+        # row count comes from file metadata.
+        self.bucketed = broadcast_if_small(materialize(bucketed, "geo_index"), max_broadcast_rows)
 
     def lookup(self, df: DataFrame, ip_col: str, country_col: str = "country", prefix_col: str | None = None) -> DataFrame:
         """Left join on the address: ``country_col`` is ``unknown`` on a miss or null address."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adloom.operators import profiles as P
 from adloom.operators import tracking as TR
 from adloom.operators.geo import GeoIndex
-from adloom.session import scratch_path
+from adloom.session import materialize, scratch_path
 from adloom.sinks.files import export_text
 from adloom.sources.devices import device_snapshot
 from adloom.sources.hourly import scan_hourly_logs
@@ -44,7 +44,7 @@ def language_share_by_country(spark: SparkSession, root: str) -> DataFrame:
 
 def audience_mix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Both share lists; each is also written as one ordered text file."""
-    mix = P.audience_mix(_audit(spark, root)).checkpoint(eager=True)
+    mix = materialize(P.audience_mix(_audit(spark, root)), "audience_mix")
     out_dir = out_dir or scratch_path(spark, "audience_mix")
     for dimension in ("country", "language"):
         rows = mix.filter(F.col("dimension") == dimension).select("value", "devices", "share", "position")
@@ -66,7 +66,7 @@ def tracking_events(spark: SparkSession, root: str) -> DataFrame:
 
 def tracking_mix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """The four share lists; each is also written as one ordered text file."""
-    mix = TR.tracking_mix(_tracking(spark, root)).checkpoint(eager=True)
+    mix = materialize(TR.tracking_mix(_tracking(spark, root)), "tracking_mix")
     out_dir = out_dir or scratch_path(spark, "tracking_mix")
     for kind in ("click", "show"):
         for dimension in ("app_key", "sdk_version"):

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from adloom.operators.enrich import with_app_key
 from adloom.plans.report import REPORT_COLUMNS, HourlyReport, ReportInputs
-from adloom.session import scratch_path
+from adloom.session import materialize, scratch_path
 from adloom.sinks.upsert import UPSERT_KEYS, check_keys, merge_rows, upsert_layout
 from adloom.sinks.warehouse import overwrite_hours, read_partitioned, with_hour_partitions
 from adloom.sources.hourly import normalize_hours
@@ -114,7 +114,7 @@ def hourly_report_scheduled(spark: SparkSession, root: str, run_time: dt.datetim
 def hourly_report_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every report row into an initially empty report table and return the table."""
     t = Tables(spark, root)
-    incoming = upsert_layout(HourlyReport(ReportInputs.from_tables(t)).report).checkpoint(eager=True)
+    incoming = materialize(upsert_layout(HourlyReport(ReportInputs.from_tables(t)).report), "upsert_rows")
     check_keys(incoming, UPSERT_KEYS)
     empty = incoming.limit(0)
     return merge_rows(empty, incoming, UPSERT_KEYS)

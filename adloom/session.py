@@ -75,6 +75,19 @@ def work_dir(spark: SparkSession) -> str:
     return folder
 
 
+def materialize(df, name: str):
+    """Write ``df`` once to a new parquet folder under the work folder and read it back.
+
+    This cuts the lineage (a lost executor re-reads the table instead of
+    recomputing it), computes the rows exactly once, and gives later joins
+    exact size statistics.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the work folder for one run's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

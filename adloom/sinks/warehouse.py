@@ -15,6 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adloom.session import materialize
 from adloom.sources.hourly import normalize_hours
 
 PARTITIONS = ("cdate", "hour")
@@ -46,7 +47,7 @@ def overwrite_hours(rows: DataFrame, target: str, hours: Iterable[dt.datetime])
     keys = [(int(h.strftime("%Y%m%d")), h.hour) for h in wanted]
     selector = F.struct(F.col("cdate"), F.col("hour")).isin([F.struct(F.lit(c), F.lit(h)) for c, h in keys])
     # Materialized once: the written hours are read from it, not recomputed.
-    chosen = rows.filter(selector).checkpoint(eager=True)
+    chosen = materialize(rows.filter(selector), "publish")
     spark = rows.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adloom.functions.dims import dim
+from adloom.functions.plan import once_per_row
 from adloom.functions.ipv4 import dotted_to_long
 from adloom.functions.text import field_count
 
@@ -44,7 +45,7 @@ def classify_gateway(lines: DataFrame) -> DataFrame:
     at = F.instr(decoded, "req=")
     payload = F.when(pre_reason.isNull() & (at > 0), F.substr(decoded, at + 4))
     parsed = F.from_json(F.when(payload.startswith("{"), payload), REQUEST_SCHEMA, JSON_OPTIONS)
-    staged = lines.select("*", pre_reason.alias("_pre"), parsed.alias("_req"))
+    staged = once_per_row(lines.select("*", pre_reason.alias("_pre")), parsed, "_req")
     reason = F.coalesce(
         F.col("_pre"),
         F.when(F.col("_req").isNull() | F.col("_req._corrupt_record").isNotNull(), "bad_json"),

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adloom.functions.dims import country_dim, dim
+from adloom.functions.plan import once_per_row
 
 REQUIRED = ("#go$", " $go#", "sdkversion", "country", "appkey", "getadresource", "time")
 MIN_TOKENS = 7
@@ -38,21 +39,26 @@ def _value(tokens: Column, i: int) -> Column:
 
 
 def _parse(df: DataFrame, text: Column, pre_reason: Column) -> DataFrame:
-    tokens = F.split(F.replace(text, F.lit("= "), F.lit("=")), " ")
-    time_value = _value(tokens, 1).try_cast("double")
+    # Tokens and values are computed once per row, then read by name.
+    tokens = once_per_row(df, F.split(F.replace(text, F.lit("= "), F.lit("=")), " "), "_tokens")
+    valued = tokens.select(
+        "*",
+        *[_value(F.col("_tokens"), i).alias(f"_v{i}") for i in (1, 2, 3, 4, 6)],
+    ).select("*", F.col("_v1").try_cast("double").alias("_time"))
+    time_value = F.col("_time")
     finite = time_value.isNotNull() & ~F.isnan(time_value) & (F.abs(time_value) != float("inf"))
     reason = F.coalesce(
         pre_reason,
-        F.when(F.size(tokens) < MIN_TOKENS, "field_count").when(~finite, "bad_number"),
+        F.when(F.size("_tokens") < MIN_TOKENS, "field_count").when(~finite, "bad_number"),
     )
-    return df.select(
+    return valued.select(
         *df.columns,
         reason.alias("reason"),
         time_value.alias("request_time"),
-        country_dim(_value(tokens, 2)).alias("country"),
-        dim(_value(tokens, 3)).alias("oid"),
-        dim(_value(tokens, 4)).alias("app_key"),
-        dim(_value(tokens, 6)).alias("sdk_version"),
+        country_dim(F.col("_v2")).alias("country"),
+        dim(F.col("_v3")).alias("oid"),
+        dim(F.col("_v4")).alias("app_key"),
+        dim(F.col("_v6")).alias("sdk_version"),
     )
 
 

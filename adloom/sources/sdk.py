@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adloom.functions.dims import dim
+from adloom.functions.plan import once_per_row
 from adloom.functions.ipv4 import integer_to_long
 from adloom.functions.text import field_count
 
@@ -51,7 +52,7 @@ def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
     payload_field = F.get(F.split(line, "\t"), 5)
     brace = F.instr(payload_field, "{")
     payload = F.when(pre_reason.isNull() & (brace > 0), F.substr(payload_field, brace))
-    staged = df.select("*", pre_reason.alias("_pre"), F.from_json(payload, EVENT_SCHEMA, JSON_OPTIONS).alias("_ev"))
+    staged = once_per_row(df.select("*", pre_reason.alias("_pre")), F.from_json(payload, EVENT_SCHEMA, JSON_OPTIONS), "_ev")
     reason = F.coalesce(
         F.col("_pre"),
         F.when(F.col("_ev").isNull() | F.col("_ev._corrupt_record").isNotNull(), "bad_json"),

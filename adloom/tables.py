@@ -15,6 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from adloom.session import configure
 
 LOG_FEEDS = ("gateway_log", "sdk_log", "latency_log", "server_log")
+LINE_TABLES = (*LOG_FEEDS, "tracking_log", "index_log", "device_snapshot")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Give a scan at least one partition per core.
+
+    A large input arrives in many splits and is returned unchanged.  A small
+    one stored as a single row group would otherwise be parsed by one task;
+    it is dealt round-robin to all cores first.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 class Tables:
@@ -25,7 +39,8 @@ class Tables:
         self.root = root
 
     def read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(os.path.join(self.root, f"{name}.parquet"))
+        df = self.spark.read.parquet(os.path.join(self.root, f"{name}.parquet"))
+        return spread(df) if name in LINE_TABLES else df
 
     @cached_property
     def gateway_log(self) -> DataFrame:

@@ -59,13 +59,14 @@ def sdk_event_indicators(events: DataFrame) -> DataFrame:
     )
 
 
-def sdk_measures(indicators: DataFrame, active: DataFrame) -> DataFrame:
-    """Request, show, click and install counts plus viewability, per active KEY.
+def sdk_sums(indicators: DataFrame) -> DataFrame:
+    """Per KEY: event counts and summed viewing times, before the placement filter.
 
-    One aggregate serves both the funnel counts and the viewability means.
+    Every column is a count or a sum, so the table can be kept up to date by a
+    streaming aggregation and finished later by ``sdk_measures_from_sums``.
     """
     event = F.col("event")
-    agg = indicators.groupBy(*KEY).agg(
+    return indicators.groupBy(*KEY).agg(
         F.count_if(event == "request_success").alias("sdk_request_success"),
         F.count_if(event == "request_fail").alias("sdk_request_fail"),
         F.count_if(event == "show").alias("sdk_show"),
@@ -76,7 +77,11 @@ def sdk_measures(indicators: DataFrame, active: DataFrame) -> DataFrame:
         F.sum("seen_duration").alias("_seen_ms"),
         F.sum("unseen_duration").alias("_unseen_ms"),
     )
-    kept = keep_active_placements(agg, active)
+
+
+def sdk_measures_from_sums(sums: DataFrame, active: DataFrame) -> DataFrame:
+    """Funnel counts and viewability means of the active KEYs."""
+    kept = keep_active_placements(sums, active)
     return kept.select(
         *KEY,
         "sdk_request_success",
@@ -91,6 +96,15 @@ def sdk_measures(indicators: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
+def sdk_measures(indicators: DataFrame, active: DataFrame) -> DataFrame:
+    """Request, show, click and install counts plus viewability, per active KEY.
+
+    One aggregate serves both the funnel counts and the viewability means;
+    the placement filter reads only key columns, so it runs on the aggregate.
+    """
+    return sdk_measures_from_sums(sdk_sums(indicators), active)
+
+
 SDK_FUNNEL_COLUMNS = ("sdk_request_success", "sdk_request_fail", "sdk_show", "sdk_click", "sdk_install")
 VIEWABILITY_COLUMNS = (
     "sdk_show_count_success",
@@ -100,27 +114,40 @@ VIEWABILITY_COLUMNS = (
 )
 
 
-def latency_stats(samples: DataFrame, active: DataFrame) -> DataFrame:
-    """True maximum, minimum and mean request time per active KEY."""
-    agg = samples.groupBy(*KEY).agg(
+def latency_sums(samples: DataFrame) -> DataFrame:
+    """Per KEY: maximum, minimum, sum and number of request times."""
+    return samples.groupBy(*KEY).agg(
         F.max("request_time").alias("go_request_maxtime"),
         F.min("request_time").alias("go_request_mintime"),
-        F.avg("request_time").alias("go_request_avgtime"),
+        F.sum("request_time").alias("_time_sum"),
+        F.count(F.lit(1)).alias("_samples"),
     )
-    return keep_active_placements(agg, active)
 
 
-def callback_revenue(callbacks: DataFrame, active: DataFrame) -> DataFrame:
-    """Callback count and summed payout per KEY; unrequested placements become ``unknown``.
+def latency_stats_from_sums(sums: DataFrame, active: DataFrame) -> DataFrame:
+    """True extremes and mean request time of the active KEYs."""
+    kept = keep_active_placements(sums, active)
+    return kept.select(
+        *KEY, "go_request_maxtime", "go_request_mintime", (F.col("_time_sum") / F.col("_samples")).alias("go_request_avgtime")
+    )
 
-    Callbacks are summed per KEY first, the remap runs on those sums, and a
-    second sum merges the rows that now share ``unknown``.
-    """
-    first = callbacks.groupBy(*KEY).agg(
+
+def latency_stats(samples: DataFrame, active: DataFrame) -> DataFrame:
+    """True maximum, minimum and mean request time per active KEY."""
+    return latency_stats_from_sums(latency_sums(samples), active)
+
+
+def callback_sums(callbacks: DataFrame) -> DataFrame:
+    """Per KEY as delivered: number of callbacks and summed payout."""
+    return callbacks.groupBy(*KEY).agg(
         F.count(F.lit(1)).alias("callback_install"),
         F.sum("payout").alias("callback_revenue"),
     )
-    remapped = remap_inactive_placements(first, active)
+
+
+def callback_revenue_from_sums(sums: DataFrame, active: DataFrame) -> DataFrame:
+    """Per KEY after unrequested placements are folded into ``unknown``."""
+    remapped = remap_inactive_placements(sums, active)
     return remapped.groupBy(*KEY).agg(
         F.sum("callback_install").alias("callback_install"),
         F.coalesce(F.sum("callback_revenue"), F.lit(0).cast("decimal(28,6)")).cast("decimal(28,6)").alias(
@@ -129,14 +156,22 @@ def callback_revenue(callbacks: DataFrame, active: DataFrame) -> DataFrame:
     )
 
 
-def server_reach(events: DataFrame) -> DataFrame:
-    """Show and click events and exact distinct devices per KEY.
+def callback_revenue(callbacks: DataFrame, active: DataFrame) -> DataFrame:
+    """Callback count and summed payout per KEY; unrequested placements become ``unknown``.
 
-    Grouping by (KEY, kind, device) first makes each device one row, so the
-    distinct counts become plain counts and a hot device is merged on the map
-    side instead of piling up in one task.
+    Callbacks are summed per KEY first, the remap runs on those sums, and a
+    second sum merges the rows that now share ``unknown``.
     """
-    per_device = events.groupBy(*KEY, "kind", "device_id").agg(F.count(F.lit(1)).alias("_events"))
+    return callback_revenue_from_sums(callback_sums(callbacks), active)
+
+
+def server_device_counts(events: DataFrame) -> DataFrame:
+    """Events per (KEY, kind, device): the exact state behind distinct device counts."""
+    return events.groupBy(*KEY, "kind", "device_id").agg(F.count(F.lit(1)).alias("_events"))
+
+
+def server_reach_from_devices(per_device: DataFrame) -> DataFrame:
+    """Shows, clicks and distinct devices per KEY from per-device counts."""
     show = F.col("kind") == "show"
     click = F.col("kind") == "click"
     return per_device.groupBy(*KEY).agg(
@@ -145,3 +180,13 @@ def server_reach(events: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(click, F.col("_events"))), F.lit(0).cast("long")).alias("server_click"),
         F.count_if(click).alias("server_click_user"),
     )
+
+
+def server_reach(events: DataFrame) -> DataFrame:
+    """Show and click events and exact distinct devices per KEY.
+
+    Grouping by (KEY, kind, device) first makes each device one row, so the
+    distinct counts become plain counts and a hot device is merged on the map
+    side instead of piling up in one task.
+    """
+    return server_reach_from_devices(server_device_counts(events))

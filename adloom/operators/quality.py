@@ -24,18 +24,19 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
+CLASSIFIERS = {"gateway": classify_gateway, "sdk": classify_sdk, "latency": classify_latency, "server": classify_server}
+
+
+def refused_lines(feed: str, lines: DataFrame) -> DataFrame:
+    """Refused line occurrences of one feed with the first rule each fails."""
+    bad = CLASSIFIERS[feed](lines).filter(F.col("reason").isNotNull())
+    return bad.select(F.lit(feed).alias("feed"), "event_hour", "file_name", "line", "reason")
+
+
 def rejected_lines(gateway: DataFrame, sdk: DataFrame, latency: DataFrame, server: DataFrame) -> DataFrame:
     """Every refused line occurrence of the four report feeds with its first failed rule."""
-    parts = []
-    for feed, classified in (
-        ("gateway", classify_gateway(gateway)),
-        ("sdk", classify_sdk(sdk)),
-        ("latency", classify_latency(latency)),
-        ("server", classify_server(server)),
-    ):
-        bad = classified.filter(F.col("reason").isNotNull())
-        parts.append(bad.select(F.lit(feed).alias("feed"), "event_hour", "file_name", "line", "reason"))
-    return _union(parts)
+    feeds = {"gateway": gateway, "sdk": sdk, "latency": latency, "server": server}
+    return _union([refused_lines(feed, lines) for feed, lines in feeds.items()])
 
 
 def dedupe_hourly_lines(sdk: DataFrame, latency: DataFrame) -> DataFrame:

@@ -887,4 +887,10 @@ def reference_sql() -> dict[str, str]:
         "sdk_version_adoption": SDK_VERSION_ADOPTION_SQL,
         "top_devices_by_shows": TOP_DEVICES_BY_SHOWS_SQL,
         "latency_anomaly_hours": LATENCY_ANOMALY_HOURS_SQL,
+        "gateway_counts_stream": GATEWAY_REQUEST_COUNTS_SQL,
+        "sdk_events_stream": SDK_EVENTS_SQL,
+        "hourly_report_stream": HOURLY_AD_REPORT_SQL,
+        "callback_revenue_stream": CALLBACK_REVENUE_SQL,
+        "server_reach_stream": SERVER_REACH_SQL,
+        "rejected_lines_stream": REJECTED_LINES_SQL,
     }

@@ -69,10 +69,10 @@ def classify_latency(lines: DataFrame) -> DataFrame:
 
 
 def distinct_latency_texts(lines: DataFrame) -> DataFrame:
-    """Marker-stripped texts of candidate lines, one per (event_hour, text), with copies."""
+    """Marker-stripped texts of candidate lines, one per (event_hour, text)."""
     candidates = lines.filter(_marker_reason(F.col("line")).isNull())
     texts = candidates.select("event_hour", stripped_text(F.col("line")).alias("text"))
-    return texts.groupBy("event_hour", "text").agg(F.count(F.lit(1)).alias("copies"))
+    return texts.dropDuplicates(["event_hour", "text"])
 
 
 def latency_samples(lines: DataFrame) -> DataFrame:

@@ -78,13 +78,14 @@ def classify_sdk(lines: DataFrame) -> DataFrame:
 
 
 def distinct_sdk_lines(lines: DataFrame) -> DataFrame:
-    """Candidate lines, one per (event_hour, line), with the number of copies.
+    """Candidate lines, one per (event_hour, line).
 
     Lines failing the cheap tests are dropped first so they are not shuffled;
-    the partial aggregate merges copies on the map side.
+    copies are merged on the map side before the shuffle.  In a stream the
+    same step keeps the seen lines in the state store.
     """
     candidates = lines.filter(_cheap_reason(F.col("line")).isNull())
-    return candidates.groupBy("event_hour", "line").agg(F.count(F.lit(1)).alias("copies"))
+    return candidates.select("event_hour", "line").dropDuplicates(["event_hour", "line"])
 
 
 def sdk_events_raw(lines: DataFrame) -> DataFrame:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 DEFAULT_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``."""
-    rows = df.limit(max_rows + 1).count()
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_MAX_ROWS, bound: DataFrame | None = None) -> DataFrame:
+    """``broadcast(df)`` when ``df`` has at most ``max_rows`` rows, else ``df``.
+
+    ``bound`` is an input with at least as many rows as ``df`` (for example
+    the table ``df`` groups); counting it is cheaper when it is a plain scan,
+    whose row count comes from file metadata.
+    """
+    rows = (bound if bound is not None else df).limit(max_rows + 1).count()
     return F.broadcast(df) if rows <= max_rows else df

@@ -15,7 +15,8 @@ def product_table(app_products: DataFrame) -> DataFrame:
     The table is checked once and marked for broadcast when small; joins
     that use it need no further check.
     """
-    return broadcast_if_small(app_products.groupBy("app_key").agg(F.min("app_product").alias("app_product")))
+    grouped = app_products.groupBy("app_key").agg(F.min("app_product").alias("app_product"))
+    return broadcast_if_small(grouped, bound=app_products)
 
 
 def with_product(df: DataFrame, products: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from adloom.functions.dims import UNKNOWN
 from adloom.functions.ipv4 import dotted_to_long
 from adloom.operators.broadcast import broadcast_if_small
-from adloom.session import materialize
+from adloom.session import content_key, derived_table
 
 ADDRESS_SPACE = 1 << 32
 BUCKET_BITS = 16  # facts meet segments on address >> 16
@@ -158,9 +158,26 @@ class GeoIndex:
     """
 
     def __init__(self, cidr_lines: DataFrame, max_broadcast_rows: int = 2_000_000):
-        self.blocks = cidr_ranges(cidr_lines)
-        self.segments = geo_segments(self.blocks)
-        bucketed = self.segments.select(
+        self.cidr_lines = cidr_lines
+        # Disjoint segments give at most 65,536 + 2 x segments bucket rows.  The
+        # index is written once to the shared work folder under a fingerprint
+        # of the block list: every lookup (and every later job over the same
+        # list) reads that small table instead of re-deriving it, and its row
+        # count comes from file metadata.
+        key = content_key(cidr_lines.select("line"))
+        index = derived_table(cidr_lines.sparkSession, self._bucketed, "geo_index", key)
+        self.bucketed = broadcast_if_small(index, max_broadcast_rows)
+
+    @property
+    def blocks(self) -> DataFrame:
+        return cidr_ranges(self.cidr_lines)
+
+    @property
+    def segments(self) -> DataFrame:
+        return geo_segments(self.blocks)
+
+    def _bucketed(self) -> DataFrame:
+        return self.segments.select(
             F.explode(
                 F.sequence(
                     _shr(F.col("seg_start"), F.lit(BUCKET_BITS)), _shr(F.col("seg_end"), F.lit(BUCKET_BITS))
@@ -171,11 +188,6 @@ class GeoIndex:
             F.col("country").alias("_geo_country"),
             F.col("prefix_len").alias("_geo_prefix_len"),
         )
-        # Disjoint segments give at most 65,536 + 2 x segments bucket rows.  The
-        # index is written once to the shared work folder, so every lookup of
-        # the job reads the same small table instead of re-deriving it, and its
-        # row count comes from file metadata.
-        self.bucketed = broadcast_if_small(materialize(bucketed, "geo_index"), max_broadcast_rows)
 
     def lookup(self, df: DataFrame, ip_col: str, country_col: str = "country", prefix_col: str | None = None) -> DataFrame:
         """Left join on the address: ``country_col`` is ``unknown`` on a miss or null address."""

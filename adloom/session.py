@@ -88,6 +88,47 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
+def _hadoop_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a completely written Spark output (its ``_SUCCESS`` marker)."""
+    fs, folder = _hadoop_fs(spark, path)
+    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+
+
+def content_key(df) -> str:
+    """A fingerprint of a small table's rows, independent of their order.
+
+    Two 64-bit sums of different row hashes plus the row count; used to reuse
+    tables derived from reference data until that data changes.
+    """
+    from pyspark.sql import functions as F
+
+    cols = [F.col(c) for c in df.columns]
+    row = df.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64(*cols) % (1 << 40)).alias("a"),
+        F.sum(F.hash(*cols).cast("long")).alias("b"),
+    ).collect()[0]
+    return f"{row.n:x}-{(row.a or 0) & ((1 << 64) - 1):x}-{(row.b or 0) & ((1 << 64) - 1):x}"
+
+
+def derived_table(spark: SparkSession, build, name: str, key: str):
+    """The table ``build()`` returns, written once under ``<work>/<name>/<key>``.
+
+    Later calls with the same key read the written table and do not call
+    ``build`` at all.
+    """
+    path = os.path.join(work_dir(spark), name, key)
+    if not committed(spark, path):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the work folder for one run's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

@@ -19,7 +19,7 @@ from adloom.session import materialize, scratch_path
 from adloom.sinks.upsert import UPSERT_KEYS, check_keys, merge_rows, upsert_layout
 from adloom.sinks.warehouse import overwrite_hours, read_partitioned, with_hour_partitions
 from adloom.sources.hourly import normalize_hours
-from adloom.tables import LOG_FEEDS, Tables
+from adloom.tables import Tables
 
 WAREHOUSE_COLUMNS = (
     "sdk_version", "oid", "country", "sdk_request_success", "sdk_request_fail", "nginx_request_success",
@@ -39,18 +39,17 @@ def warehouse_rows(report: DataFrame, products: DataFrame) -> DataFrame:
 
 def file_hours(t: Tables) -> list[dt.datetime]:
     """Every hour named by a file of the four report log feeds (a small list)."""
-    from adloom.sources.hourly import scan_hourly_logs
+    return HourlyReport(ReportInputs.from_tables(t)).feed_hours()
 
-    frames = [scan_hourly_logs(t.read(f).select("file_name", F.lit("").alias("line"))).select("event_hour") for f in LOG_FEEDS]
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    return sorted(r.event_hour for r in union.distinct().collect())
+
+def _quarantine_path(target: str) -> str:
+    return target.rstrip("/") + "_quarantine"
 
 
 def load_warehouse(t: Tables, target: str, hours: Iterable[dt.datetime]) -> None:
     """Build the report for ``hours`` and replace their warehouse partitions."""
     report = HourlyReport(ReportInputs.from_tables(t), hours)
+    report.write_quarantine(_quarantine_path(target))
     overwrite_hours(warehouse_rows(report.report, report.products), target, hours)
 
 
@@ -72,8 +71,9 @@ def backfill(t: Tables, target: str, hours: Iterable[dt.datetime], hours_per_run
     wanted = normalize_hours(hours)
     for i in range(0, len(wanted), hours_per_run):
         group = wanted[i : i + hours_per_run]
-        report = HourlyReport(ReportInputs.from_tables(t), group).report
-        overwrite_hours(with_hour_partitions(report), target, group)
+        report = HourlyReport(ReportInputs.from_tables(t), group)
+        report.write_quarantine(_quarantine_path(target))
+        overwrite_hours(with_hour_partitions(report.report), target, group)
 
 
 def hourly_report_backfill(spark: SparkSession, root: str, target: str | None = None, hours=None) -> DataFrame:
@@ -98,6 +98,7 @@ def run_scheduled(t: Tables, target: str, run_time: dt.datetime | None = None, h
     """Build and publish the report of one hour; an hour without files yields no rows."""
     h = normalize_hours([hour])[0] if hour is not None else target_hour(run_time)
     report = HourlyReport(ReportInputs.from_tables(t), [h])
+    report.write_quarantine(_quarantine_path(target))
     overwrite_hours(warehouse_rows(report.report, report.products), target, [h])
     return report.report
 

@@ -28,9 +28,12 @@ from adloom.operators import metrics
 from adloom.operators.enrich import product_table, with_product
 from adloom.operators.geo import GeoIndex
 from adloom.operators.merge import REPORT_MEASURES, merge_feeds
+from adloom.operators.quality import rejected_lines as refused_feed_lines
+from adloom.session import scratch_path
+from adloom.sinks.warehouse import overwrite_hours, with_hour_partitions
 from adloom.sources.callbacks import callbacks_in_hours as select_callbacks
 from adloom.sources.gateway import gateway_requests_raw
-from adloom.sources.hourly import scan_hourly_logs
+from adloom.sources.hourly import normalize_hours, scan_hourly_logs
 from adloom.sources.latency import latency_samples as parse_latency
 from adloom.sources.sdk import sdk_events_raw
 from adloom.sources.server import server_events as parse_server
@@ -52,10 +55,10 @@ class ReportInputs:
     @classmethod
     def from_tables(cls, tables: Tables) -> "ReportInputs":
         return cls(
-            tables.gateway_log,
-            tables.sdk_log,
-            tables.latency_log,
-            tables.server_log,
+            tables.read("gateway_log"),
+            tables.read("sdk_log", spread_scan=False),
+            tables.read("latency_log", spread_scan=False),
+            tables.read("server_log", spread_scan=False),
             tables.install_callbacks,
             tables.cidr_list,
             tables.app_products,
@@ -80,6 +83,11 @@ class HourlyReport:
     def lines(self, feed: str) -> DataFrame:
         return scan_hourly_logs(getattr(self.inputs, feed), self.hours)
 
+    # Feeds whose first step is a shuffle (the per-hour dedupe of SDK and
+    # latency lines, the per-device grouping of server events) are spread by
+    # that shuffle; only the gateway feed, parsed before any shuffle, needs its
+    # scan spread when it arrives in fewer splits than cores.
+
     # --- gateway -----------------------------------------------------------
     @cached_property
     def gateway_requests(self) -> DataFrame:
@@ -136,6 +144,31 @@ class HourlyReport:
     def callback_revenue(self) -> DataFrame:
         return metrics.callback_revenue(with_product(self.callbacks, self.products), self.active_placements)
 
+    # --- quarantine --------------------------------------------------------
+    def rejected_lines(self) -> DataFrame:
+        """Refused lines of the four log feeds for the report's hours."""
+        return refused_feed_lines(*[self.lines(f) for f in ("gateway_log", "sdk_log", "latency_log", "server_log")])
+
+    def feed_hours(self) -> list[dt.datetime]:
+        """The report's hours: the given ones, or every hour named by a log file (a short list)."""
+        if self.hours is not None:
+            return normalize_hours(self.hours)
+        names = [getattr(self.inputs, f).select("file_name") for f in ("gateway_log", "sdk_log", "latency_log", "server_log")]
+        stacked = names[0]
+        for extra in names[1:]:
+            stacked = stacked.unionByName(extra)
+        hours = scan_hourly_logs(stacked.distinct().select("file_name", F.lit("").alias("line")))
+        return sorted(r.event_hour for r in hours.select("event_hour").distinct().collect())
+
+    def write_quarantine(self, target: str) -> None:
+        """Replace the quarantine partitions of the report's hours with their refused lines.
+
+        Malformed lines never fail the job; they are kept here with the first
+        rule they break, one partition per hour, so reloading an hour is
+        idempotent.
+        """
+        overwrite_hours(with_hour_partitions(self.rejected_lines()), target, self.feed_hours())
+
     # --- the report --------------------------------------------------------
     @cached_property
     def report(self) -> DataFrame:
@@ -232,6 +265,12 @@ def merge_feeds_job(spark: SparkSession, root: str) -> DataFrame:
     return merge_feeds(parts)
 
 
-def hourly_ad_report(spark: SparkSession, root: str, hours=None) -> DataFrame:
-    """The hourly report over all hours present (or the given hours)."""
-    return _report(spark, root, hours).report
+def hourly_ad_report(spark: SparkSession, root: str, hours=None, quarantine: str | None = None) -> DataFrame:
+    """The hourly report over all hours present (or the given hours).
+
+    Refused feed lines of those hours are written to ``quarantine`` (default:
+    a new folder in the work folder) before the report is returned.
+    """
+    r = _report(spark, root, hours)
+    r.write_quarantine(quarantine or scratch_path(spark, "quarantine"))
+    return r.report

@@ -10,7 +10,6 @@ resumes from its checkpoints.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adloom import KEY
 from adloom.operators import metrics

@@ -38,9 +38,11 @@ class Tables:
         self.spark = configure(spark)
         self.root = root
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, spread_scan: bool | None = None) -> DataFrame:
+        """Table ``name``; line tables are spread over the cores unless ``spread_scan`` is False."""
         df = self.spark.read.parquet(os.path.join(self.root, f"{name}.parquet"))
-        return spread(df) if name in LINE_TABLES else df
+        wanted = name in LINE_TABLES if spread_scan is None else spread_scan
+        return spread(df) if wanted else df
 
     @cached_property
     def gateway_log(self) -> DataFrame:

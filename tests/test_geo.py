@@ -1,7 +1,6 @@
 import ipaddress
 import random
 
-from pyspark.sql import functions as F
 
 from adloom.operators.geo import GeoIndex, cidr_ranges, disjoint_geo_ranges
 

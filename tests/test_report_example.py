@@ -114,3 +114,16 @@ def test_feed_rules(example):
     assert example.latency_samples.count() == 3  # the repeated line once
     assert example.server_events.count() == 4
     assert example.callbacks.count() == 3  # the 11:00 callback is outside the hour
+
+
+def test_report_job_quarantines_refused_lines(spark, data_root, tmp_path):
+    import os
+
+    from adloom.plans import quality, report
+
+    root = os.path.join(data_root, "sf0.001")
+    target = str(tmp_path / "quarantine")
+    report.hourly_ad_report(spark, root, quarantine=target)
+    written = spark.read.parquet(target).select("feed", "event_hour", "file_name", "line", "reason")
+    expected = quality.rejected_lines(spark, root)
+    assert sorted(map(tuple, written.collect())) == sorted(map(tuple, expected.collect()))

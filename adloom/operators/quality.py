@@ -201,6 +201,12 @@ def geo_miss_rate(requests: DataFrame, events: DataFrame, geo: GeoIndex) -> Data
     return counts.select("*", ((F.col("invalid_ip") + F.col("no_block")) / F.col("rows")).alias("miss_rate"))
 
 
+def normalize_ip_column(df: DataFrame, col: str) -> DataFrame:
+    """Add ``<col>_long`` and ``<col>_dotted``: the address of a dotted or integer text in both forms."""
+    value = ip_text_to_long(F.col(col))
+    return df.select("*", value.alias(f"{col}_long")).select("*", long_to_dotted(F.col(f"{col}_long")).alias(f"{col}_dotted"))
+
+
 def ip_address_forms(gateway_lines: DataFrame, sdk_lines: DataFrame) -> DataFrame:
     """Every distinct client address text of the gateway and SDK logs in both forms."""
     gw = gateway_lines.select(F.lit("gateway").alias("source"), F.substring_index(F.col("line"), "\t", 1).alias("ip_text"))

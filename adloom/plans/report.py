@@ -167,7 +167,7 @@ class HourlyReport:
         rule they break, one partition per hour, so reloading an hour is
         idempotent.
         """
-        overwrite_hours(with_hour_partitions(self.rejected_lines()), target, self.feed_hours())
+        overwrite_hours(with_hour_partitions(self.rejected_lines()), target, self.feed_hours)
 
     # --- the report --------------------------------------------------------
     @cached_property

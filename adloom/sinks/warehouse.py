@@ -34,35 +34,70 @@ def _partition_dir(target: str, hour: dt.datetime) -> str:
     return f"{target.rstrip('/')}/cdate={hour:%Y%m%d}/hour={hour.hour}"
 
 
-def overwrite_hours(rows: DataFrame, target: str, hours: Iterable[dt.datetime]) -> None:
-    """Replace the partitions of ``hours`` in a parquet table at ``target``.
+def existing_hours(spark, target: str) -> set[tuple[int, int]]:
+    """(cdate, hour) partitions already present in the table at ``target``."""
+    jvm = spark.sparkContext._jvm
+    pattern = jvm.org.apache.hadoop.fs.Path(f"{target.rstrip('/')}/cdate=*/hour=*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = set()
+    for status in fs.globStatus(pattern) or []:
+        hour_dir = status.getPath()
+        try:
+            found.add((int(hour_dir.getParent().getName().split("=", 1)[1]), int(hour_dir.getName().split("=", 1)[1])))
+        except ValueError:
+            continue
+    return found
 
-    ``rows`` carries ``cdate`` and ``hour``; only rows of ``hours`` are
-    written.  One dynamic-overwrite job writes every hour that has rows; each
-    hour without rows gets an empty partition so no stale rows survive.
-    """
-    wanted = normalize_hours(hours)
-    if not wanted:
-        return
-    keys = [(int(h.strftime("%Y%m%d")), h.hour) for h in wanted]
-    selector = F.struct(F.col("cdate"), F.col("hour")).isin([F.struct(F.lit(c), F.lit(h)) for c, h in keys])
-    # Materialized once: the written hours are read from it, not recomputed.
-    chosen = materialize(rows.filter(selector), "publish")
+
+def _dynamic_overwrite(rows: DataFrame, target: str) -> None:
     spark = rows.sparkSession
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        chosen.write.mode("overwrite").partitionBy(*PARTITIONS).parquet(target)
+        # Rebalancing lets adaptive execution size the files of each hour:
+        # small hours are merged into few files, a hot hour is split.
+        rows.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(target)
     finally:
         if previous is None:
             spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
         else:
             spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
+def overwrite_hours(rows: DataFrame, target: str, hours) -> None:
+    """Replace the partitions of ``hours`` in a parquet table at ``target``.
+
+    ``rows`` carries ``cdate`` and ``hour``; only rows of ``hours`` are
+    written, by one dynamic-overwrite job.  When some of the hours are already
+    in the table, the rows are first written once to the work folder, so the
+    hours that now have no rows are known and replaced by empty partitions;
+    no stale rows survive a reload.  ``hours`` may be a function returning
+    them; it is called only when ``target`` already holds partitions.
+    """
+    spark = rows.sparkSession
+    if callable(hours):
+        if not existing_hours(spark, target):
+            _dynamic_overwrite(rows, target)
+            return
+        hours = hours()
+    wanted = normalize_hours(hours)
+    if not wanted:
+        return
+    keys = [(int(h.strftime("%Y%m%d")), h.hour) for h in wanted]
+    selector = F.struct(F.col("cdate"), F.col("hour")).isin([F.struct(F.lit(c), F.lit(h)) for c, h in keys])
+    chosen = rows.filter(selector)
+    present = existing_hours(spark, target) & set(keys)
+    if not present:
+        _dynamic_overwrite(chosen, target)
+        return
+    # Materialized once: the written hours are read from it, not recomputed.
+    chosen = materialize(chosen, "publish")
+    _dynamic_overwrite(chosen, target)
     written = {(r.cdate, r.hour) for r in chosen.select(*PARTITIONS).distinct().collect()}
     data_cols = [c for c in rows.columns if c not in PARTITIONS]
     empty = rows.select(*data_cols).limit(0)
     for hour, key in zip(wanted, keys):
-        if key not in written:
+        if key in present and key not in written:
             empty.write.mode("overwrite").parquet(_partition_dir(target, hour))
 
 

@@ -150,24 +150,45 @@ def disjoint_geo_ranges(blocks: DataFrame) -> DataFrame:
     )
 
 
+def bucket_ranges(ranges: DataFrame, start: str = "range_start", end: str = "range_end", country: str = "country",
+                  prefix: str | None = None) -> DataFrame:
+    """Disjoint inclusive ranges exploded over the /16 buckets they touch.
+
+    Disjoint ranges give at most 65,536 + 2 x ranges rows, whatever the data.
+    """
+    return ranges.select(
+        F.explode(F.sequence(_shr(F.col(start), F.lit(BUCKET_BITS)), _shr(F.col(end), F.lit(BUCKET_BITS)))).alias("_bucket"),
+        F.col(start).alias("_seg_start"),
+        F.col(end).alias("_seg_end"),
+        F.col(country).alias("_geo_country"),
+        (F.col(prefix) if prefix else F.lit(None).cast("int")).alias("_geo_prefix_len"),
+    )
+
+
 class GeoIndex:
-    """Longest-prefix country lookup prepared from a block list.
+    """Country lookup of addresses against disjoint ranges, bucketed by /16.
 
-    Built once per job from the (small) block table; ``lookup`` adds the
-    country to any DataFrame with a 0..2^32-1 address column.
+    Built from a block list (longest prefix wins) or, with ``from_ranges``,
+    from any table of disjoint ranges; ``lookup`` adds the country to any
+    DataFrame with a 0..2^32-1 address column as a left join.
     """
 
-    def __init__(self, cidr_lines: DataFrame, max_broadcast_rows: int = 2_000_000):
+    def __init__(self, cidr_lines: DataFrame | None, max_broadcast_rows: int = 2_000_000, index: DataFrame | None = None):
         self.cidr_lines = cidr_lines
-        # Disjoint segments give at most 65,536 + 2 x segments bucket rows.  The
-        # index is written once to the shared work folder under a fingerprint
-        # of the block list: every lookup (and every later job over the same
-        # list) reads that small table instead of re-deriving it, and its row
-        # count comes from file metadata.
-        key = content_key(cidr_lines.select("line"))
-        index = derived_table(cidr_lines.sparkSession, self._bucketed, "geo_index", key)
+        if index is None:
+            # The index is written once to the shared work folder under a
+            # fingerprint of the block list: every lookup (and every later job
+            # over the same list) reads that small table instead of re-deriving
+            # it, and its row count comes from file metadata.
+            key = content_key(cidr_lines.select("line"))
+            index = derived_table(cidr_lines.sparkSession, self._bucketed, "geo_index", key)
         self.bucketed = broadcast_if_small(index, max_broadcast_rows)
 
+    @classmethod
+    def from_ranges(cls, ranges: DataFrame, max_broadcast_rows: int = 2_000_000) -> "GeoIndex":
+        """Index over ``range_start, range_end, country`` rows that do not overlap."""
+        return cls(None, max_broadcast_rows, index=bucket_ranges(ranges))
+
     @property
     def blocks(self) -> DataFrame:
         return cidr_ranges(self.cidr_lines)
@@ -177,17 +198,7 @@ class GeoIndex:
         return geo_segments(self.blocks)
 
     def _bucketed(self) -> DataFrame:
-        return self.segments.select(
-            F.explode(
-                F.sequence(
-                    _shr(F.col("seg_start"), F.lit(BUCKET_BITS)), _shr(F.col("seg_end"), F.lit(BUCKET_BITS))
-                )
-            ).alias("_bucket"),
-            F.col("seg_start").alias("_seg_start"),
-            F.col("seg_end").alias("_seg_end"),
-            F.col("country").alias("_geo_country"),
-            F.col("prefix_len").alias("_geo_prefix_len"),
-        )
+        return bucket_ranges(self.segments, "seg_start", "seg_end", "country", "prefix_len")
 
     def lookup(self, df: DataFrame, ip_col: str, country_col: str = "country", prefix_col: str | None = None) -> DataFrame:
         """Left join on the address: ``country_col`` is ``unknown`` on a miss or null address."""

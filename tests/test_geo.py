@@ -75,3 +75,15 @@ def test_cidr_ranges_and_lookup_match_brute_force(spark):
         want = _lookup(expected, p)
         hit = [r for r in ranges if r.range_start <= p <= r.range_end]
         assert (hit[0].country if hit else None) == (want[1] if want else None), p
+
+
+def test_range_join_on_disjoint_ranges(spark):
+    # Made-up ranges: one spans several /16 buckets, two touch.
+    ranges = spark.createDataFrame(
+        [(0, 9, "AA"), (10, 19, "BB"), (65530, 200000, "CC"), (4294967295, 4294967295, "ZZ")],
+        "range_start long, range_end long, country string",
+    )
+    facts = spark.createDataFrame([(i,) for i in (0, 9, 10, 19, 20, 65529, 65530, 131072, 200000, 200001, 4294967295)] + [(None,)], "ip long")
+    got = {r.ip: r.country for r in GeoIndex.from_ranges(ranges).lookup(facts, "ip").collect()}
+    assert got == {0: "AA", 9: "AA", 10: "BB", 19: "BB", 20: "unknown", 65529: "unknown", 65530: "CC", 131072: "CC",
+                   200000: "CC", 200001: "unknown", 4294967295: "ZZ", None: "unknown"}

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dims import UNKNOWN
 from adloom.functions.ipv4 import ip_text_to_long, long_to_dotted
-from adloom.functions.text import field_count
 from adloom.operators.enrich import drop_active_placements
 from adloom.operators.geo import GeoIndex
 from adloom.sources.gateway import classify_gateway
@@ -210,7 +209,7 @@ def normalize_ip_column(df: DataFrame, col: str) -> DataFrame:
 def ip_address_forms(gateway_lines: DataFrame, sdk_lines: DataFrame) -> DataFrame:
     """Every distinct client address text of the gateway and SDK logs in both forms."""
     gw = gateway_lines.select(F.lit("gateway").alias("source"), F.substring_index(F.col("line"), "\t", 1).alias("ip_text"))
-    sd = sdk_lines.filter(field_count(F.col("line"), "\t") >= 5).select(
+    sd = sdk_lines.filter(F.size(F.split(F.col("line"), "\t")) >= 5).select(
         F.lit("sdk").alias("source"), F.get(F.split(F.col("line"), "\t"), 4).alias("ip_text")
     )
     texts = gw.unionByName(sd).distinct()

@@ -348,7 +348,7 @@ report AS (
 ALL_FEEDS = f"WITH {BLOCKS},{PRODUCTS},{GATEWAY},{SDK},{LATENCY},{SERVER},{CALLBACKS},{MEASURES}"
 
 DEVICES = f"""
-dev_lines AS (SELECT string_split(line, chr(9)) AS f FROM device_snapshot WHERE {_fields("line", chr(9))} >= 16),
+dev_lines AS (SELECT string_split(line, chr(9)) AS f FROM device_snapshot WHERE len(string_split(line, chr(9))) >= 16),
 dev_raw AS (
   SELECT f[1] AS device_id, {_country("f[7]")} AS declared_country, {_dim("f[11]")} AS language,
          {_param("f[16]", "ip")} AS ip
@@ -460,7 +460,7 @@ SELECT min(s) AS range_start, max(e) AS range_end, any_value(country) AS country
 IP_ADDRESS_FORMS_SQL = f"""WITH texts AS (
   SELECT DISTINCT 'gateway' AS source, split_part(line, chr(9), 1) AS ip_text FROM gateway_log
   UNION
-  SELECT DISTINCT 'sdk', string_split(line, chr(9))[5] FROM sdk_log WHERE {_fields("line", chr(9))} >= 5
+  SELECT DISTINCT 'sdk', string_split(line, chr(9))[5] FROM sdk_log WHERE len(string_split(line, chr(9))) >= 5
 ),
 forms AS (SELECT source, ip_text, coalesce({_dotted("ip_text")}, {_integer_ip("ip_text")}) AS ip_long FROM texts)
 SELECT source, ip_text, ip_long,
@@ -471,7 +471,7 @@ FROM forms"""
 IP_COUNTRY_LOOKUP_SQL = f"""WITH {BLOCKS},
 texts AS (
   SELECT split_part(line, chr(9), 1) AS ip_text FROM gateway_log
-  UNION SELECT string_split(line, chr(9))[5] FROM sdk_log WHERE {_fields("line", chr(9))} >= 5
+  UNION SELECT string_split(line, chr(9))[5] FROM sdk_log WHERE len(string_split(line, chr(9))) >= 5
 ),
 addrs AS (SELECT DISTINCT coalesce({_dotted("ip_text")}, {_integer_ip("ip_text")}) AS ip_long FROM texts),{_geo("addrs", "ip_long")}
 SELECT a.ip_long, coalesce(g.country, 'unknown') AS country, g.prefix_len

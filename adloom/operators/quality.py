@@ -88,9 +88,14 @@ def feed_health_by_hour(gateway: DataFrame, sdk: DataFrame, latency: DataFrame,
     )
 
 
+# An access-log time in brackets: [dd/Mon/yyyy:HH:mm:ss +hhmm].
+BRACKET_TIME = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
+
+
 def _bracket_time(text: Column) -> Column:
-    inner = F.regexp_extract(text, r"\[([^\]]*)\]", 1)
-    return F.try_to_timestamp(inner, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+    """The first bracketed access-log time in ``text``, or null."""
+    inner = F.regexp_extract(text, BRACKET_TIME, 1)
+    return F.when(inner != "", F.try_to_timestamp(inner, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
 
 
 def line_times(gateway: DataFrame, sdk: DataFrame, tracking: DataFrame) -> DataFrame:

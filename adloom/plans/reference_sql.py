@@ -634,7 +634,9 @@ timed AS (
   SELECT 'sdk', event_hour, CAST(try_strptime(string_split(line, chr(9))[2], '%Y-%m-%d %H:%M:%S.%f') AS TIMESTAMPTZ)
   FROM sd WHERE event_hour IS NOT NULL
   UNION ALL
-  SELECT 'tracking', event_hour, try_strptime(regexp_extract(line, '\\[([^\\]]*)\\]', 1), '%d/%b/%Y:%H:%M:%S %z')
+  SELECT 'tracking', event_hour,
+         try_strptime(regexp_extract(line, '\\[([0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}} [+-][0-9]{{4}})\\]', 1),
+                      '%d/%b/%Y:%H:%M:%S %z')
   FROM tr WHERE event_hour IS NOT NULL
 ),
 lags AS (

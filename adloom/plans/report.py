@@ -37,7 +37,7 @@ from adloom.sources.hourly import normalize_hours, scan_hourly_logs
 from adloom.sources.latency import latency_samples as parse_latency
 from adloom.sources.sdk import sdk_events_raw
 from adloom.sources.server import server_events as parse_server
-from adloom.tables import Tables
+from adloom.tables import Tables, spread
 
 
 @dataclass
@@ -147,7 +147,9 @@ class HourlyReport:
     # --- quarantine --------------------------------------------------------
     def rejected_lines(self) -> DataFrame:
         """Refused lines of the four log feeds for the report's hours."""
-        return refused_feed_lines(*[self.lines(f) for f in ("gateway_log", "sdk_log", "latency_log", "server_log")])
+        feeds = ("gateway_log", "sdk_log", "latency_log", "server_log")
+        # Every occurrence is classified before any shuffle: spread small scans.
+        return refused_feed_lines(*[spread(self.lines(f)) for f in feeds])
 
     def feed_hours(self) -> list[dt.datetime]:
         """The report's hours: the given ones, or every hour named by a log file (a short list)."""

@@ -76,13 +76,13 @@ def feed_health_by_hour(gateway: DataFrame, sdk: DataFrame, latency: DataFrame,
     removed only in the SDK and latency feeds, where a usable text counts once
     per hour however many copies arrived.
     """
-    classified_latency = classify_latency(latency)
-    latency_text = F.when(F.col("reason").isNull() | (F.col("reason") != "no_marker"), stripped_text(F.col("line"))).otherwise(F.col("line"))
+    # Latency copies are compared after the markers are removed; the reason is
+    # part of the grouping, so refused lines still count once per occurrence.
     return _union(
         [
             _health_plain("gateway", classify_gateway(gateway)),
             _health_with_repeats("sdk", classify_sdk(sdk), F.col("line")),
-            _health_with_repeats("latency", classified_latency, latency_text),
+            _health_with_repeats("latency", classify_latency(latency), stripped_text(F.col("line"))),
             _health_plain("server", classify_server(server)),
         ]
     )

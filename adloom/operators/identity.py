@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import materialize
+from adloom.session import drop_materialized, materialize
 
 MAX_ROUNDS = 64
 
@@ -58,8 +58,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
         )
         jumped = materialize(jumped, "identity_labels")
         changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
+        settled = changed.limit(1).count() == 0
+        drop_materialized(labels)
         labels = jumped
-        if changed.limit(1).count() == 0:
+        if settled:
+            drop_materialized(edges)
             return labels.select("node", F.col("label").alias("group_id"))
     raise NoConvergenceError(f"identity groups did not settle within {max_rounds} rounds")
 

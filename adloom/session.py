@@ -129,6 +129,22 @@ def derived_table(spark: SparkSession, build, name: str, key: str):
     return spark.read.parquet(path)
 
 
+def drop_materialized(df) -> None:
+    """Delete the folder of a table this run wrote with ``materialize``.
+
+    Only folders under the work folder that ``materialize`` created are
+    removed; call it once nothing reads the table any more.
+    """
+    spark = df.sparkSession
+    root = work_dir(spark)
+    for path in df.inputFiles():
+        folder = path.rsplit("/", 1)[0]
+        if folder.replace("file:", "").startswith(root.replace("file:", "")):
+            fs, hadoop_path = _hadoop_fs(spark, folder)
+            fs.delete(hadoop_path, True)
+            return
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the work folder for one run's output."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")

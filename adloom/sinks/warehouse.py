@@ -15,7 +15,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import materialize
+from adloom.session import drop_materialized, materialize
 from adloom.sources.hourly import normalize_hours
 
 PARTITIONS = ("cdate", "hour")
@@ -50,18 +50,15 @@ def existing_hours(spark, target: str) -> set[tuple[int, int]]:
 
 
 def _dynamic_overwrite(rows: DataFrame, target: str) -> None:
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode", None)
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        # Rebalancing lets adaptive execution size the files of each hour:
-        # small hours are merged into few files, a hot hour is split.
-        rows.hint("rebalance", *PARTITIONS).write.mode("overwrite").partitionBy(*PARTITIONS).parquet(target)
-    finally:
-        if previous is None:
-            spark.conf.unset("spark.sql.sources.partitionOverwriteMode")
-        else:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    # Rebalancing lets adaptive execution size the files of each hour: small
+    # hours are merged into few files, a hot hour is split.
+    (
+        rows.hint("rebalance", *PARTITIONS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*PARTITIONS)
+        .parquet(target)
+    )
 
 
 def overwrite_hours(rows: DataFrame, target: str, hours) -> None:
@@ -99,6 +96,7 @@ def overwrite_hours(rows: DataFrame, target: str, hours) -> None:
     for hour, key in zip(wanted, keys):
         if key in present and key not in written:
             empty.write.mode("overwrite").parquet(_partition_dir(target, hour))
+    drop_materialized(chosen)
 
 
 def read_partitioned(spark, target: str, columns: list[str]) -> DataFrame:

@@ -148,6 +148,6 @@ def hourly_report_stream(
         ]
     )
     published = f"{base}/report"
-    hours = [r.event_hour for r in report.select("event_hour").distinct().collect()]
+    hours = lambda: [r.event_hour for r in report.select("event_hour").distinct().collect()]
     overwrite_hours(with_hour_partitions(report), published, hours)
     return read_partitioned(spark, published, list(report.columns))

@@ -34,9 +34,20 @@ def normalize_hours(hours: Iterable[dt.datetime] | None) -> list[dt.datetime] |
     return sorted(out)
 
 
+PUSHED_SUFFIXES = 64
+
+
 def _name_filter(file_name: Column, hours: list[dt.datetime]) -> Column:
-    # endswith() is pushed into the parquet scan as a string predicate.
-    return reduce(lambda a, b: a | b, [file_name.endswith("." + hour_suffix(h)) for h in hours], F.lit(False))
+    """Rows of files named with one of ``hours``.
+
+    A few hours become ``endswith`` predicates, which reach the parquet scan;
+    a long backfill uses one hash-set membership test on the name's suffix
+    instead of thousands of predicates.
+    """
+    suffixes = ["." + hour_suffix(h) for h in hours]
+    if len(suffixes) <= PUSHED_SUFFIXES:
+        return reduce(lambda a, b: a | b, [file_name.endswith(x) for x in suffixes], F.lit(False))
+    return F.substring(file_name, -11, 11).isin(suffixes)
 
 
 def scan_hourly_logs(lines: DataFrame, hours: Iterable[dt.datetime] | None = None) -> DataFrame:

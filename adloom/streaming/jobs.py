@@ -148,6 +148,9 @@ def hourly_report_stream(
         ]
     )
     published = f"{base}/report"
-    hours = lambda: [r.event_hour for r in report.select("event_hour").distinct().collect()]
-    overwrite_hours(with_hour_partitions(report), published, hours)
+
+    def report_hours():
+        return [r.event_hour for r in report.select("event_hour").distinct().collect()]
+
+    overwrite_hours(with_hour_partitions(report), published, report_hours)
     return read_partitioned(spark, published, list(report.columns))

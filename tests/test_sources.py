@@ -26,3 +26,15 @@ def test_normalize_ip_column_gives_both_forms(spark):
     assert [(r.addr_long, r.addr_dotted) for r in out] == [
         (3221225985, "192.0.2.1"), (3221225985, "192.0.2.1"), (3221225985, "192.0.2.1"), (None, None), (None, None)
     ]
+
+
+def test_long_hour_lists_select_the_same_lines(spark):
+    # Made-up file names over 100 hours; 70 of them are asked for.
+    base = dt.datetime(2026, 3, 1)
+    hours = [base + dt.timedelta(hours=i) for i in range(100)]
+    rows = [(f"x/a.log.{h:%Y%m%d%H}", str(i)) for i, h in enumerate(hours)] + [("x/a.log.bad", "z")]
+    df = spark.createDataFrame(rows, "file_name string, line string")
+    wanted = hours[10:80]
+    got = sorted(int(r.line) for r in scan_hourly_logs(df, wanted).collect())
+    assert got == list(range(10, 80))
+    assert sorted(int(r.line) for r in scan_hourly_logs(df, wanted[:5]).collect()) == list(range(10, 15))

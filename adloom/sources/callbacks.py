@@ -19,9 +19,21 @@ from adloom.sources.hourly import normalize_hours
 HOUR = dt.timedelta(hours=1)
 
 
+def hour_runs(hours: list[dt.datetime]) -> list[tuple[dt.datetime, dt.datetime]]:
+    """Sorted hours merged into half-open [start, end) runs of consecutive hours."""
+    runs: list[list[dt.datetime]] = []
+    for h in sorted(hours):
+        if runs and runs[-1][1] == h:
+            runs[-1][1] = h + HOUR
+        else:
+            runs.append([h, h + HOUR])
+    return [(a, b) for a, b in runs]
+
+
 def _in_hours(ts: Column, hours: list[dt.datetime]) -> Column:
-    # Half-open ranges on the raw column, so the predicate reaches the scan.
-    ranges = [(ts >= F.lit(h)) & (ts < F.lit(h + HOUR)) for h in hours]
+    # Half-open ranges on the raw column, so the predicate reaches the scan;
+    # consecutive hours share one range.
+    ranges = [(ts >= F.lit(a)) & (ts < F.lit(b)) for a, b in hour_runs(hours)]
     return reduce(lambda a, b: a | b, ranges, F.lit(False))
 
 
@@ -53,4 +65,5 @@ def read_callbacks_jdbc(
         f"create_date >= '{h:%Y-%m-%d %H:%M:%S}' AND create_date < '{h + HOUR:%Y-%m-%d %H:%M:%S}'"
         for h in normalize_hours(hours)
     ]
+    # One predicate per hour: each hour is read by its own task.
     return spark.read.jdbc(url, table, predicates=predicates, properties=properties or {})

@@ -38,3 +38,14 @@ def test_long_hour_lists_select_the_same_lines(spark):
     got = sorted(int(r.line) for r in scan_hourly_logs(df, wanted).collect())
     assert got == list(range(10, 80))
     assert sorted(int(r.line) for r in scan_hourly_logs(df, wanted[:5]).collect()) == list(range(10, 15))
+
+
+def test_hour_runs_merge_consecutive_hours():
+    from adloom.sources.callbacks import hour_runs
+
+    h = [dt.datetime(2026, 3, 2, x) for x in (5, 6, 7, 9, 3)]
+    assert hour_runs(h) == [
+        (dt.datetime(2026, 3, 2, 3), dt.datetime(2026, 3, 2, 4)),
+        (dt.datetime(2026, 3, 2, 5), dt.datetime(2026, 3, 2, 8)),
+        (dt.datetime(2026, 3, 2, 9), dt.datetime(2026, 3, 2, 10)),
+    ]

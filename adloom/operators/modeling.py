@@ -38,7 +38,7 @@ def ctr_examples(report: DataFrame) -> DataFrame:
 
 
 def held_out(df: DataFrame, fraction_pct: int = 20) -> F.Column:
-    """A fixed, order-independent split by a hash of the key."""
+    """A fixed, order-independent evaluation split by a hash of the key."""
     return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(100)) < fraction_pct
 
 
@@ -73,9 +73,12 @@ def weighted_log_loss(scored: DataFrame, examples: DataFrame) -> DataFrame:
 
 
 def click_through_model(report: DataFrame) -> DataFrame:
-    """Train on 80% of the keys (by hash) and score every key."""
-    examples = ctr_examples(report)
-    model = fit_ctr_model(examples.filter(~held_out(examples)))
+    """Train on every key with shows and score every key.
+
+    ``held_out`` gives a fixed split for measuring accuracy on keys the model
+    has not seen; the job itself learns from all of them.
+    """
+    model = fit_ctr_model(ctr_examples(report))
     return score_keys(model, report)
 
 

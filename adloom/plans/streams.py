@@ -3,7 +3,8 @@
 Each job reads its feeds with file stream sources, keeps state under a
 folder (default: a new folder in the work folder) and returns the current
 result once the available files are processed.  Passing the same ``base``
-again resumes from the checkpoints there.
+again resumes from the checkpoints there.  ``late_limit`` optionally bounds
+the state by how late a file may arrive (see ``adloom.streaming.jobs``).
 """
 
 from __future__ import annotations
@@ -22,26 +23,28 @@ def _setup(spark: SparkSession, root: str, base: str | None):
     return Tables(spark, root), base or scratch_path(spark, "streams")
 
 
-def gateway_counts_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def gateway_counts_stream(spark: SparkSession, root: str, base: str | None = None, late_limit: str | None = None) -> DataFrame:
     t, base = _setup(spark, root, base)
-    return jobs.gateway_counts_stream(read_stream(spark, root, "gateway_log"), t.cidr_list, product_table(t.app_products), base)
+    return jobs.gateway_counts_stream(
+        read_stream(spark, root, "gateway_log"), t.cidr_list, product_table(t.app_products), base, late_limit
+    )
 
 
-def sdk_events_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def sdk_events_stream(spark: SparkSession, root: str, base: str | None = None, late_limit: str | None = None) -> DataFrame:
     t, base = _setup(spark, root, base)
-    return jobs.sdk_events_stream(read_stream(spark, root, "sdk_log"), t.cidr_list, base)
+    return jobs.sdk_events_stream(read_stream(spark, root, "sdk_log"), t.cidr_list, base, late_limit)
 
 
-def server_reach_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def server_reach_stream(spark: SparkSession, root: str, base: str | None = None, late_limit: str | None = None) -> DataFrame:
     t, base = _setup(spark, root, base)
-    return jobs.server_reach_stream(read_stream(spark, root, "server_log"), product_table(t.app_products), base)
+    return jobs.server_reach_stream(read_stream(spark, root, "server_log"), product_table(t.app_products), base, late_limit)
 
 
-def callback_revenue_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def callback_revenue_stream(spark: SparkSession, root: str, base: str | None = None, late_limit: str | None = None) -> DataFrame:
     t, base = _setup(spark, root, base)
     return jobs.callback_revenue_stream(
         read_stream(spark, root, "install_callbacks"), read_stream(spark, root, "gateway_log"), t.cidr_list,
-        product_table(t.app_products), base,
+        product_table(t.app_products), base, late_limit,
     )
 
 
@@ -51,10 +54,10 @@ def rejected_lines_stream(spark: SparkSession, root: str, base: str | None = Non
     return jobs.quarantine(feeds, base)
 
 
-def hourly_report_stream(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
+def hourly_report_stream(spark: SparkSession, root: str, base: str | None = None, late_limit: str | None = None) -> DataFrame:
     t, base = _setup(spark, root, base)
     return jobs.hourly_report_stream(
         read_stream(spark, root, "gateway_log"), read_stream(spark, root, "sdk_log"),
         read_stream(spark, root, "latency_log"), read_stream(spark, root, "server_log"),
-        read_stream(spark, root, "install_callbacks"), t.cidr_list, product_table(t.app_products), base,
+        read_stream(spark, root, "install_callbacks"), t.cidr_list, product_table(t.app_products), base, late_limit,
     )

@@ -5,6 +5,12 @@ holds its sinks and checkpoints, runs until the available input is processed
 (``availableNow``) and returns the current result as a batch DataFrame.  Run
 again with the same ``base`` after new files arrive, or after a stop, and it
 resumes from its checkpoints.
+
+By default no watermark is set: a file that arrives days late still counts
+for its own hour, so the state keeps every key (and, for the per-hour dedupe,
+every distinct line).  ``late_limit`` (for example ``"48 hours"``) bounds the
+state instead: hours older than the newest hour minus the limit are dropped
+from the state, and lines that arrive after that are not counted.
 """
 
 from __future__ import annotations
@@ -33,35 +39,50 @@ def _paths(base: str, name: str) -> tuple[str, str]:
     return f"{base}/{name}", f"{base}/_checkpoints/{name}"
 
 
-def _gateway_requests(gateway: DataFrame, geo: GeoIndex) -> DataFrame:
-    return geo.lookup(gateway_requests_raw(scan_hourly_logs(gateway)), "ip_long")
+def _hourly(stream: DataFrame, late_limit: str | None) -> DataFrame:
+    lines = scan_hourly_logs(stream)
+    return lines.withWatermark("event_hour", late_limit) if late_limit else lines
+
+
+def _once_per_id(callbacks: DataFrame, late_limit: str | None) -> DataFrame:
+    # A re-sent delivery repeats the whole row, so (id, creation time) names it.
+    if late_limit:
+        callbacks = callbacks.withWatermark("create_date", late_limit)
+    return callbacks.dropDuplicates(["callback_id", "create_date"])
+
 
+def _gateway_requests(gateway: DataFrame, geo: GeoIndex, late_limit: str | None = None) -> DataFrame:
+    return geo.lookup(gateway_requests_raw(_hourly(gateway, late_limit)), "ip_long")
 
-def _sdk_events(sdk: DataFrame, geo: GeoIndex) -> DataFrame:
+
+def _sdk_events(sdk: DataFrame, geo: GeoIndex, late_limit: str | None = None) -> DataFrame:
     # Copies of a line within its file hour are dropped by the state store,
     # however the copies are spread over batches and restarts.
-    return geo.lookup(sdk_events_raw(scan_hourly_logs(sdk)), "ip").select(*SDK_EVENT_COLUMNS)
+    return geo.lookup(sdk_events_raw(_hourly(sdk, late_limit)), "ip").select(*SDK_EVENT_COLUMNS)
 
 
-def gateway_counts_stream(gateway: DataFrame, cidr_lines: DataFrame, products: DataFrame, base: str) -> DataFrame:
+def gateway_counts_stream(
+    gateway: DataFrame, cidr_lines: DataFrame, products: DataFrame, base: str, late_limit: str | None = None
+) -> DataFrame:
     """Running success and failure counts per KEY."""
-    counts = metrics.gateway_request_counts(with_product(_gateway_requests(gateway, GeoIndex(cidr_lines)), products))
+    requests = _gateway_requests(gateway, GeoIndex(cidr_lines), late_limit)
+    counts = metrics.gateway_request_counts(with_product(requests, products))
     target, checkpoint = _paths(base, "gateway_counts")
     run_changelog(counts, target, checkpoint)
     return current_rows(gateway.sparkSession, target, list(KEY), counts.schema)
 
 
-def sdk_events_stream(sdk: DataFrame, cidr_lines: DataFrame, base: str) -> DataFrame:
+def sdk_events_stream(sdk: DataFrame, cidr_lines: DataFrame, base: str, late_limit: str | None = None) -> DataFrame:
     """Parsed SDK events, repeats within an hour removed across batches; refused lines quarantined."""
     target, checkpoint = _paths(base, "sdk_events")
-    run_append(_sdk_events(sdk, GeoIndex(cidr_lines)), target, checkpoint)
+    run_append(_sdk_events(sdk, GeoIndex(cidr_lines), late_limit), target, checkpoint)
     quarantine({"sdk": sdk}, base)
     return sdk.sparkSession.read.parquet(target).select(*SDK_EVENT_COLUMNS)
 
 
-def server_reach_stream(server: DataFrame, products: DataFrame, base: str) -> DataFrame:
+def server_reach_stream(server: DataFrame, products: DataFrame, base: str, late_limit: str | None = None) -> DataFrame:
     """Exact shows, clicks and distinct devices per KEY; the per-device counts are the state."""
-    per_device = metrics.server_device_counts(with_product(server_events(scan_hourly_logs(server)), products))
+    per_device = metrics.server_device_counts(with_product(server_events(_hourly(server, late_limit)), products))
     target, checkpoint = _paths(base, "server_devices")
     run_changelog(per_device, target, checkpoint)
     current = current_rows(server.sparkSession, target, [*KEY, "kind", "device_id"], per_device.schema)
@@ -73,15 +94,19 @@ def _active_from_counts(counts: DataFrame) -> DataFrame:
 
 
 def callback_revenue_stream(
-    callbacks: DataFrame, gateway: DataFrame, cidr_lines: DataFrame, products: DataFrame, base: str
+    callbacks: DataFrame,
+    gateway: DataFrame,
+    cidr_lines: DataFrame,
+    products: DataFrame,
+    base: str,
+    late_limit: str | None = None,
 ) -> DataFrame:
     """Callback totals per KEY; a callback id counts once, placements follow late gateway rows."""
     spark = callbacks.sparkSession
-    once = callbacks.dropDuplicates(["callback_id"])
-    sums = metrics.callback_sums(with_product(callbacks_in_hours(once), products))
+    sums = metrics.callback_sums(with_product(callbacks_in_hours(_once_per_id(callbacks, late_limit)), products))
     target, checkpoint = _paths(base, "callback_sums")
     run_changelog(sums, target, checkpoint)
-    counts = gateway_counts_stream(gateway, cidr_lines, products, base)
+    counts = gateway_counts_stream(gateway, cidr_lines, products, base, late_limit)
     current = current_rows(spark, target, list(KEY), sums.schema)
     return metrics.callback_revenue_from_sums(current, _active_from_counts(counts))
 
@@ -109,6 +134,7 @@ def hourly_report_stream(
     cidr_lines: DataFrame,
     products: DataFrame,
     base: str,
+    late_limit: str | None = None,
 ) -> DataFrame:
     """Keep per-feed state current, then republish every hour of the report from it.
 
@@ -119,12 +145,18 @@ def hourly_report_stream(
     spark = gateway.sparkSession
     geo = GeoIndex(cidr_lines)
     feeds = {
-        "gateway_counts": metrics.gateway_request_counts(with_product(_gateway_requests(gateway, geo), products)),
-        "sdk_sums": metrics.sdk_sums(with_product(metrics.sdk_event_indicators(_sdk_events(sdk, geo)), products)),
-        "latency_sums": metrics.latency_sums(with_product(latency_samples(scan_hourly_logs(latency)), products)),
-        "server_devices": metrics.server_device_counts(with_product(server_events(scan_hourly_logs(server)), products)),
+        "gateway_counts": metrics.gateway_request_counts(
+            with_product(_gateway_requests(gateway, geo, late_limit), products)
+        ),
+        "sdk_sums": metrics.sdk_sums(
+            with_product(metrics.sdk_event_indicators(_sdk_events(sdk, geo, late_limit)), products)
+        ),
+        "latency_sums": metrics.latency_sums(with_product(latency_samples(_hourly(latency, late_limit)), products)),
+        "server_devices": metrics.server_device_counts(
+            with_product(server_events(_hourly(server, late_limit)), products)
+        ),
         "callback_sums": metrics.callback_sums(
-            with_product(callbacks_in_hours(callbacks.dropDuplicates(["callback_id"])), products)
+            with_product(callbacks_in_hours(_once_per_id(callbacks, late_limit)), products)
         ),
     }
     for name, aggregate in feeds.items():

@@ -127,3 +127,9 @@ def test_report_stream_revises_hour_for_late_gateway_rows(spark, arrival, tmp_pa
     # slotX became active through the late gateway file: its SDK click and latency sample count.
     assert got["slotX"].sdk_click == 1 and got["slotX"].go_request_maxtime == 30.0
     assert got["slotA"].sdk_show == 2 and got["slotA"].go_request_avgtime == 15.0
+
+
+def test_bounded_state_gives_the_same_report_for_timely_input(spark, arrival, tmp_path):
+    exact = streams.hourly_report_stream(spark, arrival, base=str(tmp_path / "exact"))
+    bounded = streams.hourly_report_stream(spark, arrival, base=str(tmp_path / "bounded"), late_limit="48 hours")
+    assert rows_of(bounded.collect()) == rows_of(exact.collect())

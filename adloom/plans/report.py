@@ -29,7 +29,7 @@ from adloom.operators.enrich import product_table, with_product
 from adloom.operators.geo import GeoIndex
 from adloom.operators.merge import REPORT_MEASURES, merge_feeds
 from adloom.operators.quality import rejected_lines as refused_feed_lines
-from adloom.session import scratch_path
+from adloom.session import configure, scratch_path
 from adloom.sinks.warehouse import overwrite_hours, with_hour_partitions
 from adloom.sources.callbacks import callbacks_in_hours as select_callbacks
 from adloom.sources.gateway import gateway_requests_raw
@@ -69,6 +69,8 @@ class HourlyReport:
     """Lazily built parts of the report for a set of hours (default: all)."""
 
     def __init__(self, inputs: ReportInputs, hours: Iterable[dt.datetime] | None = None):
+        # File hours and report hours are UTC whatever session the inputs come from.
+        configure(inputs.gateway_log.sparkSession)
         self.inputs = inputs
         self.hours = list(hours) if hours is not None else None
 

@@ -67,24 +67,45 @@ def merge_rows(current: DataFrame, incoming: DataFrame, keys=UPSERT_KEYS) -> Dat
     return kept.unionByName(incoming.select(*current.columns))
 
 
-def upsert_jdbc(
-    incoming: DataFrame, url: str, table: str, staging_table: str, properties: dict, keys=UPSERT_KEYS
-) -> None:
-    """Merge ``incoming`` into a database table in one statement.
+def merge_statement(table: str, staging_table: str, cols: list[str], keys=UPSERT_KEYS, dialect: str = "merge") -> str:
+    """The statement that upserts every staging row into ``table`` on ``keys``.
 
-    Rows are written in parallel to ``staging_table`` (replaced), then the
-    database merges them on ``keys``; a refused row fails the job.
+    ``merge`` is the standard MERGE; ``mysql`` uses INSERT ... ON DUPLICATE KEY
+    UPDATE, which relies on a unique key over ``keys`` in the target table.
     """
-    check_keys(incoming, keys)
-    incoming.write.mode("overwrite").jdbc(url, staging_table, properties=properties)
-    cols = incoming.columns
+    if dialect == "mysql":
+        updates = ", ".join(f"{c} = VALUES({c})" for c in cols if c not in keys)
+        return (
+            f"INSERT INTO {table} ({', '.join(cols)}) SELECT {', '.join(cols)} FROM {staging_table} "
+            f"ON DUPLICATE KEY UPDATE {updates}"
+        )
     on = " AND ".join(f"t.{k} = s.{k}" for k in keys)
     updates = ", ".join(f"{c} = s.{c}" for c in cols if c not in keys)
-    statement = (
+    return (
         f"MERGE INTO {table} t USING {staging_table} s ON ({on}) "
         f"WHEN MATCHED THEN UPDATE SET {updates} "
         f"WHEN NOT MATCHED THEN INSERT ({', '.join(cols)}) VALUES ({', '.join('s.' + c for c in cols)})"
     )
+
+
+def upsert_jdbc(
+    incoming: DataFrame,
+    url: str,
+    table: str,
+    staging_table: str,
+    properties: dict,
+    keys=UPSERT_KEYS,
+    dialect: str = "merge",
+) -> None:
+    """Merge ``incoming`` into a database table in one statement.
+
+    Rows are written in parallel to ``staging_table`` (replaced), then the
+    database merges them on ``keys`` in one transaction; a refused row fails
+    the job.
+    """
+    check_keys(incoming, keys)
+    incoming.write.mode("overwrite").jdbc(url, staging_table, properties=properties)
+    statement = merge_statement(table, staging_table, incoming.columns, keys, dialect)
     jvm = incoming.sparkSession.sparkContext._jvm
     props = jvm.java.util.Properties()
     for key, value in properties.items():

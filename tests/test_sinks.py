@@ -63,3 +63,14 @@ def test_merge_rows_replaces_and_keeps(spark):
         check_keys(incoming.unionByName(incoming))
     with pytest.raises(RefusedRowError):
         check_keys(incoming.withColumn("oid", F.lit(None).cast("string")))
+
+
+def test_merge_statements_name_every_column():
+    from adloom.sinks.upsert import merge_statement
+
+    cols = ["report_date", "hour", "app_product", "sdk_version", "oid", "country", "sdk_show"]
+    merge = merge_statement("report", "report_stage", cols)
+    assert merge.startswith("MERGE INTO report t USING report_stage s ON (t.report_date = s.report_date AND")
+    assert "UPDATE SET sdk_show = s.sdk_show" in merge and "VALUES (s.report_date" in merge
+    mysql = merge_statement("report", "report_stage", cols, dialect="mysql")
+    assert mysql.endswith("ON DUPLICATE KEY UPDATE sdk_show = VALUES(sdk_show)")

@@ -8,7 +8,7 @@ from adloom.plans.report import REPORT_COLUMNS
 from adloom.sinks.warehouse import read_partitioned
 from adloom.tables import Tables
 
-from reference import rows_of
+from reference import rows_of, same_rows
 
 
 def test_backfill_resumes_without_losing_or_doubling_hours(spark, data_root, tmp_path):
@@ -44,7 +44,7 @@ def test_scheduled_run_publishes_hour_three_hours_back(spark, data_root, tmp_pat
     assert len(published) == sum(1 for r in rows if r.app_product in listed)
     # Running again for the same time changes nothing; an hour without files yields nothing.
     again = publish.run_scheduled(t, target, run_time=hour + dt.timedelta(hours=3))
-    assert rows_of(again.collect()) == rows_of(rows)
-    assert rows_of(spark.read.parquet(target).collect()) == rows_of(published)
+    assert same_rows(rows_of(again.collect()), rows_of(rows))
+    assert same_rows(rows_of(spark.read.parquet(target).collect()), rows_of(published))
     empty = publish.run_scheduled(t, target, run_time=dt.datetime(2030, 1, 1, 12))
     assert empty.count() == 0

@@ -12,7 +12,7 @@ import pytest
 
 from adloom.plans import quality, report, streams
 
-from reference import rows_of
+from reference import rows_of, same_rows
 
 SUFFIX = "2024010110"
 
@@ -119,7 +119,7 @@ def test_streams_resume_and_match_batch(spark, arrival, tmp_path):
             assert cb == {"slotA": (2, Decimal("0.25")), "slotX": (1, Decimal("2"))}, name
             continue
         assert list(got.columns) == list(want.columns), name
-        assert rows_of(got.collect()) == rows_of(want.collect()), name
+        assert same_rows(rows_of(got.collect()), rows_of(want.collect())), name
 
 
 def test_report_stream_revises_hour_for_late_gateway_rows(spark, arrival, tmp_path):
@@ -132,4 +132,4 @@ def test_report_stream_revises_hour_for_late_gateway_rows(spark, arrival, tmp_pa
 def test_bounded_state_gives_the_same_report_for_timely_input(spark, arrival, tmp_path):
     exact = streams.hourly_report_stream(spark, arrival, base=str(tmp_path / "exact"))
     bounded = streams.hourly_report_stream(spark, arrival, base=str(tmp_path / "bounded"), late_limit="48 hours")
-    assert rows_of(bounded.collect()) == rows_of(exact.collect())
+    assert same_rows(rows_of(bounded.collect()), rows_of(exact.collect()))

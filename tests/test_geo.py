@@ -87,3 +87,21 @@ def test_range_join_on_disjoint_ranges(spark):
     got = {r.ip: r.country for r in GeoIndex.from_ranges(ranges).lookup(facts, "ip").collect()}
     assert got == {0: "AA", 9: "AA", 10: "BB", 19: "BB", 20: "unknown", 65529: "unknown", 65530: "CC", 131072: "CC",
                    200000: "CC", 200001: "unknown", 4294967295: "ZZ", None: "unknown"}
+
+
+def test_lookup_without_broadcast_gives_the_same_countries(spark):
+    lines = _blocks(11)
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    rnd = random.Random(9)
+    facts = spark.createDataFrame([(rnd.randrange(2**32),) for _ in range(500)] + [(None,)], "ip long")
+    small = GeoIndex(df).lookup(facts, "ip", prefix_col="plen")
+    large = GeoIndex(df, max_broadcast_rows=1).lookup(facts, "ip", prefix_col="plen")
+    # A few thousand rows would still be broadcast by size; turn that off to see the shuffle join.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = large._jdf.queryExecution().executedPlan().toString()
+        got = sorted(map(tuple, large.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" not in plan
+    assert got == sorted(map(tuple, small.collect()), key=repr)

@@ -109,3 +109,34 @@ def forecast_next_day(history: DataFrame, decay: float = 0.5) -> DataFrame:
     )
     forecast_hour = F.to_timestamp(F.date_add("_last_day", 1)) + F.make_interval(hours=F.col("hour_of_day"))
     return fc.select("oid", forecast_hour.alias("forecast_hour"), "hour_of_day", "forecast_requests", "history_days")
+
+
+def forecast_backtest(history: DataFrame, decay: float = 0.5) -> DataFrame:
+    """Per placement: error of forecasting its last day from the days before it.
+
+    The forecast for the last day uses only earlier days (``forecast_next_day``
+    over them); the baseline repeats the day before at the same hour.  Hours of
+    the last day without an earlier same-hour value are not scored.
+    """
+    dated = history.select("oid", "event_hour", F.to_date("event_hour").alias("_day"), "requests")
+    last = dated.groupBy("oid").agg(F.max("_day").alias("_last_day"))
+    marked = dated.join(last, "oid")
+    past = marked.filter(F.col("_day") < F.col("_last_day")).select("oid", "event_hour", "requests")
+    actual = marked.filter(F.col("_day") == F.col("_last_day")).select(
+        "oid", F.hour("event_hour").alias("hour_of_day"), F.col("requests").alias("_actual")
+    )
+    predicted = forecast_next_day(past, decay).select("oid", "hour_of_day", "forecast_requests")
+    previous = past.select(
+        "oid",
+        F.hour("event_hour").alias("hour_of_day"),
+        F.to_date("event_hour").alias("_day"),
+        F.col("requests").alias("_previous"),
+    )
+    newest = previous.groupBy("oid", "hour_of_day").agg(F.max_by("_previous", "_day").alias("_previous"))
+    scored = actual.join(predicted, ["oid", "hour_of_day"]).join(newest, ["oid", "hour_of_day"])
+    return scored.groupBy("oid").agg(
+        F.count(F.lit(1)).alias("hours"),
+        F.avg("_actual").alias("mean_requests"),
+        F.avg(F.abs(F.col("forecast_requests") - F.col("_actual"))).alias("forecast_mae"),
+        F.avg(F.abs(F.col("_previous") - F.col("_actual"))).alias("previous_day_mae"),
+    )

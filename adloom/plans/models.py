@@ -29,3 +29,9 @@ def placement_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next-day hourly gateway ad requests per placement."""
     r = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
     return M.forecast_next_day(M.hourly_request_history(r.gateway_requests))
+
+
+def placement_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """How well the request forecast would have predicted each placement's last day."""
+    r = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
+    return M.forecast_backtest(M.hourly_request_history(r.gateway_requests))

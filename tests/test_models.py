@@ -86,3 +86,21 @@ def test_ctr_model_beats_base_rate_on_held_out_keys(spark, data_root):
     assert row.model_log_loss < base_loss * 1.05
     preds = scored.select(F.min("predicted_ctr").alias("lo"), F.max("predicted_ctr").alias("hi")).collect()[0]
     assert 0 < preds.lo <= preds.hi < 1
+
+
+def test_forecast_backtest_matches_pandas(spark):
+    from adloom.operators.modeling import forecast_backtest
+
+    # Made-up hourly counts of one placement over three days.
+    rows = [("a", dt.datetime(2026, 3, 1 + d, h), (d + 1) * h + (h % 3)) for d in range(3) for h in range(24)]
+    got = forecast_backtest(spark.createDataFrame(rows, "oid string, event_hour timestamp, requests long")).collect()[0]
+    frame = pd.DataFrame(rows, columns=["oid", "event_hour", "requests"])
+    frame["day"] = frame.event_hour.dt.day
+    frame["h"] = frame.event_hour.dt.hour
+    last = frame[frame.day == 3].set_index("h").requests
+    d1, d2 = frame[frame.day == 1].set_index("h").requests, frame[frame.day == 2].set_index("h").requests
+    forecast = (d2 * 1.0 + d1 * 0.5) / 1.5
+    assert got.hours == 24
+    assert abs(got.forecast_mae - (forecast - last).abs().mean()) < 1e-9
+    assert abs(got.previous_day_mae - (d2 - last).abs().mean()) < 1e-9
+    assert abs(got.mean_requests - last.mean()) < 1e-9

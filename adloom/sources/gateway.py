@@ -51,7 +51,7 @@ def classify_gateway(lines: DataFrame) -> DataFrame:
         F.when(F.col("_req").isNull() | F.col("_req._corrupt_record").isNotNull(), "bad_json"),
     )
     return staged.select(
-        *[c for c in lines.columns],
+        *lines.columns,
         reason.alias("reason"),
         F.get(fields, 0).alias("ip"),
         F.get(fields, 5).alias("status"),

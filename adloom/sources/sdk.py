@@ -21,6 +21,7 @@ from adloom.functions.text import field_count
 
 MARKER = '"ttp":'
 FIELDS = 6
+WHOLE_NUMBER = r"^[+-]?[0-9]+$"  # a viewing time must be written as a whole number
 
 JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
@@ -48,6 +49,7 @@ def _cheap_reason(line: Column) -> Column:
 
 
 def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
+    """``df`` with ``reason`` and the event fields of its ``line`` column."""
     line = F.col("line")
     payload_field = F.get(F.split(line, "\t"), 5)
     brace = F.instr(payload_field, "{")
@@ -59,6 +61,7 @@ def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
     )
     fields = F.split(line, "\t")
     seen_text = F.col("_ev.extra.userhavesee")
+    duration_text = F.col("_ev.extra.durationTime")
     return staged.select(
         *df.columns,
         reason.alias("reason"),
@@ -68,7 +71,7 @@ def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
         F.col("_ev.oid").alias("oid"),
         F.col("_ev.extra.sdk_version").alias("sdk_version"),
         F.when(seen_text == "true", F.lit(True)).when(seen_text == "false", F.lit(False)).alias("seen"),
-        F.col("_ev.extra.durationTime").try_cast("long").alias("duration"),
+        F.when(duration_text.rlike(WHOLE_NUMBER), duration_text.try_cast("long")).alias("duration"),
     )
 
 

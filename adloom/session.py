@@ -94,6 +94,14 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hadoop_path
 
 
+def path_kind(spark: SparkSession, path: str) -> str | None:
+    """``"dir"``, ``"file"`` or None (missing), on any Hadoop-supported file system."""
+    fs, hadoop_path = _hadoop_fs(spark, path)
+    if not fs.exists(hadoop_path):
+        return None
+    return "dir" if fs.getFileStatus(hadoop_path).isDirectory() else "file"
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` holds a completely written Spark output (its ``_SUCCESS`` marker)."""
     fs, folder = _hadoop_fs(spark, path)

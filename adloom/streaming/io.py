@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.session import path_kind
+
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """New files of table ``name`` under ``root`` as a stream.
@@ -19,7 +21,7 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if os.path.isdir(path):
+    if path_kind(spark, path) == "dir":
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
@@ -53,7 +55,7 @@ def run_changelog(aggregate: DataFrame, target: str, checkpoint: str) -> None:
 
 def current_rows(spark: SparkSession, target: str, keys: list[str], schema=None) -> DataFrame:
     """The newest row of every key in a changelog written by ``run_changelog``."""
-    if not os.path.exists(target) and "://" not in target:
+    if path_kind(spark, target) is None:
         if schema is None:
             raise FileNotFoundError(target)
         return spark.createDataFrame([], schema)

@@ -140,3 +140,20 @@ def forecast_backtest(history: DataFrame, decay: float = 0.5) -> DataFrame:
         F.avg(F.abs(F.col("forecast_requests") - F.col("_actual"))).alias("forecast_mae"),
         F.avg(F.abs(F.col("_previous") - F.col("_actual"))).alias("previous_day_mae"),
     )
+
+
+def click_through_accuracy(report: DataFrame) -> DataFrame:
+    """Held-out quality of the click-through model: one row.
+
+    The model is fitted without the evaluation keys (``held_out``) and scored
+    on them; ``base_log_loss`` is the loss of always predicting the held-out
+    click rate, so a useful model stays below it.
+    """
+    examples = ctr_examples(report)
+    model = fit_ctr_model(examples.filter(~held_out(examples)))
+    test = examples.filter(held_out(examples))
+    losses = weighted_log_loss(score_keys(model, report), test)
+    p = F.least(F.greatest(F.col("base_rate"), F.lit(1e-9)), F.lit(1 - 1e-9))
+    base = -(p * F.log(p) + (1 - p) * F.log(1 - p))
+    shows = test.select(F.sum("weight")).scalar()
+    return losses.select("model_log_loss", base.alias("base_log_loss"), "base_rate", shows.alias("held_out_shows"))

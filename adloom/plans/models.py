@@ -35,3 +35,10 @@ def placement_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
     """How well the request forecast would have predicted each placement's last day."""
     r = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
     return M.forecast_backtest(M.hourly_request_history(r.gateway_requests))
+
+
+def click_through_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out log loss of the click-through model beside the base-rate loss."""
+    r = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
+    keys = merge_feeds([r.gateway_request_counts, r.sdk_measures, r.server_reach])
+    return M.click_through_accuracy(keys)

@@ -104,3 +104,9 @@ def test_forecast_backtest_matches_pandas(spark):
     assert abs(got.forecast_mae - (forecast - last).abs().mean()) < 1e-9
     assert abs(got.previous_day_mae - (d2 - last).abs().mean()) < 1e-9
     assert abs(got.mean_requests - last.mean()) < 1e-9
+
+
+def test_click_through_accuracy_reports_held_out_losses(spark, data_root):
+    row = models.click_through_accuracy(spark, os.path.join(data_root, "sf0.01")).collect()[0]
+    assert row.held_out_shows > 0 and 0 < row.base_rate < 1
+    assert 0 < row.model_log_loss < row.base_log_loss * 1.05

@@ -25,6 +25,7 @@ from adloom.session import content_key, derived_table
 ADDRESS_SPACE = 1 << 32
 BUCKET_BITS = 16  # facts meet segments on address >> 16
 SLICE_BITS = 24  # windows over the block table are partitioned by address >> 24
+NULL_BUCKETS = 64  # never-matching join keys that spread rows without an address
 
 
 def _shr(value: Column, bits: Column) -> Column:
@@ -203,7 +204,11 @@ class GeoIndex:
     def lookup(self, df: DataFrame, ip_col: str, country_col: str = "country", prefix_col: str | None = None) -> DataFrame:
         """Left join on the address: ``country_col`` is ``unknown`` on a miss or null address."""
         ip = F.col(ip_col)
-        cond = (_shr(ip, F.lit(BUCKET_BITS)) == F.col("_bucket")) & ip.between(F.col("_seg_start"), F.col("_seg_end"))
+        # Rows without an address get one of 64 negative buckets, which never
+        # match: in a shuffle join they spread out instead of sharing one null key.
+        spread_nulls = -1 - F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(NULL_BUCKETS))
+        bucket = F.coalesce(_shr(ip, F.lit(BUCKET_BITS)), spread_nulls)
+        cond = (bucket == F.col("_bucket")) & ip.between(F.col("_seg_start"), F.col("_seg_end"))
         joined = df.join(self.bucketed, cond, "left")
         out = [F.col(c) for c in df.columns if c != country_col]
         out.append(F.coalesce(F.col("_geo_country"), F.lit(UNKNOWN)).alias(country_col))

@@ -1,76 +1,23 @@
-"""Connected identity groups from identifiers seen together in requests.
-
-Label propagation with pointer jumping, one DataFrame round per iteration:
-every node takes the smallest label among itself and its neighbours, then
-the label of its label.  Labels only decrease and are always names of nodes
-in the same group, so at the fixed point every node carries the smallest
-name of its group.  Each round's labels are written to the shared work folder,
-which keeps the lineage one round deep and lets a lost executor re-read the
-previous round instead of recomputing all of them.
-"""
+"""Connected identity groups from identifiers seen together in requests."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.session import drop_materialized, materialize
-
-MAX_ROUNDS = 64
-
-
-class NoConvergenceError(RuntimeError):
-    """Raised when labels still change after the round limit."""
-
-
-def identity_edges(ids: DataFrame, types: tuple[str, ...] = ("uid", "gaid", "aid")) -> tuple[DataFrame, DataFrame]:
-    """Nodes ``type:value`` of non-empty identifiers and the links between nodes of one line."""
-    named = ids.select(
-        *[F.when(F.col(t).isNotNull() & (F.col(t) != ""), F.concat(F.lit(f"{t}:"), F.col(t))).alias(t) for t in types]
-    )
-    nodes = named.select(F.explode(F.array(*[F.col(t) for t in types])).alias("node")).filter(F.col("node").isNotNull())
-    pairs = [(a, b) for i, a in enumerate(types) for b in types[i + 1 :]]
-    links = [
-        named.filter(F.col(a).isNotNull() & F.col(b).isNotNull()).select(F.col(a).alias("src"), F.col(b).alias("dst"))
-        for a, b in pairs
-    ]
-    edges = links[0]
-    for extra in links[1:]:
-        edges = edges.unionByName(extra)
-    edges = edges.distinct()
-    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct()
-    return nodes.distinct(), both
-
+from adloom.operators.components import connected_components
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """``node, group_id``: the smallest node name reachable from each node.
 
-    ``edges`` holds both directions of every link.
-    """
-    edges = materialize(edges, "identity_edges")
-    labels = materialize(nodes.select("node", F.col("node").alias("label")), "identity_labels")
-    for _ in range(max_rounds):
-        offers = edges.join(labels, edges.dst == labels.node).select(edges.src.alias("node"), labels.label.alias("label"))
-        hooked = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
-        parent = hooked.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = hooked.join(parent, hooked.label == parent._p).select(
-            "node", F.least(F.col("label"), F.col("_pl")).alias("label")
-        )
-        jumped = materialize(jumped, "identity_labels")
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").filter(F.col("label") != F.col("_old"))
-        settled = changed.limit(1).count() == 0
-        drop_materialized(labels)
-        labels = jumped
-        if settled:
-            drop_materialized(edges)
-            return labels.select("node", F.col("label").alias("group_id"))
-    raise NoConvergenceError(f"identity groups did not settle within {max_rounds} rounds")
+def identity_links(ids: DataFrame, types: tuple[str, ...] = ("uid", "gaid", "aid")) -> DataFrame:
+    """A link from each non-empty identifier of a line, named ``type:value``, to the smallest one of the line."""
+    named = [F.when(F.col(t) != "", F.concat(F.lit(f"{t}:"), F.col(t))) for t in types]
+    line = ids.select(F.array_compact(F.array(*named)).alias("nodes")).where(F.size("nodes") > 0)
+    return line.select(F.explode("nodes").alias("node"), F.array_min("nodes").alias("other")).distinct()
 
 
 def identity_groups(ids: DataFrame) -> DataFrame:
-    """One row per identifier node with its group and the group's size."""
-    nodes, edges = identity_edges(ids)
-    groups = connected_components(nodes, edges)
+    """One row per identifier node with its group (its smallest node name) and the group's size."""
+    groups = connected_components(identity_links(ids)).withColumnRenamed("component", "group_id")
     sizes = groups.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
     return groups.join(sizes, "group_id").select(
         F.substring_index("node", ":", 1).alias("id_type"),

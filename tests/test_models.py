@@ -110,3 +110,12 @@ def test_click_through_accuracy_reports_held_out_losses(spark, data_root):
     row = models.click_through_accuracy(spark, os.path.join(data_root, "sf0.01")).collect()[0]
     assert row.held_out_shows > 0 and 0 < row.base_rate < 1
     assert 0 < row.model_log_loss < row.base_log_loss * 1.05
+
+
+def test_components_of_a_long_chain_with_its_smallest_names_at_the_ends(spark):
+    from adloom.operators.components import connected_components
+
+    names = [0, *range(2, 1001), 1]
+    links = spark.createDataFrame(list(zip(names, names[1:])) + [(5000, 5000), (None, 7)], "a long, b long")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert got == {**dict.fromkeys(names, 0), 5000: 5000}

@@ -95,7 +95,7 @@ def _candidates(docs: DataFrame, summary: DataFrame, size: int, percent: int) ->
             flat = pa.array(np.concatenate(sets).view(np.int64) if sets else [], pa.int64())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.ListArray.from_arrays(offsets, flat)], names=["doc_id", "shingles"])
 
-    shared = shared_keys(docs, low_keys).groupBy("doc_id").agg(F.sum(F.length("keys") / 8).cast("long").alias("n_shared"))
+    shared = shared_keys(docs, low_keys).select("doc_id", (F.length("keys") / 8).cast("long").alias("n_shared"))
     first = summary.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("n_low").alias("n_low"))
     left = first.join(shared, "doc_id", "left").where(F.col("n_low") - F.coalesce("n_shared", F.lit(0)) <= _slack_column("n", percent))
     chosen = materialize(left.select("doc_id"), "candidates")

@@ -23,7 +23,6 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from adloom.llm.sharing import shared_keys, text_batches
 from adloom.llm.words import Words, mix, powers, split_words, window_names
@@ -111,8 +110,8 @@ def _occurrences(batch: pa.RecordBatch, words: Words) -> np.ndarray:
 
 
 def _packed(column: pa.Array) -> np.ndarray:
-    """All keys of a column of lists of packed arrays."""
-    return np.frombuffer(b"".join(part for row in column.to_pylist() for part in row or ()), np.uint64)
+    """All keys of a column of packed arrays."""
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64)
 
 
 def _of_document(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -151,10 +150,9 @@ def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for big in batches for b in text_batches([big])):
-            rows = batch["keys"].to_pylist()
             words = split_words(batch["text"].to_pylist())
             ids = batch["doc_id"].to_numpy(zero_copy_only=False).astype(np.int64)
-            found = [np.frombuffer(b"".join(r or ()), np.uint64) for r in rows]
+            found = [np.frombuffer(row or b"", np.uint64) for row in batch["keys"].to_pylist()]
             goes = np.zeros(len(words.names) + 1, np.int64)
             if any(map(len, found)):
                 repeated = _of_document(np.repeat(ids, [len(f) for f in found]), np.concatenate(found))
@@ -176,9 +174,6 @@ def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
                 names=["doc_id", "text", "n_words", "n_removed"],
             )
 
-    def with_keys(keys: DataFrame, how: str) -> DataFrame:
-        return docs.join(keys.groupBy("doc_id").agg(F.collect_list("keys").alias("keys")), "doc_id", how)
-
-    near = with_keys(shared_keys(docs, anchors), "inner")
+    near = docs.join(shared_keys(docs, anchors), "doc_id")
     repeated = shared_keys(near, windows, later=True)
-    return with_keys(repeated, "left").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    return docs.join(repeated, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.jaccard import near_duplicates
+from adloom.llm.quality import passes, rule_ledger
 from adloom.llm.repeats import without_repeats
 
 
@@ -24,3 +25,9 @@ def passages_removed(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the smallest doc_id of the near duplicates it is connected with."""
     return near_duplicates(_table(spark, root, "documents"), words=5, percent=75)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its quality measurements, the rules that it fails as bits, and whether it is kept."""
+    ledger = rule_ledger(_table(spark, root, "documents"))
+    return ledger.withColumns({"base_failed": ~passes("base"), "kept": passes("v1")})

@@ -4,18 +4,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.llm.jaccard import near_duplicates
+from adloom.llm.language import fit_language_model, identify_language
+from adloom.llm.packing import pack_documents
+from adloom.llm.pieces import decode_pieces, encode_pieces
 from adloom.llm.quality import passes, rule_ledger
 from adloom.llm.repeats import without_repeats
+from adloom.llm.secrets import scan_secrets
+from adloom.llm.topk import top_products
+from adloom.llm.toxicity import fit_toxicity_model, score_toxicity
+from adloom.llm.warc import read_archives, write_archives
+from adloom.session import scratch_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))
 
 
+def _fold(folds: int) -> Column:
+    """A fold of each document by its id, for learning from some and testing on others."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words repeat passages of earlier documents, and a digest of the rest."""
     cleaned = without_repeats(_table(spark, root, "documents"), size=13)
@@ -31,3 +44,53 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its quality measurements, the rules that it fails as bits, and whether it is kept."""
     ledger = rule_ledger(_table(spark, root, "documents"))
     return ledger.withColumns({"base_failed": ~passes("base"), "kept": passes("v1")})
+
+
+def secrets_found(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, the secrets in its text: counts, all spans, and a digest of those with a known form."""
+    found = scan_secrets(_table(spark, root, "documents"))
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+    of_kind = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    known = F.sha2(F.encode(joined(F.filter("secrets", lambda s: s["kind"] != "novel")), "UTF-8"), 256)
+    return found.select("doc_id", *map(of_kind, ("assign", "access", "hex", "novel")), known.alias("base_sha256"), joined(F.col("secrets")).alias("spans"))
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Per piece of a document, its place in a training sequence of 1024 tokens, and a checksum of its ids."""
+    pieces = pack_documents(_table(spark, root, "documents"), length=1024)
+    size = (F.length("ids") / 4).cast("long")
+    return pieces.select("doc_id", "start", size.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives in the work folder, read them back, and describe each record."""
+    folder = scratch_path(spark, "warc")
+    write_archives(_table(spark, root, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def languages_identified(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its predicted language; a third of the documents is held out from learning."""
+    docs = _table(spark, root, "documents")
+    model = fit_language_model(docs.where(_fold(3) != 1))
+    return identify_language(docs, model).select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scored(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its chance of being toxic; a fifth of the documents is held out from learning."""
+    docs = _table(spark, root, "documents")
+    labels = _table(spark, root, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
+    scored = score_toxicity(docs, fit_toxicity_model(docs.join(labels, "doc_id")))
+    return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), F.col("sentences").alias("toxic_sentences"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all other vectors."""
+    vectors = _table(spark, root, "embeddings")
+    return top_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, scale=256.0)
+
+
+def pieces_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its number of pieces, a hash of their ids, and a digest of the text decoded from them."""
+    decoded = decode_pieces(encode_pieces(_table(spark, root, "documents")))
+    return decoded.select("doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"))

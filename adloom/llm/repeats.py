@@ -23,6 +23,7 @@ from itertools import compress
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adloom.llm.sharing import shared_keys, text_batches
 from adloom.llm.words import Words, mix, powers, split_words, window_names
@@ -118,20 +119,22 @@ def _of_document(ids: np.ndarray, keys: np.ndarray) -> np.ndarray:
     return mix(ids.astype(np.uint64) * _STEP + keys)
 
 
-def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
+def without_repeats(docs: DataFrame, size: int = 13, keep: tuple[str, ...] = (), rejoin: bool = True) -> DataFrame:
     """Remove passages that a document with a smaller ``doc_id`` has too.
 
     Takes ``doc_id`` (unique) and ``text``; returns for each document ``doc_id,
     text, n_words, n_removed``.  A word goes if a window of ``size`` words that
     covers it also starts in a document with a smaller ``doc_id``; windows are
-    judged on the given texts.  The words that stay are joined by one space.
+    judged on the given texts.  The words that stay are joined by one space; without
+    ``rejoin``, a text that loses no word stays as it is.
 
     A null, empty or blank text has no words and gives an empty text; a text of
     fewer than ``size`` words stays whole.  Repeats within one document stay.
-    Rows without a ``doc_id`` can't be ordered and are left out.  Other columns are
-    ignored.
+    Rows without a ``doc_id`` can't be ordered and are left out.  Columns named in
+    ``keep`` follow the others; the rest are ignored.
     """
-    docs = docs.select("doc_id", "text").where("doc_id is not null")
+    carried = F.struct(*(F.col(c) for c in keep)) if keep else F.lit(None).cast("boolean")
+    docs = docs.select("doc_id", "text", carried.alias("carried")).where("doc_id is not null")
 
     def anchors(batch: pa.RecordBatch):
         words = split_words(batch["text"].to_pylist())
@@ -166,14 +169,16 @@ def without_repeats(docs: DataFrame, size: int = 13) -> DataFrame:
                 own = stays[start:end]
                 parts = (text or "").encode("utf-8", "replace").split()
                 gone = len(own) - int(np.count_nonzero(own))
-                texts.append(b" ".join(compress(parts, own.tolist()) if gone else parts))
+                texts.append(b" ".join(compress(parts, own.tolist()) if gone else parts) if gone or rejoin else (text or "").encode("utf-8", "replace"))
                 removed.append(gone)
                 start = end
             yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(words.counts), pa.array(removed, pa.int64())],
-                names=["doc_id", "text", "n_words", "n_removed"],
+                [pa.array(ids), pa.array(texts, pa.binary()).cast(pa.string()), pa.array(words.counts), pa.array(removed, pa.int64()), batch["carried"]],
+                names=["doc_id", "text", "n_words", "n_removed", "carried"],
             )
 
     near = docs.join(shared_keys(docs, anchors), "doc_id")
     repeated = shared_keys(near, windows, later=True)
-    return docs.join(repeated, "doc_id", "left").mapInArrow(cut, "doc_id long, text string, n_words long, n_removed long")
+    kind = docs.schema["carried"].dataType.simpleString()
+    result = docs.join(repeated, "doc_id", "left").mapInArrow(cut, f"doc_id long, text string, n_words long, n_removed long, carried {kind}")
+    return result.select("doc_id", "text", "n_words", "n_removed", *(F.col("carried")[c].alias(c) for c in keep))

@@ -15,6 +15,7 @@ from functools import cache
 from itertools import chain
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -27,7 +28,7 @@ _NEVER = "
 #: Spaces and what follows them: no piece reaches from one such stretch into the next.
 _STRETCH = re.compile(r" *[^ ]+| +")
 #: Stretches whose ids a worker remembers.
-REMEMBERED = 300_000
+REMEMBERED = 600_000
 
 
 class Pieces:
@@ -69,10 +70,11 @@ class Pieces:
             return done
 
         for last, (length, score, piece) in self.automaton.iter(plain):
-            done = spell(last + 1, done)
-            total = best[last + 1 - length] + score
-            if total > best[last + 1]:
-                best[last + 1], back[last + 1] = total, (length, piece)
+            if done <= last:
+                done = spell(last + 1, done)
+            total = best[done - length] + score
+            if total > best[done]:
+                best[done], back[done] = total, (length, piece)
         at, ids = spell(len(text), done), []
         while at:
             length, piece = back[at]
@@ -120,8 +122,11 @@ def encode_pieces(docs: DataFrame, model: str = "piece_bpe_32k", folder: str | N
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
         for batch in text_batches(batches):
-            ids = [None if text is None else pieces.encode(text) for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(ids, pa.list_(pa.int32()))], names=["doc_id", "ids"])
+            ids = [pieces.encode(text or "") for text in batch["text"].to_pylist()]
+            ends = np.concatenate(([0], np.cumsum([len(own) for own in ids]))).astype(np.int32)
+            flat = np.fromiter(chain.from_iterable(ids), np.int32, ends[-1])
+            lists = pa.ListArray.from_arrays(ends, flat, mask=batch["text"].is_null())
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], lists], names=["doc_id", "ids"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(encode, "doc_id long, ids array<int>")
 
@@ -133,7 +138,8 @@ def decode_pieces(encoded: DataFrame, model: str = "piece_bpe_32k", folder: str
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
         for batch in text_batches(batches):
-            texts = [None if ids is None else pieces.decode(ids) for ids in batch["ids"].to_pylist()]
+            ids, ends = batch["ids"].values.to_pylist(), batch["ids"].offsets.to_pylist()
+            texts = [pieces.decode(ids[s:e]) if some else None for s, e, some in zip(ends, ends[1:], batch["ids"].is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

@@ -138,8 +138,9 @@ def decode_pieces(encoded: DataFrame, model: str = "piece_bpe_32k", folder: str
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(path)
         for batch in text_batches(batches):
-            ids, ends = batch["ids"].values.to_pylist(), batch["ids"].offsets.to_pylist()
-            texts = [pieces.decode(ids[s:e]) if some else None for s, e, some in zip(ends, ends[1:], batch["ids"].is_valid().to_pylist())]
+            ends = batch["ids"].offsets.to_numpy()
+            flat, ends = batch["ids"].values[ends[0] : ends[-1]].to_numpy().tolist(), (ends - ends[0]).tolist()
+            texts = [pieces.decode(flat[s:e]) if some else None for s, e, some in zip(ends, ends[1:], batch["ids"].is_valid().to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
     return encoded.select(F.col("doc_id").cast("long"), "ids").mapInArrow(decode, "doc_id long, ids array<int>, text string")

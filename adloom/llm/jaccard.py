@@ -10,11 +10,13 @@ similarity of ``percent`` or more.  A document linked with another has at most
 2. *Which ones with each other?*  Shingles are put in one order, frequent ones
    last.  Documents that link share one of their first ``slack + 1``, the prefix.
    Documents with the same prefix and size form a group, and groups meet at the
-   shingles of their prefixes if their sizes allow a link.
+   shingles of their prefixes.  What stands before the first shingle that two
+   documents share is in one of them only, so its place and the sizes rule most pairs out.
 
-At each shingle the groups are held against one leader first, and only those that
-stay in different components against each other, so a thousand copies of a text take
-a thousand comparisons.  Every comparison counts the whole sets.
+At each shingle all are held against the one that has it earliest, which has the
+fewest shingles of its own, and only those that stay in different components
+against each other, so a thousand copies of a text take a thousand comparisons.
+Every comparison counts the whole sets.
 """
 
 from __future__ import annotations
@@ -160,21 +162,28 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     inside = groups.join(leaders.where("members > 1").drop("members"), ["print", "n"]).where("doc_id > a").select("a", F.col("doc_id").alias("b"))
     # Sizes of linked documents differ by a factor of 100 / percent at most, so they lie in one range or in neighbouring ones.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent + 1e-9)).cast("int")
-    meeting = groups.select("doc_id", "n", F.explode("prefix").alias("shingle"), band.alias("band"))
-    meeting = meeting.select("doc_id", "n", F.explode(F.array(F.struct("shingle", "band"), F.struct("shingle", (F.col("band") + 1).alias("band")))).alias("at"))
-    first = meeting.groupBy("at").agg(F.min(F.struct("doc_id", "n")).alias("first"), F.count("*").alias("met")).where("met > 1")
+    meeting = groups.select("doc_id", "n", band.alias("band"), F.posexplode("prefix").alias("place", "shingle"))
+    meeting = meeting.select("doc_id", "n", "place", F.explode(F.array(F.struct("shingle", "band"), F.struct("shingle", (F.col("band") + 1).alias("band")))).alias("at"))
+    first = meeting.groupBy("at").agg(F.min(F.struct("place", "doc_id", "n")).alias("first"), F.count("*").alias("met")).where("met > 1")
     postings = materialize(meeting.join(first.select(F.struct("at").alias("k"), "first"), F.struct("at") == F.col("k")).drop("k"), "postings")
-    fits = "100 * least(n, m) >= {0} * greatest(n, m)".format(percent)
-    outside = postings.select(F.col("first.doc_id").alias("a"), F.col("first.n").alias("m"), F.col("doc_id").alias("b"), "n").where("a < b").where(fits).select("a", "b")
+    # Neither set can share more than what stands from the meeting on, and what stands before it is not shared.
+    fits = " and ".join(
+        (
+            f"{100 + percent} * least(n - place, m - other_place) >= {percent} * (n + m)",
+            f"{100 + percent} * (place + other_place) <= {100 - percent} * (n + m)",
+        )
+    )
+    leader = [F.col("first")[c].alias(name) for c, name in (("doc_id", "leader"), ("n", "m"), ("place", "other_place"))]
+    outside = postings.select("doc_id", "n", "place", *leader).where("doc_id <> leader").where(fits).select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
     links = materialize(_verified(inside.union(outside).distinct(), sets, percent), "links")
     parts = materialize(connected_components(links), "components")
 
     # Whoever meets but is not yet connected is compared pair by pair.
     part = F.coalesce("component", "doc_id").alias("part")
-    placed = postings.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("at", "doc_id", "n", part)
+    placed = postings.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("at", "doc_id", "n", "place", part)
     mixed = placed.groupBy("at").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(F.struct("at").alias("k"))
     open_ends = materialize(placed.join(mixed, F.struct("at") == F.col("k"), "left_semi"), "open")
-    right = open_ends.select("at", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("part").alias("other"))
+    right = open_ends.select("at", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("other_place"), F.col("part").alias("other"))
     rest = open_ends.withColumnRenamed("doc_id", "a").join(right, "at").where("a < b and part <> other").where(fits).select("a", "b").distinct()
     more = materialize(_verified(rest, sets, percent), "links")
     if not more.isEmpty():

@@ -23,7 +23,7 @@ from adloom.llm.sharing import text_batches
 #: Hashed features, and the longest n-gram.
 FEATURES, LONGEST = 8192, 3
 #: Labelled texts that the classifier is fitted on, spread evenly over the languages; document frequencies cover all texts.
-EXAMPLES = 4000
+EXAMPLES = 2000
 UNKNOWN = "und"
 
 
@@ -77,8 +77,10 @@ class LanguageModel:
 
 
 def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
-    weights = np.log1p(counts) * idf
-    return weights / np.maximum(np.linalg.norm(weights, axis=1, keepdims=True), 1e-9)
+    weights = np.log1p(counts)
+    weights *= idf
+    weights /= np.maximum(np.sqrt(np.einsum("ij,ij->i", weights, weights)), 1e-9)[:, None]
+    return weights
 
 
 def fit_by_leader(rows: np.ndarray, classes: np.ndarray, n_classes: int, rate=1.0, l1=0.002, l2=0.01, passes=4) -> tuple[np.ndarray, np.ndarray]:

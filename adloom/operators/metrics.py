@@ -74,8 +74,8 @@ def sdk_sums(indicators: DataFrame) -> DataFrame:
         F.count_if(event == "install").alias("sdk_install"),
         F.sum("seen_count").cast("long").alias("sdk_show_count_success"),
         F.sum("unseen_count").cast("long").alias("sdk_show_count_fail"),
-        F.sum("seen_duration").alias("_seen_ms"),
-        F.sum("unseen_duration").alias("_unseen_ms"),
+        F.sum(F.col("seen_duration").cast("decimal(20,0)")).alias("_seen_ms"),
+        F.sum(F.col("unseen_duration").cast("decimal(20,0)")).alias("_unseen_ms"),
     )
 
 
@@ -91,8 +91,8 @@ def sdk_measures_from_sums(sums: DataFrame, active: DataFrame) -> DataFrame:
         "sdk_install",
         "sdk_show_count_success",
         "sdk_show_count_fail",
-        F.coalesce(F.try_divide("_seen_ms", "sdk_show_count_success"), F.lit(0.0)).alias("sdk_show_time_success_avg"),
-        F.coalesce(F.try_divide("_unseen_ms", "sdk_show_count_fail"), F.lit(0.0)).alias("sdk_show_time_fail_avg"),
+        F.coalesce(F.try_divide(F.col("_seen_ms").cast("double"), "sdk_show_count_success"), F.lit(0.0)).alias("sdk_show_time_success_avg"),
+        F.coalesce(F.try_divide(F.col("_unseen_ms").cast("double"), "sdk_show_count_fail"), F.lit(0.0)).alias("sdk_show_time_fail_avg"),
     )
 
 

@@ -83,9 +83,14 @@ def click_through_model(report: DataFrame) -> DataFrame:
 
 
 def hourly_request_history(requests: DataFrame) -> DataFrame:
-    """Requests per placement and hour, zero for hours inside the placement's span without any."""
+    """Requests per placement and hour, from the day of its first request to the newest hour of any placement.
+
+    Hours without a request are zero, so a placement that went quiet counts as quiet.
+    """
     counts = requests.groupBy("oid", "event_hour").agg(F.count(F.lit(1)).alias("requests"))
-    spans = counts.groupBy("oid").agg(F.min("event_hour").alias("_first"), F.max("event_hour").alias("_last"))
+    starts = counts.groupBy("oid").agg(F.date_trunc("day", F.min("event_hour")).alias("_first"))
+    newest = counts.agg(F.max("event_hour").alias("_last"))
+    spans = starts.join(F.broadcast(newest))
     grid = spans.select("oid", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("event_hour"))
     return grid.join(counts, ["oid", "event_hour"], "left").select(
         "oid", "event_hour", F.coalesce(F.col("requests"), F.lit(0).cast("long")).alias("requests")
@@ -95,20 +100,26 @@ def hourly_request_history(requests: DataFrame) -> DataFrame:
 def forecast_next_day(history: DataFrame, decay: float = 0.5) -> DataFrame:
     """Next-day hourly requests per placement: a decayed average of the same hour on past days.
 
-    The day ``k`` days before the last one weighs ``decay ** k``.  The forecast
-    day is the day after the last day of the placement's history.
+    The forecast day follows the newest day of the whole history and is the same for all
+    placements; each gets its 24 hours, zero where no past day has that hour.  The day
+    ``k`` days before the newest one weighs ``decay ** k``.
     """
     dated = history.select("oid", F.to_date("event_hour").alias("day"), F.hour("event_hour").alias("hour_of_day"), "requests")
-    last = dated.groupBy("oid").agg(F.max("day").alias("_last_day"))
-    aged = dated.join(last, "oid").select(
-        "*", F.pow(F.lit(decay), F.datediff("_last_day", "day")).alias("_w")
-    )
-    fc = aged.groupBy("oid", "hour_of_day", "_last_day").agg(
+    newest = F.broadcast(dated.agg(F.max("day").alias("_last_day")))
+    hours = dated.select("oid").distinct().select("oid", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
+    aged = dated.join(newest).select("*", F.pow(F.lit(decay), F.datediff("_last_day", "day")).alias("_w"))
+    fc = aged.groupBy("oid", "hour_of_day").agg(
         (F.sum(F.col("requests") * F.col("_w")) / F.sum("_w")).alias("forecast_requests"),
         F.count(F.lit(1)).alias("history_days"),
     )
     forecast_hour = F.to_timestamp(F.date_add("_last_day", 1)) + F.make_interval(hours=F.col("hour_of_day"))
-    return fc.select("oid", forecast_hour.alias("forecast_hour"), "hour_of_day", "forecast_requests", "history_days")
+    return hours.join(fc, ["oid", "hour_of_day"], "left").join(newest).select(
+        "oid",
+        forecast_hour.alias("forecast_hour"),
+        "hour_of_day",
+        F.coalesce("forecast_requests", F.lit(0.0)).alias("forecast_requests"),
+        F.coalesce("history_days", F.lit(0).cast("long")).alias("history_days"),
+    )
 
 
 def forecast_backtest(history: DataFrame, decay: float = 0.5) -> DataFrame:

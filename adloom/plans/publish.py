@@ -17,7 +17,7 @@ from adloom.operators.enrich import with_app_key
 from adloom.plans.report import REPORT_COLUMNS, HourlyReport, ReportInputs
 from adloom.session import materialize, scratch_path
 from adloom.sinks.upsert import UPSERT_KEYS, check_keys, merge_rows, upsert_layout
-from adloom.sinks.warehouse import overwrite_hours, read_partitioned, with_hour_partitions
+from adloom.sinks.warehouse import existing_hours, overwrite_hours, read_partitioned, with_hour_partitions
 from adloom.sources.hourly import normalize_hours
 from adloom.tables import Tables
 
@@ -58,6 +58,9 @@ def hourly_report_warehouse_load(spark: SparkSession, root: str, target: str | N
     t = Tables(spark, root)
     target = target or scratch_path(spark, "warehouse")
     load_warehouse(t, target, hours if hours is not None else file_hours(t))
+    if not existing_hours(spark, target):
+        report = HourlyReport(ReportInputs.from_tables(t))
+        return warehouse_rows(report.report, report.products).where("false")
     return read_partitioned(spark, target, list(WAREHOUSE_COLUMNS))
 
 
@@ -82,6 +85,8 @@ def hourly_report_backfill(spark: SparkSession, root: str, target: str | None =
     wanted = normalize_hours(hours) if hours is not None else file_hours(t)
     target = target or scratch_path(spark, "report")
     backfill(t, target, wanted)
+    if not existing_hours(spark, target):
+        return HourlyReport(ReportInputs.from_tables(t)).report.where("false")
     published = read_partitioned(spark, target, list(REPORT_COLUMNS))
     return published.filter(F.col("event_hour").isin(wanted))
 
@@ -103,13 +108,11 @@ def run_scheduled(t: Tables, target: str, run_time: dt.datetime | None = None, h
     return report.report
 
 
-def hourly_report_scheduled(spark: SparkSession, root: str, run_time: dt.datetime | None = None, target: str | None = None) -> DataFrame:
-    """The scheduled run as of ``run_time``; by default as of when the newest file hour fell due."""
-    t = Tables(spark, root)
-    if run_time is None:
-        latest = file_hours(t)
-        run_time = (latest[-1] + dt.timedelta(hours=LAG_HOURS)) if latest else None
-    return run_scheduled(t, target or scratch_path(spark, "warehouse"), run_time)
+def hourly_report_scheduled(
+    spark: SparkSession, root: str, run_time: dt.datetime | None = None, target: str | None = None, hour: dt.datetime | None = None
+) -> DataFrame:
+    """Publish the hour three hours before ``run_time`` (by default now), or ``hour`` if it is given."""
+    return run_scheduled(Tables(spark, root), target or scratch_path(spark, "warehouse"), run_time, hour)
 
 
 def hourly_report_upsert(spark: SparkSession, root: str) -> DataFrame:

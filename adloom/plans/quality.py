@@ -20,12 +20,16 @@ def _lines(t: Tables, feed: str) -> DataFrame:
 
 
 def rejected_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
-    """Refused lines of the four report feeds, written to a quarantine folder and returned."""
+    """Refused lines of the four report feeds, written to a quarantine folder and returned.
+
+    A further run into the same folder replaces the feed hours that it writes.
+    """
     t = Tables(spark, root)
     rejects = Q.rejected_lines(*[_lines(t, f) for f in ("gateway_log", "sdk_log", "latency_log", "server_log")])
     target = quarantine or scratch_path(spark, "quarantine")
-    rejects.write.mode("append").partitionBy("feed").parquet(target)
-    return spark.read.parquet(target).select(*Q.QUARANTINE_COLUMNS)
+    kept = rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    kept.partitionBy("feed", "event_hour").parquet(target)
+    return spark.read.schema(rejects.schema).parquet(target).select(*Q.QUARANTINE_COLUMNS)
 
 
 def dedupe_hourly_lines(spark: SparkSession, root: str) -> DataFrame:

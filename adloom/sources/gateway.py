@@ -20,7 +20,7 @@ from adloom.functions.text import field_count
 MARKER = "/api/getADResource"
 MIN_FIELDS = 11
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
+JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
 
 REQUEST_SCHEMA = T.StructType(
     [

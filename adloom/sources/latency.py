@@ -32,6 +32,10 @@ def _marker_reason(line: Column) -> Column:
     return F.when(~present, "no_marker")
 
 
+#: A number as people write it; casts alone would also take suffixes and hexadecimal digits.
+DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+
+
 def _value(tokens: Column, i: int) -> Column:
     token = F.get(tokens, i)
     at = F.instr(token, "=")
@@ -44,7 +48,7 @@ def _parse(df: DataFrame, text: Column, pre_reason: Column) -> DataFrame:
     valued = tokens.select(
         "*",
         *[_value(F.col("_tokens"), i).alias(f"_v{i}") for i in (1, 2, 3, 4, 6)],
-    ).select("*", F.col("_v1").try_cast("double").alias("_time"))
+    ).select("*", F.when(F.col("_v1").rlike(DECIMAL), F.col("_v1").try_cast("double")).alias("_time"))
     time_value = F.col("_time")
     finite = time_value.isNotNull() & ~F.isnan(time_value) & (F.abs(time_value) != float("inf"))
     reason = F.coalesce(

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adloom.functions.dims import dim
 from adloom.functions.plan import once_per_row
@@ -23,25 +22,16 @@ MARKER = '"ttp":'
 FIELDS = 6
 WHOLE_NUMBER = r"^[+-]?[0-9]+$"  # a viewing time must be written as a whole number
 
-JSON_OPTIONS = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_corrupt_record"}
-
-EVENT_SCHEMA = T.StructType(
-    [
-        T.StructField("ttp", T.StringType()),
-        T.StructField("oid", T.StringType()),
-        T.StructField(
-            "extra",
-            T.StructType(
-                [
-                    T.StructField("sdk_version", T.StringType()),
-                    T.StructField("userhavesee", T.StringType()),
-                    T.StructField("durationTime", T.StringType()),
-                ]
-            ),
-        ),
-        T.StructField("_corrupt_record", T.StringType()),
-    ]
-)
+JSON_OPTIONS = {
+    "mode": "PERMISSIVE",
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_corrupt_record",
+}
+
+# ``extra`` may be any JSON value; only an object has fields, so it is kept as text first.
+EVENT_SCHEMA = "ttp string, oid string, extra string, _corrupt_record string"
+EXTRA_SCHEMA = "sdk_version string, userhavesee string, durationTime string"
 
 
 def _cheap_reason(line: Column) -> Column:
@@ -55,13 +45,14 @@ def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
     brace = F.instr(payload_field, "{")
     payload = F.when(pre_reason.isNull() & (brace > 0), F.substr(payload_field, brace))
     staged = once_per_row(df.select("*", pre_reason.alias("_pre")), F.from_json(payload, EVENT_SCHEMA, JSON_OPTIONS), "_ev")
+    staged = once_per_row(staged, F.from_json(F.when(F.col("_ev.extra").startswith("{"), F.col("_ev.extra")), EXTRA_SCHEMA, JSON_OPTIONS), "_extra")
     reason = F.coalesce(
         F.col("_pre"),
         F.when(F.col("_ev").isNull() | F.col("_ev._corrupt_record").isNotNull(), "bad_json"),
     )
     fields = F.split(line, "\t")
-    seen_text = F.col("_ev.extra.userhavesee")
-    duration_text = F.col("_ev.extra.durationTime")
+    seen_text = F.col("_extra.userhavesee")
+    duration_text = F.col("_extra.durationTime")
     return staged.select(
         *df.columns,
         reason.alias("reason"),
@@ -69,7 +60,7 @@ def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
         F.get(fields, 4).alias("ip_text"),
         F.col("_ev.ttp").alias("ttp"),
         F.col("_ev.oid").alias("oid"),
-        F.col("_ev.extra.sdk_version").alias("sdk_version"),
+        F.col("_extra.sdk_version").alias("sdk_version"),
         F.when(seen_text == "true", F.lit(True)).when(seen_text == "false", F.lit(False)).alias("seen"),
         F.when(duration_text.rlike(WHOLE_NUMBER), duration_text.try_cast("long")).alias("duration"),
     )

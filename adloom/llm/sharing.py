@@ -119,7 +119,7 @@ def shared_keys(rows: DataFrame, key_of: Callable[[pa.RecordBatch], tuple[np.nda
     a document with a *smaller* doc_id has.  Each key is there once, in ascending
     order; a document without shared keys has no row.
     """
-    buckets = max(1, 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = max(1, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0

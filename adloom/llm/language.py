@@ -83,9 +83,15 @@ def tf_idf(counts: np.ndarray, idf: np.ndarray) -> np.ndarray:
     return weights
 
 
-def fit_by_leader(rows: np.ndarray, classes: np.ndarray, n_classes: int, rate=1.0, l1=0.002, l2=0.01, passes=4) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and biases by follow-the-regularised-leader, one example at a time."""
-    width = rows.shape[1]
+def _sparse_tf_idf(places: bytes, counts: bytes, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of one text and their weights, as ``tf_idf`` gives them, without the zeros."""
+    at = np.frombuffer(places, np.uint16).astype(np.int64)
+    weights = np.log1p(np.frombuffer(counts, np.uint16).astype(np.float32)) * idf[at]
+    return at, weights / max(float(np.sqrt(weights @ weights)), 1e-9)
+
+
+def fit_by_leader(examples: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray, n_classes: int, width: int = FEATURES, rate=1.0, l1=0.002, l2=0.01, passes=4) -> tuple[np.ndarray, np.ndarray]:
+    """Weights and biases by follow-the-regularised-leader, one sparse example at a time."""
     pull, seen = np.zeros((width + 1, n_classes)), np.zeros((width + 1, n_classes))  # the last row is the bias
 
     def weights(at):
@@ -94,9 +100,8 @@ def fit_by_leader(rows: np.ndarray, classes: np.ndarray, n_classes: int, rate=1.
 
     rng = np.random.default_rng(0)
     for _ in range(passes):
-        for i in rng.permutation(len(rows)):
-            at = np.append(np.flatnonzero(rows[i]), width)
-            x = np.append(rows[i][at[:-1]], 1.0)
+        for i in rng.permutation(len(examples)):
+            at, x = np.append(examples[i][0], width), np.append(examples[i][1], 1.0)
             now = weights(at)
             error = _softmax(x @ now)
             error[classes[i]] -= 1
@@ -108,9 +113,9 @@ def fit_by_leader(rows: np.ndarray, classes: np.ndarray, n_classes: int, rate=1.
     return final[:-1].astype(np.float32), final[-1].astype(np.float32)
 
 
-def _temperature(model: LanguageModel, rows: np.ndarray, classes: np.ndarray) -> float:
+def _temperature(model: LanguageModel, examples: list[tuple[np.ndarray, np.ndarray]], classes: np.ndarray) -> float:
     """The temperature that makes the right languages of examples kept apart likeliest."""
-    scores = rows @ model.weights + model.bias
+    scores = np.array([x @ model.weights[at] + model.bias for at, x in examples])
     loss = lambda t: -np.log(_softmax(scores / t)[np.arange(len(classes)), classes] + 1e-12).mean()
     return float(min(np.geomspace(0.02, 5, 60), key=loss)) if len(classes) else 1.0
 
@@ -140,19 +145,21 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            rows = [np.minimum(row, 65535).astype(np.uint16).tobytes() for row in ngram_counts(batch["text"].to_pylist())]
-            yield pa.RecordBatch.from_arrays([batch["lang"], pa.array(rows, pa.binary())], names=["lang", "counts"])
+            rows = np.minimum(ngram_counts(batch["text"].to_pylist()), 65535).astype(np.uint16)
+            places = [np.flatnonzero(row).astype(np.uint16) for row in rows]
+            columns = ([at.tobytes() for at in places], [row[at].tobytes() for row, at in zip(rows, places)])
+            yield pa.RecordBatch.from_arrays([batch["lang"], *(pa.array(c, pa.binary()) for c in columns)], names=["lang", "places", "counts"])
 
     share = max(1, examples // len(languages))
     part = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, share / sizes[lang]))))[F.col("lang")]
     draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(draw < part).mapInArrow(counted, "lang string, counts binary").toPandas().sort_values(["counts", "lang"])
-    rows = tf_idf(np.array([np.frombuffer(c, np.uint16) for c in sample["counts"]], np.float32).reshape(-1, FEATURES), idf)
+    sample = labelled.where(draw < part).mapInArrow(counted, "lang string, places binary, counts binary").toPandas().sort_values(["places", "counts", "lang"])
+    rows = [_sparse_tf_idf(at, counts, idf) for at, counts in zip(sample["places"], sample["counts"])]
     classes = sample["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy()
     apart = np.arange(len(rows)) % 5 == 4
-    weights, bias = fit_by_leader(rows[~apart], classes[~apart], len(languages))
+    weights, bias = fit_by_leader([row for row, other in zip(rows, apart) if not other], classes[~apart], len(languages))
     model = LanguageModel(languages, idf, weights, bias)
-    model.temperature = _temperature(model, rows[apart], classes[apart])
+    model.temperature = _temperature(model, [row for row, other in zip(rows, apart) if other], classes[apart])
     return model
 
 

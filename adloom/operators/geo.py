@@ -166,6 +166,10 @@ def bucket_ranges(ranges: DataFrame, start: str = "range_start", end: str = "ran
     )
 
 
+#: Raise this when the code that derives the index changes, so that indexes stored by older code are not read.
+INDEX_RULES = 2
+
+
 class GeoIndex:
     """Country lookup of addresses against disjoint ranges, bucketed by /16.
 
@@ -181,7 +185,7 @@ class GeoIndex:
             # fingerprint of the block list: every lookup (and every later job
             # over the same list) reads that small table instead of re-deriving
             # it, and its row count comes from file metadata.
-            key = content_key(cidr_lines.select("line"))
+            key = f"{INDEX_RULES}-{content_key(cidr_lines.select('line'))}"
             index = derived_table(cidr_lines.sparkSession, self._bucketed, "geo_index", key)
         self.bucketed = broadcast_if_small(index, max_broadcast_rows)
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,14 +42,15 @@ def held_out(df: DataFrame, fraction_pct: int = 20) -> F.Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in KEY]), F.lit(100)) < fraction_pct
 
 
-def fit_ctr_model(examples: DataFrame, reg: float = 0.01) -> PipelineModel:
-    """One-hot features and a weighted logistic regression."""
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in CTR_FEATURES]
-    encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in CTR_FEATURES], outputCols=[f"{c}_oh" for c in CTR_FEATURES],
-                            handleInvalid="keep")
-    assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in CTR_FEATURES], outputCol="features")
+def fit_ctr_model(examples: DataFrame, reg: float = 0.01, buckets: int = 1 << 16) -> PipelineModel:
+    """Hashed features and a weighted logistic regression.
+
+    Every value is hashed to one of ``buckets`` features, so no list of values is
+    gathered, however many placement names clients send.
+    """
+    hasher = FeatureHasher(inputCols=list(CTR_FEATURES), outputCol="features", numFeatures=buckets)
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", regParam=reg, maxIter=50)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr]).fit(examples)
+    return Pipeline(stages=[hasher, lr]).fit(examples)
 
 
 def score_keys(model: PipelineModel, report: DataFrame) -> DataFrame:

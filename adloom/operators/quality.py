@@ -48,8 +48,9 @@ def dedupe_hourly_lines(sdk: DataFrame, latency: DataFrame) -> DataFrame:
 
 
 def _health_with_repeats(feed: str, classified: DataFrame, text: Column) -> DataFrame:
-    # One row per (hour, text, reason) with its copies; usable texts count once.
-    grouped = classified.groupBy("event_hour", text.alias("_text"), "reason").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per (hour, text, reason) with its copies; usable texts count once.  Only digests are shuffled.
+    digest = F.unhex(F.sha2(text.cast("binary"), 256))
+    grouped = classified.groupBy("event_hour", digest.alias("_text"), "reason").agg(F.count(F.lit(1)).alias("_n"))
     used = F.col("reason").isNull()
     return grouped.groupBy("event_hour").agg(
         F.sum("_n").alias("lines"),

@@ -59,17 +59,13 @@ def daily_product_report(
     cb = with_day(callback_revenue).groupBy(*dims).agg(
         F.sum("callback_install").alias("callback_install"), F.sum("callback_revenue").alias("callback_revenue")
     )
-    shows = with_day(server_events.filter(F.col("kind") == "show"))
-    per_device = shows.groupBy(*dims, "device_id").agg(F.count(F.lit(1)).alias("_n"))
-    srv = per_device.groupBy(*dims).agg(F.sum("_n").alias("server_show"), F.count(F.lit(1)).alias("server_show_user"))
+    # Devices with clicks only count as no show, but their keys still make rows, like in the report.
+    per_device = with_day(server_events).groupBy(*dims, "device_id").agg(F.count_if(F.col("kind") == "show").alias("_n"))
+    srv = per_device.groupBy(*dims).agg(F.sum("_n").alias("server_show"), F.count_if(F.col("_n") > 0).alias("server_show_user"))
     # Latency samples of active placements, summed per KEY and then per day.
     lat_key = samples.groupBy(*KEY).agg(F.sum("request_time").alias("_t"), F.count(F.lit(1)).alias("_k"))
     lat = with_day(keep_active_placements(lat_key, active)).groupBy(*dims).agg(F.sum("_t").alias("_t"), F.sum("_k").alias("_k"))
-    # Click-only server keys still make rows, like in the report.
-    click_keys = with_day(server_events.filter(F.col("kind") == "click")).select(*dims).distinct()
-    stacked = reduce(
-        lambda a, b: a.unionByName(b, allowMissingColumns=True), [gw, sdk, cb, srv, lat, click_keys]
-    )
+    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), [gw, sdk, cb, srv, lat])
     measures = {
         "requests": "long",
         "sdk_show": "long",
@@ -92,8 +88,9 @@ CUBE_MEASURES = ("nginx_request_success", "sdk_show", "sdk_click", "sdk_install"
 
 def report_rollup_cube(report: DataFrame) -> DataFrame:
     """Sums over every subset of (day, product, country); null means 'all'."""
-    daily = with_day(report)
     sums = [F.sum(m).alias(m) for m in CUBE_MEASURES]
+    # Summed to its finest level first: the cube makes eight copies of each row it is given.
+    daily = with_day(report).groupBy("day", "app_product", "country").agg(*sums)
     cubed = daily.cube("day", "app_product", "country").agg(*sums)
     return cubed.select(
         "day", "app_product", "country", *[F.col(m) for m in CUBE_MEASURES[:-2]],
@@ -182,8 +179,11 @@ def latency_percentiles(samples: DataFrame, active: DataFrame, accuracy: int = 1
     return kept.select(*KEY, "samples", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 
-def server_reach_approx(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Server shows and clicks with HyperLogLog++ estimates of distinct devices per KEY."""
+def server_reach_approx(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Server shows and clicks with HyperLogLog++ estimates of distinct devices per KEY.
+
+    A sketch of the default ``rsd`` takes about 3 KB, a quarter of one for 0.01.
+    """
     show = F.col("kind") == "show"
     click = F.col("kind") == "click"
     return events.groupBy(*KEY).agg(

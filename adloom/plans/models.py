@@ -8,6 +8,7 @@ from adloom.operators import modeling as M
 from adloom.operators.identity import identity_groups
 from adloom.operators.merge import merge_feeds
 from adloom.plans.report import HourlyReport, ReportInputs
+from adloom.session import materialize
 from adloom.sources.tracking import request_identifiers
 from adloom.tables import Tables
 
@@ -18,11 +19,15 @@ def identifier_graph_components(spark: SparkSession, root: str) -> DataFrame:
     return identity_groups(ids)
 
 
+def _keys_with_shows(spark: SparkSession, root: str) -> DataFrame:
+    """The keys of the request, SDK and server feeds, written once: fitting reads them many times."""
+    r = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
+    return materialize(merge_feeds([r.gateway_request_counts, r.sdk_measures, r.server_reach]), "click_keys")
+
+
 def click_through_model(spark: SparkSession, root: str) -> DataFrame:
     """Predicted click probability of a show for every key of the request, SDK and server feeds."""
-    r = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
-    keys = merge_feeds([r.gateway_request_counts, r.sdk_measures, r.server_reach])
-    return M.click_through_model(keys)
+    return M.click_through_model(_keys_with_shows(spark, root))
 
 
 def placement_traffic_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -39,6 +44,4 @@ def placement_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
 
 def click_through_accuracy(spark: SparkSession, root: str) -> DataFrame:
     """Held-out log loss of the click-through model beside the base-rate loss."""
-    r = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
-    keys = merge_feeds([r.gateway_request_counts, r.sdk_measures, r.server_reach])
-    return M.click_through_accuracy(keys)
+    return M.click_through_accuracy(_keys_with_shows(spark, root))

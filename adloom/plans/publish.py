@@ -37,18 +37,23 @@ def warehouse_rows(report: DataFrame, products: DataFrame) -> DataFrame:
     return with_hour_partitions(keyed).select(*WAREHOUSE_COLUMNS)
 
 
-def file_hours(t: Tables) -> list[dt.datetime]:
+def _inputs(source: Tables | ReportInputs) -> ReportInputs:
+    """The raw inputs of a job: a folder of tables, or DataFrames from any source (text logs, a database)."""
+    return source if isinstance(source, ReportInputs) else ReportInputs.from_tables(source)
+
+
+def file_hours(t: Tables | ReportInputs) -> list[dt.datetime]:
     """Every hour named by a file of the four report log feeds (a small list)."""
-    return HourlyReport(ReportInputs.from_tables(t)).feed_hours()
+    return HourlyReport(_inputs(t)).feed_hours()
 
 
 def _quarantine_path(target: str) -> str:
     return target.rstrip("/") + "_quarantine"
 
 
-def load_warehouse(t: Tables, target: str, hours: Iterable[dt.datetime]) -> None:
+def load_warehouse(t: Tables | ReportInputs, target: str, hours: Iterable[dt.datetime]) -> None:
     """Build the report for ``hours`` and replace their warehouse partitions."""
-    report = HourlyReport(ReportInputs.from_tables(t), hours)
+    report = HourlyReport(_inputs(t), hours)
     report.write_quarantine(_quarantine_path(target))
     overwrite_hours(warehouse_rows(report.report, report.products), target, hours)
 
@@ -64,7 +69,7 @@ def hourly_report_warehouse_load(spark: SparkSession, root: str, target: str | N
     return read_partitioned(spark, target, list(WAREHOUSE_COLUMNS))
 
 
-def backfill(t: Tables, target: str, hours: Iterable[dt.datetime], hours_per_run: int = 24) -> None:
+def backfill(t: Tables | ReportInputs, target: str, hours: Iterable[dt.datetime], hours_per_run: int = 24) -> None:
     """Rebuild the report of ``hours`` into ``target``, a group of hours per job.
 
     Every group replaces its own hour partitions, so a run that stops part-way
@@ -74,7 +79,7 @@ def backfill(t: Tables, target: str, hours: Iterable[dt.datetime], hours_per_run
     wanted = normalize_hours(hours)
     for i in range(0, len(wanted), hours_per_run):
         group = wanted[i : i + hours_per_run]
-        report = HourlyReport(ReportInputs.from_tables(t), group)
+        report = HourlyReport(_inputs(t), group)
         report.write_quarantine(_quarantine_path(target))
         overwrite_hours(with_hour_partitions(report.report), target, group)
 
@@ -87,8 +92,10 @@ def hourly_report_backfill(spark: SparkSession, root: str, target: str | None =
     backfill(t, target, wanted)
     if not existing_hours(spark, target):
         return HourlyReport(ReportInputs.from_tables(t)).report.where("false")
-    published = read_partitioned(spark, target, list(REPORT_COLUMNS))
-    return published.filter(F.col("event_hour").isin(wanted))
+    # The days are partition folders, so only those of the wanted hours are read.
+    days = sorted({int(h.strftime("%Y%m%d")) for h in wanted})
+    published = spark.read.parquet(target).filter(F.col("cdate").isin(days) & F.col("event_hour").isin(wanted))
+    return published.select(*REPORT_COLUMNS)
 
 
 def target_hour(run_time: dt.datetime | None = None, lag_hours: int = LAG_HOURS) -> dt.datetime:
@@ -99,13 +106,19 @@ def target_hour(run_time: dt.datetime | None = None, lag_hours: int = LAG_HOURS)
     return now.replace(minute=0, second=0, microsecond=0) - dt.timedelta(hours=lag_hours)
 
 
-def run_scheduled(t: Tables, target: str, run_time: dt.datetime | None = None, hour: dt.datetime | None = None) -> DataFrame:
-    """Build and publish the report of one hour; an hour without files yields no rows."""
+def run_scheduled(
+    t: Tables | ReportInputs, target: str, run_time: dt.datetime | None = None, hour: dt.datetime | None = None
+) -> DataFrame:
+    """Build and publish the report of one hour; an hour without files yields no rows.
+
+    The report is computed once: what is published and what is returned are read from one written table.
+    """
     h = normalize_hours([hour])[0] if hour is not None else target_hour(run_time)
-    report = HourlyReport(ReportInputs.from_tables(t), [h])
+    report = HourlyReport(_inputs(t), [h])
     report.write_quarantine(_quarantine_path(target))
-    overwrite_hours(warehouse_rows(report.report, report.products), target, [h])
-    return report.report
+    rows = materialize(report.report, "report_hour")
+    overwrite_hours(warehouse_rows(rows, report.products), target, [h])
+    return rows
 
 
 def hourly_report_scheduled(
@@ -115,10 +128,12 @@ def hourly_report_scheduled(
     return run_scheduled(Tables(spark, root), target or scratch_path(spark, "warehouse"), run_time, hour)
 
 
-def hourly_report_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge every report row into an initially empty report table and return the table."""
+def hourly_report_upsert(spark: SparkSession, root: str, target: DataFrame | None = None) -> DataFrame:
+    """Merge every report row into the report table ``target`` (by default an empty one) and return the table.
+
+    Rows of ``target`` whose key the report has take the report's measures; the others stay.
+    """
     t = Tables(spark, root)
     incoming = materialize(upsert_layout(HourlyReport(ReportInputs.from_tables(t)).report), "upsert_rows")
     check_keys(incoming, UPSERT_KEYS)
-    empty = incoming.limit(0)
-    return merge_rows(empty, incoming, UPSERT_KEYS)
+    return merge_rows(incoming.limit(0) if target is None else target, incoming, UPSERT_KEYS)

@@ -53,7 +53,8 @@ def build_session(master: str = "local[*]", app_name: str = "adloom", shuffle_pa
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    master = spark.sparkContext.master
+    return master == "local" or master.startswith("local[")
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -69,10 +70,12 @@ def work_dir(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="adloom-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="adloom-"))
+    return spark.sparkContext.getCheckpointDir()
+
+
+#: Names of the folders that ``materialize`` wrote in this process.
+_written: set[str] = set()
 
 
 def materialize(df, name: str):
@@ -85,6 +88,7 @@ def materialize(df, name: str):
     spark = df.sparkSession
     path = scratch_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
+    _written.add(os.path.basename(path))
     return spark.read.parquet(path)
 
 
@@ -102,10 +106,10 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "dir" if fs.getFileStatus(hadoop_path).isDirectory() else "file"
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completely written Spark output (its ``_SUCCESS`` marker)."""
-    fs, folder = _hadoop_fs(spark, path)
-    return bool(fs.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")))
+def _finished_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The completely written Spark outputs (with their ``_SUCCESS`` marker) right under ``folder``."""
+    fs, marks = _hadoop_fs(spark, f"{folder}/*/_SUCCESS")
+    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(marks) or [])
 
 
 def content_key(df) -> str:
@@ -129,28 +133,25 @@ def derived_table(spark: SparkSession, build, name: str, key: str):
     """The table ``build()`` returns, written once under ``<work>/<name>/<key>``.
 
     Later calls with the same key read the written table and do not call
-    ``build`` at all.
+    ``build`` at all.  Every build writes to a folder of its own, so jobs that
+    start at the same time never overwrite a table that another one reads.
     """
-    path = os.path.join(work_dir(spark), name, key)
-    if not committed(spark, path):
-        build().write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    folder = os.path.join(work_dir(spark), name, key)
+    if not _finished_outputs(spark, folder):
+        build().write.parquet(os.path.join(folder, uuid.uuid4().hex[:12]))
+    return spark.read.parquet(_finished_outputs(spark, folder)[0])
 
 
 def drop_materialized(df) -> None:
-    """Delete the folder of a table this run wrote with ``materialize``.
+    """Delete the folder of a table that this process wrote with ``materialize``; any other stays.
 
-    Only folders under the work folder that ``materialize`` created are
-    removed; call it once nothing reads the table any more.
+    Call it once nothing reads the table any more.
     """
-    spark = df.sparkSession
-    root = work_dir(spark)
-    for path in df.inputFiles():
-        folder = path.rsplit("/", 1)[0]
-        if folder.replace("file:", "").startswith(root.replace("file:", "")):
-            fs, hadoop_path = _hadoop_fs(spark, folder)
+    for folder in {path.rsplit("/", 1)[0] for path in df.inputFiles()}:
+        if os.path.basename(folder) in _written:
+            fs, hadoop_path = _hadoop_fs(df.sparkSession, folder)
             fs.delete(hadoop_path, True)
-            return
+            _written.discard(os.path.basename(folder))
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:

@@ -18,15 +18,18 @@ LOG_FEEDS = ("gateway_log", "sdk_log", "latency_log", "server_log")
 LINE_TABLES = (*LOG_FEEDS, "tracking_log", "index_log", "device_snapshot")
 
 
+#: Scans of this many splits or more are never dealt out anew, whatever the number of cores.
+FEW_SPLITS = 16
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
+    """Deal the rows of a scan of few splits round-robin to the cores.
 
-    A large input arrives in many splits and is returned unchanged.  A small
-    one stored as a single row group would otherwise be parsed by one task;
-    it is dealt round-robin to all cores first.
+    A small input stored as a single row group would otherwise be parsed by one
+    task.  An input of ``FEW_SPLITS`` splits or more is returned unchanged.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    if df.rdd.getNumPartitions() < min(cores, FEW_SPLITS):
         return df.repartition(cores)
     return df
 

@@ -13,9 +13,7 @@ def spark(tmp_path_factory):
     session = build_session("local[4]", "adloom-tests", shuffle_partitions=4)
     # Tests run without a cluster-wide checkpoint folder, so they name their own.
     if not session.conf.get("spark.checkpoint.dir", None):
-        folder = str(tmp_path_factory.mktemp("checkpoints"))
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+        session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
     yield session
 
 

@@ -83,7 +83,7 @@ def test_ctr_model_beats_base_rate_on_held_out_keys(spark, data_root):
     import math
 
     base_loss = -(p * math.log(p) + (1 - p) * math.log(1 - p))
-    assert row.model_log_loss < base_loss * 1.05
+    assert row.model_log_loss < base_loss
     preds = scored.select(F.min("predicted_ctr").alias("lo"), F.max("predicted_ctr").alias("hi")).collect()[0]
     assert 0 < preds.lo <= preds.hi < 1
 
@@ -109,7 +109,7 @@ def test_forecast_backtest_matches_pandas(spark):
 def test_click_through_accuracy_reports_held_out_losses(spark, data_root):
     row = models.click_through_accuracy(spark, os.path.join(data_root, "sf0.01")).collect()[0]
     assert row.held_out_shows > 0 and 0 < row.base_rate < 1
-    assert 0 < row.model_log_loss < row.base_log_loss * 1.05
+    assert 0 < row.model_log_loss < row.base_log_loss
 
 
 def test_components_of_a_long_chain_with_its_smallest_names_at_the_ends(spark):

@@ -4,7 +4,9 @@ Beside fixed patterns for assigned passwords, cloud access keys and long hexadec
 strings, every long string with a digit that follows a sensitive word is measured
 for novelty: how many bytes it adds to a zstandard frame that already holds its
 surroundings, with a compressor primed with common identifiers.  A name that code uses
-elsewhere adds a few bytes, a random key adds most of its own length.
+elsewhere adds a few bytes, a random key adds most of its own length.  What is
+reported makes the next string suspicious too, so keys of many lines and tokens of
+many parts are followed to their end.
 """
 
 from __future__ import annotations
@@ -29,7 +31,9 @@ _HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
 
 _SENSITIVE = re.compile(r"auth|bearer|cookie|credential|key|passw|pwd|private|secret|session|signature|token", re.IGNORECASE)
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
-#: Characters before a string in which a sensitive word makes it a candidate, and those on both sides that explain it.
+#: The last line of a key block, which can be too short or too plain to be found by itself.
+_LAST_LINE = re.compile(r"""(?:\\[nr]|[\s"',+]){1,48}([A-Za-z0-9+/=]{1,15}|[A-Za-z+/=]{16,80})(?:\\[nr]|[\s"',+]){1,48}-----END""")
+#: Characters before a string in which a sensitive word or another secret makes it a candidate, and those on both sides that explain it.
 NEAR, AROUND = 48, 512
 #: A string is reported if it adds this many bytes, and this share of its own length.
 LEAST_BYTES, LEAST_SHARE = 10, 0.5
@@ -76,17 +80,25 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     lower = text.lower()
     if any(word in lower for word in _ASSIGN_WORDS):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
-    if _SENSITIVE.search(lower):
-        known = sorted((s, e) for s, _, e in found)
+    if found or _SENSITIVE.search(lower):
+        known = sorted(found)
         at = reach = 0
+        last = -NEAR  # where the last secret ends; long hexadecimal strings are often no secrets, so they count in a sensitive place only
+        suspicious = lambda start: start - last < NEAR or _SENSITIVE.search(text, max(0, start - NEAR), start)
         for m in _LONG.finditer(text):
             start, end = m.span()
             while at < len(known) and known[at][0] < end:
-                reach = max(reach, known[at][1])
+                if known[at][1] != 2 or suspicious(known[at][0]):
+                    last = max(last, known[at][2])
+                reach = max(reach, known[at][2])
                 at += 1
-            if reach <= start and _SENSITIVE.search(text, max(0, start - NEAR), start):
+            if reach <= start and suspicious(start):
                 if added_bytes(text, start, end) >= max(LEAST_BYTES, LEAST_SHARE * (end - start)):
                     found.append((start, 3, end))
+                    last = end
+                    if rest := _LAST_LINE.match(text, end):
+                        found.append((rest.start(1), 3, rest.end(1)))
+                        reach = last = rest.end(1)
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 

@@ -3,8 +3,9 @@
 Beside fixed patterns for assigned passwords, cloud access keys and long hexadecimal
 strings, every long string with a digit that follows a sensitive word is measured
 for novelty: how many bytes it adds to a zstandard frame that already holds its
-surroundings, with a compressor primed with common identifiers.  A name that code uses
-elsewhere adds a few bytes, a random key adds most of its own length.  What is
+surroundings, with a compressor primed with common identifiers.  A name made of words
+that stand around it adds a few bytes, a random key adds most of its own length.  Copies
+of the string itself explain nothing, and all copies of a secret are secrets.  What is
 reported makes the next string suspicious too, so keys of many lines and tokens of
 many parts are followed to their end.
 """
@@ -51,6 +52,7 @@ secret security select self server service session signature source staging stat
 table target template test thread time timestamp token true type undefined update upload user username uuid value
 variable version void window workspace 0000000000000000 0123456789abcdef ABCDEFGHIJKLMNOPQRSTUVWXYZ abcdefghijklmnopqrstuvwxyz
 """
+_IDENTIFIER = re.compile("|".join(sorted(IDENTIFIERS.split(), key=len, reverse=True)), re.IGNORECASE)
 
 
 @cache
@@ -59,13 +61,49 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
-def added_bytes(text: str, start: int, end: int) -> int:
-    """Compressed bytes that ``text[start:end]`` adds to its surroundings."""
-    around = (text[max(0, start - AROUND) : start] + "\n" + text[end : end + AROUND]).encode("utf-8", "replace")
+def _core(string: str) -> str:
+    """What copies of a string are known by: the value, if the string is a name with a value."""
+    value = string.rstrip("=").rpartition("=")[2]
+    return value if _LONG.fullmatch(value) else string
+
+
+def added_bytes(text: str, start: int, end: int, without: str = "") -> int:
+    """Compressed bytes that ``text[start:end]`` adds to its surroundings, from which copies of ``without`` are cut."""
+    more = AROUND + len(without)  # holds also those copies whole that only reach into the surroundings
+    before, after = text[max(0, start - more) : start], text[end : end + more]
+    if without:
+        before, after = (side.replace(without, "\n" * len(without)) for side in (before, after))
+    around = (before[-AROUND:] + "\n" + after[:AROUND]).encode("utf-8", "replace")
     size = lambda data: len(_compressor().compress(data))
     return size(around + text[start:end].encode("utf-8", "replace")) - size(around)
 
 
+def _is_novel(text: str, start: int, end: int) -> bool:
+    """Whether neither common identifiers nor the surroundings explain a string; copies explain only names made of identifiers."""
+    least = max(LEAST_BYTES, LEAST_SHARE * (end - start))
+    if added_bytes(text, start, end) >= least:
+        return True
+    core = _core(text[start:end])
+    more = AROUND + len(core)
+    if core not in text[max(0, start - more) : start] and core not in text[end : end + more]:
+        return False
+    return len(_IDENTIFIER.sub("", core)) >= LEAST_BYTES and added_bytes(text, start, end, core) >= least
+
+
+def _copies(text: str, secrets: set[str]) -> Iterator[tuple[int, int]]:
+    """Where one of the secrets stands, alone or within a longer string; each has 16 characters or more."""
+    sizes: dict[str, set[int]] = {}
+    for secret in secrets:
+        sizes.setdefault(secret[:16], set()).add(len(secret))
+    for m in _LONG.finditer(text):
+        at, end = m.span()
+        while at + 16 <= end:
+            fits = [n for n in sizes.get(text[at : at + 16], ()) if text[at : at + n] in secrets]
+            if fits:
+                yield at, at + max(fits)
+            at += max(fits, default=1)
+
+
 def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of every secret, by start and then kind; ends are exclusive.
 
@@ -83,6 +121,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     if found or _SENSITIVE.search(lower):
         known = sorted(found)
         at = reach = 0
+        novel = set()
         last = -NEAR  # where the last secret ends; long hexadecimal strings are often no secrets, so they count in a sensitive place only
         suspicious = lambda start: start - last < NEAR or _SENSITIVE.search(text, max(0, start - NEAR), start)
         for m in _LONG.finditer(text):
@@ -93,12 +132,21 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
                 reach = max(reach, known[at][2])
                 at += 1
             if reach <= start and suspicious(start):
-                if added_bytes(text, start, end) >= max(LEAST_BYTES, LEAST_SHARE * (end - start)):
+                if _is_novel(text, start, end):
                     found.append((start, 3, end))
+                    novel.add(_core(text[start:end]))
                     last = end
                     if rest := _LAST_LINE.match(text, end):
                         found.append((rest.start(1), 3, rest.end(1)))
                         reach = last = rest.end(1)
+        if novel:
+            known, at, reach = sorted((s, e) for s, _, e in found), 0, 0
+            for start, end in _copies(text, novel):
+                while at < len(known) and known[at][0] < end:
+                    reach = max(reach, known[at][1])
+                    at += 1
+                if reach <= start:
+                    found.append((start, 3, end))
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
 
 

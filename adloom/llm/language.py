@@ -124,7 +124,7 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
     """Learn from ``text`` and ``lang``; rows where either is null are left out.
 
     Document frequencies come from all rows, the weights from about ``examples`` of
-    them, which a hash of ``doc_id`` draws.  Without any row the model knows no language.
+    them, which a hash of ``doc_id`` and ``text`` draws; copies of a row count once there.  Without any row the model knows no language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text is not null and lang is not null")
     sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
@@ -152,8 +152,9 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
 
     share = max(1, examples // len(languages))
     part = F.create_map(*(F.lit(x) for lang in languages for x in (lang, min(1.0, share / sizes[lang]))))[F.col("lang")]
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_003)) / 1_000_003
-    sample = labelled.where(draw < part).mapInArrow(counted, "lang string, places binary, counts binary").toPandas().sort_values(["places", "counts", "lang"])
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_003)) / 1_000_003
+    drawn = labelled.where(draw < part).dropDuplicates()
+    sample = drawn.mapInArrow(counted, "lang string, places binary, counts binary").toPandas().sort_values(["places", "counts", "lang"])
     rows = [_sparse_tf_idf(at, counts, idf) for at, counts in zip(sample["places"], sample["counts"])]
     classes = sample["lang"].map({lang: k for k, lang in enumerate(languages)}).to_numpy()
     apart = np.arange(len(rows)) % 5 == 4

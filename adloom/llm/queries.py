@@ -13,6 +13,7 @@ from adloom.llm.packing import pack_documents
 from adloom.llm.pieces import decode_pieces, encode_pieces
 from adloom.llm.quality import passes, rule_ledger
 from adloom.llm.repeats import without_repeats
+from adloom.llm.rows import ids_are_keys, numbered
 from adloom.llm.secrets import scan_secrets
 from adloom.llm.topk import top_products
 from adloom.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -31,13 +32,22 @@ def _fold(folds: int) -> Column:
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words repeat passages of earlier documents, and a digest of the rest."""
-    cleaned = without_repeats(_table(spark, root, "documents"), size=13)
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
+    rows = numbered(_table(spark, root, "documents")).withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})
+    cleaned = without_repeats(rows, size=13, keep=("given_id",))
+    return cleaned.select(F.col("given_id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
-    """Per document, the smallest doc_id of the near duplicates it is connected with."""
-    return near_duplicates(_table(spark, root, "documents"), words=5, percent=75)
+    """Per document, the smallest doc_id of the near duplicates it is connected with; null if none of them has one."""
+    docs = _table(spark, root, "documents")
+    if ids_are_keys(docs):
+        return near_duplicates(docs, words=5, percent=75)
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), words=5, percent=75)
+    own = rows.select("row_id", "doc_id")
+    first = rows.select(F.col("row_id").alias("first_id"), F.col("doc_id").alias("component_id"))
+    found = groups.select(F.col("doc_id").alias("row_id"), "n_shingles", F.col("component_id").alias("first_id"))
+    return found.join(own, "row_id").join(first, "first_id").select("doc_id", "n_shingles", "component_id")
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:

@@ -16,6 +16,7 @@ from adloom.llm.jaccard import near_duplicates
 from adloom.llm.language import fit_language_model, with_known_language
 from adloom.llm.packing import pack_documents
 from adloom.llm.repeats import without_repeats
+from adloom.llm.rows import numbered
 from adloom.llm.secrets import without_secrets
 from adloom.session import materialize
 
@@ -32,15 +33,18 @@ def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of every group of near duplicates."""
-    groups = near_duplicates(docs, words=5, percent=75)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), words=5, percent=75)
+    first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
+    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove passages that an earlier document has too; documents of which nothing is left go."""
     others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    cleaned = without_repeats(docs, size=13, keep=others, rejoin=False)
-    return _like(cleaned.where("n_removed = 0 or n_removed < n_words"), docs)
+    rows = numbered(docs).withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})
+    cleaned = without_repeats(rows, size=13, keep=("given_id", *others), rejoin=False)
+    return _like(cleaned.where("n_removed = 0 or n_removed < n_words").withColumn("doc_id", F.col("given_id")), docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import random
 
 import numpy as np
 
+from adloom.llm import language
 from adloom.llm.language import fit_language_model, identify_language, ngram_counts
 from adloom.llm.toxicity import fit_toxicity_model, score_toxicity
 
@@ -34,6 +35,15 @@ def test_languages_of_unseen_texts(spark):
     assert identify_language(spark.createDataFrame([(1, "a", None)], schema), nothing).first().lang_pred == "und"
 
 
+def test_few_examples_are_drawn_from_rows_without_an_id(spark, monkeypatch):
+    drawn = []
+    fit = language.fit_by_leader
+    monkeypatch.setattr(language, "fit_by_leader", lambda rows, *rest: drawn.append(len(rows)) or fit(rows, *rest))
+    rows = [(None, text, lang) for _, text, lang in made_up_corpus(4, 600)]
+    fit_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"), examples=100)
+    assert 40 <= drawn[0] <= 130
+
+
 def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
     rng = random.Random(3)
     words = [f"{a}{b}" for a in "bcdfgklm" for b in ("alo", "ine", "oru", "est")]

@@ -1,4 +1,28 @@
 import corpus_pipeline
+from adloom.llm import queries
+
+
+def made_up_words(name, n):
+    return " ".join(f"{name}{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10 % 10]}" for k in range(n))
+
+
+def after_passages(spark, docs):
+    """What the stages up to the removal of passages leave."""
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars int")
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        table = stage(spark, table, "").cache()
+    return sorted(((r.doc_id, r.text) for r in table.collect()), key=str)
+
+
+def test_documents_without_an_id_are_cleaned_like_others(spark, tmp_path):
+    one, two, three, shared = (made_up_words(name, 60) for name in ("one", "two", "three", "same"))
+    docs = [(7, one + " " + shared), (None, one + " " + shared + " more"), (None, two), (None, two), (None, three + " " + shared)]
+    assert after_passages(spark, [(*d, "en", "s", 0) for d in docs]) == [(7, one + " " + shared), (None, three), (None, two)]
+    spark.createDataFrame(docs, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    groups = queries.near_duplicate_components(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_shingles, r.component_id or 0) for r in groups) == [(0, 56, 0), (0, 56, 0), (0, 116, 0), (0, 117, 7), (7, 116, 7)]
+    removed = queries.passages_removed(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in removed) == [(0, 60, 0), (0, 60, 60), (0, 120, 60), (0, 121, 120), (7, 120, 0)]
 
 
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):

@@ -10,7 +10,7 @@ from adloom.session import materialize
 
 def ids_are_keys(docs: DataFrame) -> bool:
     """Whether every row has a ``doc_id`` of its own."""
-    return docs.where("doc_id is null").isEmpty()
+    return docs.groupBy("doc_id").count().where("doc_id is null or count > 1").isEmpty()
 
 
 def numbered(docs: DataFrame) -> DataFrame:

@@ -25,6 +25,12 @@ def test_documents_without_an_id_are_cleaned_like_others(spark, tmp_path):
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in removed) == [(0, 60, 0), (0, 60, 60), (0, 120, 60), (0, 121, 120), (7, 120, 0)]
 
 
+def test_one_document_of_a_repeated_row_stays(spark):
+    one, two, three = (made_up_words(name, 60) for name in ("one", "two", "three"))
+    docs = [(1, one), (2, two), (3, three)] * 2 + [(3, one + " " + two + " " + made_up_words("new", 60))]
+    assert after_passages(spark, [(*d, "en", "s", 0) for d in docs]) == [(1, one), (2, two), (3, made_up_words("new", 60)), (3, three)]
+
+
 def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     words = lambda name, n: " ".join(f"{name}{'abcdefghij'[k % 10]}{'klmnopqrst'[k // 10 % 10]}" for k in range(n))
     shared = words("same", 40)

@@ -23,7 +23,7 @@ from adloom.llm.sharing import text_batches
 #: Hashed features, and the longest n-gram.
 FEATURES, LONGEST = 8192, 3
 #: Labelled texts that the classifier is fitted on, spread evenly over the languages; document frequencies cover all texts.
-EXAMPLES = 2000
+EXAMPLES = 4000
 UNKNOWN = "und"
 
 

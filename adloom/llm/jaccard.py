@@ -9,8 +9,8 @@ similarity of ``percent`` or more.  A document linked with another has at most
    has is out.  This settles most documents with a third of their shingles.
 2. *Which ones with each other?*  Shingles are put in one order, frequent ones
    last.  Documents that link share one of their first ``slack + 1``, the prefix.
-   Documents with the same prefix and size form a group, and groups meet at the
-   shingles of their prefixes.  What stands before the first shingle that two
+   Documents with the same prefix and size are held against the first of them, and
+   all documents meet at the shingles of their prefixes.  What stands before the first shingle that two
    documents share is in one of them only, so its place and the sizes rule most pairs out.
 
 At each shingle all are held against the one that has it earliest, which has the
@@ -109,7 +109,7 @@ def _slack_column(n: str, percent: int):
 
 
 def _postings(sets: DataFrame, percent: int) -> DataFrame:
-    """``at, doc_id, n``: where the groups of equal prefix and size meet, by prefix shingle and range of sizes."""
+    """``doc_id, n, prefix, print``: the size and prefix of each document; equal prefixes have equal prints."""
     counts = sets.select(F.explode("shingles").alias("shingle")).groupBy("shingle").count().where("count > 8")
     top = counts.orderBy(F.desc("count"), "shingle").limit(FREQUENT).toPandas().sort_values("shingle")
     known = sets.sparkSession.sparkContext.broadcast((top["shingle"].to_numpy(np.int64), top["count"].to_numpy(np.int64)))

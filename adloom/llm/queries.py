@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adloom.llm.jaccard import near_duplicates
 from adloom.llm.language import fit_language_model, identify_language
+from adloom.llm.mixture import mix_sources
 from adloom.llm.packing import pack_documents
 from adloom.llm.pieces import decode_pieces, encode_pieces
 from adloom.llm.quality import passes, rule_ledger
@@ -104,3 +105,12 @@ def pieces_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its number of pieces, a hash of their ids, and a digest of the text decoded from them."""
     decoded = decode_pieces(encode_pieces(_table(spark, root, "documents")))
     return decoded.select("doc_id", F.size("ids").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"), F.sha2(F.encode("text", "UTF-8"), 256).alias("text_sha256"))
+
+
+def sources_mixed(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how many of its words a mix takes whose sources, in the order of their names, weigh 1, 2, 3 and so on again."""
+    docs = _table(spark, root, "documents")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last()))
+    weights = docs.select("source").distinct().select("source", ((place - 1) % 3 + 1).alias("weight"))
+    mixed = mix_sources(docs, F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), weights, most=3)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))

@@ -89,7 +89,7 @@ def languages_identified(spark: SparkSession, root: str) -> DataFrame:
 
 def toxicity_scored(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its chance of being toxic; a fifth of the documents is held out from learning."""
-    docs = _table(spark, root, "documents")
+    docs = _table(spark, root, "documents").select("doc_id", "text")
     labels = _table(spark, root, "labels").select("doc_id", "toxic").where(_fold(5) != 0)
     scored = score_toxicity(docs, fit_toxicity_model(docs.join(labels, "doc_id")))
     return scored.select("doc_id", (_fold(5) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), F.col("sentences").alias("toxic_sentences"))

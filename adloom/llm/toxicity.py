@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from adloom.llm.sharing import text_batches
 from adloom.session import materialize
 
-#: Labelled documents that the model is fitted on, and words that it can weigh.
-EXAMPLES, VOCABULARY = 20_000, 500
+#: Labelled documents that the model is fitted on.
+EXAMPLES = 20_000
 _WORD = re.compile(r"[^\W\d_]+")
 _SENTENCE = re.compile(r"[^.!?\n]+")
 
@@ -103,7 +103,7 @@ def fit_toxicity_model(labelled: DataFrame, examples: int = EXAMPLES) -> Toxicit
     clean = F.when(F.col("t") < F.col("n"), (F.col("n") - F.col("t")) * F.log((1 - observed) / (1 - share))).otherwise(0.0)
     gain = 2 * (F.when(F.col("t") > 0, F.col("t") * F.log(observed / share)).otherwise(0.0) + clean)
     chosen = counts.where(observed > share).withColumn("gain", gain).where(F.col("gain") > 2 * np.log(max(2, counts.count())))
-    vocabulary = [r.word for r in chosen.orderBy(F.desc("gain"), "word").limit(VOCABULARY).collect()]
+    vocabulary = [r.word for r in chosen.orderBy(F.desc("gain"), "word").collect()]
     place = {word: k for k, word in enumerate(vocabulary)}
 
     def located(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

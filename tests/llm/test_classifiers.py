@@ -66,3 +66,18 @@ def test_toxicity_is_learned_from_documents_and_found_in_sentences(spark):
         assert [text[: s.start].count(".") for s in got[k].sentences] == [bad] * toxic
     assert got[-1].score == got[-2].score < 0.5
     assert fit_toxicity_model(spark.createDataFrame([], schema)).score([]) == 0
+
+
+def test_every_telling_word_is_weighed(spark):
+    # 600 made-up insults, each in six of 400 toxic texts; the other words are as common in clean ones.
+    insults = [f"grumble{a}{b}" for a in "abcdefghijklmnopqrstuvwxyzäöüß" for b in "abcdefghijklmnopqrst"]
+    rng = random.Random(8)
+    drawn = insults * 6
+    rng.shuffle(drawn)
+    plain = lambda: " ".join(rng.choice(("alo", "ine", "oru", "est", "bim", "kor")) for _ in range(4))
+    rows = [(k, f"{plain()}. {' '.join(drawn[9 * k : 9 * k + 9])}. {plain()}", 1) for k in range(400)] + [(k, plain(), 0) for k in range(400, 2000)]
+    model = fit_toxicity_model(spark.createDataFrame(rows, "doc_id long, text string, toxic int"))
+    assert set(insults) <= model.weights.keys()
+    score = lambda text: model.score(model.sentences(text))
+    rng.shuffle(insults)
+    assert all(score(f"alo ine. {' '.join(insults[k : k + 9])}. oru") > 0.5 > score("alo ine. oru") for k in range(0, 594, 9))

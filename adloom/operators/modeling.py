@@ -90,9 +90,8 @@ def hourly_request_history(requests: DataFrame) -> DataFrame:
     """
     counts = requests.groupBy("oid", "event_hour").agg(F.count(F.lit(1)).alias("requests"))
     starts = counts.groupBy("oid").agg(F.date_trunc("day", F.min("event_hour")).alias("_first"))
-    newest = counts.agg(F.max("event_hour").alias("_last"))
-    spans = starts.join(F.broadcast(newest))
-    grid = spans.select("oid", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 HOUR"))).alias("event_hour"))
+    newest = counts.select(F.max("event_hour")).scalar()
+    grid = starts.select("oid", F.explode(F.sequence("_first", newest, F.expr("INTERVAL 1 HOUR"))).alias("event_hour"))
     return grid.join(counts, ["oid", "event_hour"], "left").select(
         "oid", "event_hour", F.coalesce(F.col("requests"), F.lit(0).cast("long")).alias("requests")
     )
@@ -106,15 +105,15 @@ def forecast_next_day(history: DataFrame, decay: float = 0.5) -> DataFrame:
     ``k`` days before the newest one weighs ``decay ** k``.
     """
     dated = history.select("oid", F.to_date("event_hour").alias("day"), F.hour("event_hour").alias("hour_of_day"), "requests")
-    newest = F.broadcast(dated.agg(F.max("day").alias("_last_day")))
+    newest = dated.select(F.max("day")).scalar()
     hours = dated.select("oid").distinct().select("oid", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour_of_day"))
-    aged = dated.join(newest).select("*", F.pow(F.lit(decay), F.datediff("_last_day", "day")).alias("_w"))
+    aged = dated.select("*", F.pow(F.lit(decay), F.datediff(newest, "day")).alias("_w"))
     fc = aged.groupBy("oid", "hour_of_day").agg(
         (F.sum(F.col("requests") * F.col("_w")) / F.sum("_w")).alias("forecast_requests"),
         F.count(F.lit(1)).alias("history_days"),
     )
-    forecast_hour = F.to_timestamp(F.date_add("_last_day", 1)) + F.make_interval(hours=F.col("hour_of_day"))
-    return hours.join(fc, ["oid", "hour_of_day"], "left").join(newest).select(
+    forecast_hour = F.to_timestamp(F.date_add(newest, 1)) + F.make_interval(hours=F.col("hour_of_day"))
+    return hours.join(fc, ["oid", "hour_of_day"], "left").select(
         "oid",
         forecast_hour.alias("forecast_hour"),
         "hour_of_day",

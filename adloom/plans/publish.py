@@ -42,9 +42,9 @@ def _inputs(source: Tables | ReportInputs) -> ReportInputs:
     return source if isinstance(source, ReportInputs) else ReportInputs.from_tables(source)
 
 
-def file_hours(t: Tables | ReportInputs) -> list[dt.datetime]:
-    """Every hour named by a file of the four report log feeds (a small list)."""
-    return HourlyReport(_inputs(t)).feed_hours()
+def file_hours(t: Tables | ReportInputs, hours: Iterable[dt.datetime] | None = None) -> list[dt.datetime]:
+    """The hours, of the given or of all, that a file of the four report log feeds names (a small list)."""
+    return HourlyReport(_inputs(t), hours).file_hours()
 
 
 def _quarantine_path(target: str) -> str:
@@ -59,10 +59,10 @@ def load_warehouse(t: Tables | ReportInputs, target: str, hours: Iterable[dt.dat
 
 
 def hourly_report_warehouse_load(spark: SparkSession, root: str, target: str | None = None, hours=None) -> DataFrame:
-    """Load every file hour (or the given hours) into a partitioned warehouse table."""
+    """Load every hour with a log file or a callback (or the given hours) into a partitioned warehouse table."""
     t = Tables(spark, root)
     target = target or scratch_path(spark, "warehouse")
-    load_warehouse(t, target, hours if hours is not None else file_hours(t))
+    load_warehouse(t, target, hours if hours is not None else HourlyReport(_inputs(t)).input_hours())
     if not existing_hours(spark, target):
         report = HourlyReport(ReportInputs.from_tables(t))
         return warehouse_rows(report.report, report.products).where("false")
@@ -75,11 +75,12 @@ def backfill(t: Tables | ReportInputs, target: str, hours: Iterable[dt.datetime]
     Every group replaces its own hour partitions, so a run that stops part-way
     is resumed by running it again with the same hours: finished hours are
     rewritten with the same rows, the rest are filled in, none is doubled.
+    An hour that no log file names has no rows, whatever callbacks it has.
     """
     wanted = normalize_hours(hours)
     for i in range(0, len(wanted), hours_per_run):
         group = wanted[i : i + hours_per_run]
-        report = HourlyReport(_inputs(t), group)
+        report = HourlyReport(_inputs(t), file_hours(t, group))
         report.write_quarantine(_quarantine_path(target))
         overwrite_hours(with_hour_partitions(report.report), target, group)
 
@@ -109,12 +110,12 @@ def target_hour(run_time: dt.datetime | None = None, lag_hours: int = LAG_HOURS)
 def run_scheduled(
     t: Tables | ReportInputs, target: str, run_time: dt.datetime | None = None, hour: dt.datetime | None = None
 ) -> DataFrame:
-    """Build and publish the report of one hour; an hour without files yields no rows.
+    """Build and publish the report of one hour; an hour without log files yields no rows, whatever callbacks it has.
 
     The report is computed once: what is published and what is returned are read from one written table.
     """
     h = normalize_hours([hour])[0] if hour is not None else target_hour(run_time)
-    report = HourlyReport(_inputs(t), [h])
+    report = HourlyReport(_inputs(t), file_hours(t, [h]))
     report.write_quarantine(_quarantine_path(target))
     rows = materialize(report.report, "report_hour")
     overwrite_hours(warehouse_rows(rows, report.products), target, [h])

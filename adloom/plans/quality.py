@@ -22,14 +22,12 @@ def _lines(t: Tables, feed: str) -> DataFrame:
 def rejected_lines(spark: SparkSession, root: str, quarantine: str | None = None) -> DataFrame:
     """Refused lines of the four report feeds, written to a quarantine folder and returned.
 
-    A further run into the same folder replaces the feed hours that it writes.
+    A further run into the same folder replaces the hours that it reads, also those without refused lines now.
     """
-    t = Tables(spark, root)
-    rejects = Q.rejected_lines(*[_lines(t, f) for f in ("gateway_log", "sdk_log", "latency_log", "server_log")])
+    report = _report(spark, root)
     target = quarantine or scratch_path(spark, "quarantine")
-    kept = rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    kept.partitionBy("feed", "event_hour").parquet(target)
-    return spark.read.schema(rejects.schema).parquet(target).select(*Q.QUARANTINE_COLUMNS)
+    report.write_quarantine(target)
+    return spark.read.schema(report.rejected_lines().schema).parquet(target)
 
 
 def dedupe_hourly_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -18,7 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +37,7 @@ from adloom.sources.hourly import normalize_hours, scan_hourly_logs
 from adloom.sources.latency import latency_samples as parse_latency
 from adloom.sources.sdk import sdk_events_raw
 from adloom.sources.server import server_events as parse_server
-from adloom.tables import Tables, spread
+from adloom.tables import LOG_FEEDS, Tables, spread
 
 
 @dataclass
@@ -149,20 +149,22 @@ class HourlyReport:
     # --- quarantine --------------------------------------------------------
     def rejected_lines(self) -> DataFrame:
         """Refused lines of the four log feeds for the report's hours."""
-        feeds = ("gateway_log", "sdk_log", "latency_log", "server_log")
         # Every occurrence is classified before any shuffle: spread small scans.
-        return refused_feed_lines(*[spread(self.lines(f)) for f in feeds])
+        return refused_feed_lines(*[spread(self.lines(f)) for f in LOG_FEEDS])
+
+    def file_hours(self) -> list[dt.datetime]:
+        """Those of the report's hours that a file of the four log feeds names (a short list)."""
+        names = reduce(DataFrame.unionByName, [self.lines(f).select("event_hour") for f in LOG_FEEDS])
+        return sorted(r.event_hour for r in names.distinct().collect())
 
     def feed_hours(self) -> list[dt.datetime]:
-        """The report's hours: the given ones, or every hour named by a log file (a short list)."""
-        if self.hours is not None:
-            return normalize_hours(self.hours)
-        names = [getattr(self.inputs, f).select("file_name") for f in ("gateway_log", "sdk_log", "latency_log", "server_log")]
-        stacked = names[0]
-        for extra in names[1:]:
-            stacked = stacked.unionByName(extra)
-        hours = scan_hourly_logs(stacked.distinct().select("file_name", F.lit("").alias("line")))
-        return sorted(r.event_hour for r in hours.select("event_hour").distinct().collect())
+        """The report's hours: the given ones, or every hour named by a log file."""
+        return normalize_hours(self.hours) if self.hours is not None else self.file_hours()
+
+    def input_hours(self) -> list[dt.datetime]:
+        """Those of the report's hours that have a log file or a callback."""
+        created = self.callbacks.select("event_hour").distinct().collect()
+        return sorted({*self.file_hours(), *(r.event_hour for r in created)})
 
     def write_quarantine(self, target: str) -> None:
         """Replace the quarantine partitions of the report's hours with their refused lines.

@@ -32,12 +32,20 @@ JSON_OPTIONS = {
 # ``extra`` may be any JSON value; only an object has fields, so it is kept as text first.
 EVENT_SCHEMA = "ttp string, oid string, extra string, _corrupt_record string"
 EXTRA_SCHEMA = "sdk_version string, userhavesee string, durationTime string"
+TEXT_EXTRA = r'"extra"\s*:\s*"'  # the only lines whose ``extra`` can be a text, which may look like an object
 
 
 def _cheap_reason(line: Column) -> Column:
     return F.when(~line.contains(MARKER), "no_marker").when(field_count(line, "\t") != FIELDS, "field_count")
 
 
+def _extra_object(payload: Column, extra: Column) -> Column:
+    """``extra`` where it is an object and not a text that holds one."""
+    kind = F.schema_of_variant(F.from_json(payload, "extra variant", JSON_OPTIONS)["extra"])
+    is_text = payload.rlike(TEXT_EXTRA) & (kind == "STRING")
+    return F.when(extra.startswith("{") & ~F.coalesce(is_text, F.lit(False)), extra)
+
+
 def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
     """``df`` with ``reason`` and the event fields of its ``line`` column."""
     line = F.col("line")
@@ -45,7 +53,7 @@ def _parse(df: DataFrame, pre_reason: Column) -> DataFrame:
     brace = F.instr(payload_field, "{")
     payload = F.when(pre_reason.isNull() & (brace > 0), F.substr(payload_field, brace))
     staged = once_per_row(df.select("*", pre_reason.alias("_pre")), F.from_json(payload, EVENT_SCHEMA, JSON_OPTIONS), "_ev")
-    staged = once_per_row(staged, F.from_json(F.when(F.col("_ev.extra").startswith("{"), F.col("_ev.extra")), EXTRA_SCHEMA, JSON_OPTIONS), "_extra")
+    staged = once_per_row(staged, F.from_json(_extra_object(payload, F.col("_ev.extra")), EXTRA_SCHEMA, JSON_OPTIONS), "_extra")
     reason = F.coalesce(
         F.col("_pre"),
         F.when(F.col("_ev").isNull() | F.col("_ev._corrupt_record").isNotNull(), "bad_json"),

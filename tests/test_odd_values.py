@@ -13,10 +13,10 @@ def _sdk(extra):
 
 
 def test_extra_may_be_any_json_value_but_not_a_bare_nan(spark):
-    cases = ['{"sdk_version":"1"}', '"none"', "[]", '""', "null", "7", "NaN"]
+    cases = ['{"sdk_version":"1"}', '"none"', "[]", '""', "null", "7", '"{\\"sdk_version\\":\\"9\\"}"', '{"sdk_version":"2","note":"x"} ', "NaN"]
     lines = spark.createDataFrame([(i, _sdk(c)) for i, c in enumerate(cases)], "i int, line string")
     got = {r.i: (r.reason, r.sdk_version) for r in classify_sdk(lines).collect()}
-    assert got == {0: (None, "1"), **{i: (None, None) for i in range(1, 6)}, 6: ("bad_json", None)}
+    assert got == {0: (None, "1"), **{i: (None, None) for i in range(1, 7)}, 7: (None, "2"), 8: ("bad_json", None)}
 
 
 def test_request_times_are_plain_decimal_numbers(spark):

@@ -41,3 +41,18 @@ def query_param(col: Column, name: str) -> Column:
     pattern = r"(?:^|[?&/\s])" + re.escape(name) + r"=([^&\s]*)"
     matches = F.regexp_extract_all(col, F.lit(pattern), 1)
     return F.try_element_at(matches, F.lit(-1))
+
+
+# An access-log time in brackets: [dd/Mon/yyyy:HH:mm:ss +hhmm].
+BRACKET_TIME = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
+
+
+def bracket_time(text: Column) -> Column:
+    """The first bracketed access-log time in ``text``, or null."""
+    inner = F.regexp_extract(text, BRACKET_TIME, 1)
+    return F.when(inner != "", F.try_to_timestamp(inner, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
+
+
+def access_field_time(field: Column) -> Column:
+    """The time in a field that holds nothing but a bracketed access-log time, or null."""
+    return F.when(field.rlike(r"^\[[^\]]*\]$"), bracket_time(field))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adloom.functions.dims import UNKNOWN
 from adloom.functions.ipv4 import ip_text_to_long, long_to_dotted
+from adloom.functions.text import access_field_time, bracket_time
 from adloom.operators.enrich import drop_active_placements
 from adloom.operators.geo import GeoIndex
 from adloom.sources.gateway import classify_gateway
@@ -89,16 +90,6 @@ def feed_health_by_hour(gateway: DataFrame, sdk: DataFrame, latency: DataFrame,
     )
 
 
-# An access-log time in brackets: [dd/Mon/yyyy:HH:mm:ss +hhmm].
-BRACKET_TIME = r"\[([0-9]{2}/[A-Za-z]{3}/[0-9]{4}:[0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4})\]"
-
-
-def _bracket_time(text: Column) -> Column:
-    """The first bracketed access-log time in ``text``, or null."""
-    inner = F.regexp_extract(text, BRACKET_TIME, 1)
-    return F.when(inner != "", F.try_to_timestamp(inner, F.lit("dd/MMM/yyyy:HH:mm:ss Z")))
-
-
 def line_times(gateway: DataFrame, sdk: DataFrame, tracking: DataFrame) -> DataFrame:
     """The time written in each line, where readable: ``feed, event_hour, line_time``."""
     gw_field = F.get(F.split(F.col("line"), "\t"), 3)
@@ -106,12 +97,12 @@ def line_times(gateway: DataFrame, sdk: DataFrame, tracking: DataFrame) -> DataF
     gw = gateway.select(
         F.lit("gateway").alias("feed"),
         "event_hour",
-        F.when(gw_field.rlike(r"^\[[^\]]*\]$"), _bracket_time(gw_field)).alias("line_time"),
+        access_field_time(gw_field).alias("line_time"),
     )
     sd = sdk.select(
         F.lit("sdk").alias("feed"), "event_hour", F.try_to_timestamp(sdk_field, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSS")).alias("line_time")
     )
-    tr = tracking.select(F.lit("tracking").alias("feed"), "event_hour", _bracket_time(F.col("line")).alias("line_time"))
+    tr = tracking.select(F.lit("tracking").alias("feed"), "event_hour", bracket_time(F.col("line")).alias("line_time"))
     return _union([gw, sd, tr]).filter(F.col("line_time").isNotNull())
 
 

@@ -79,6 +79,14 @@ class Tables:
     def install_callbacks(self) -> DataFrame:
         return self.read("install_callbacks")
 
+    @cached_property
+    def install_details(self) -> DataFrame:
+        return self.read("install_details")
+
+    @cached_property
+    def report_versions(self) -> DataFrame:
+        return self.read("report_versions")
+
     @cached_property
     def ad_data_hourly(self) -> DataFrame:
         return self.read("ad_data_hourly")

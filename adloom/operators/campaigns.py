@@ -8,7 +8,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adloom.functions.dims import UNKNOWN
+from adloom.functions.dims import UNKNOWN, dim
 from adloom.operators.enrich import with_placement_label
 
 MEASURES = ("impressions", "clicks", "installs")
@@ -85,3 +85,24 @@ def reload_duplicates(df: DataFrame, id_col: str, first_name: str) -> DataFrame:
     cols = [c for c in df.columns if c != id_col]
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"), F.min(id_col).alias(first_name))
     return groups.filter(F.col("copies") >= 2)
+
+
+def delivery_reconciliation(facts: DataFrame, events: DataFrame, callbacks: DataFrame) -> DataFrame:
+    """Delivery facts beside what the server logs and postbacks show, per day, app and placement.
+
+    A fact loaded again under a new id and a postback delivered again count once; server events are
+    all real.  ``callbacks`` are the rows of the callback table.  Each gap is the facts' value minus the
+    logged one.
+    """
+    names = [dim(F.col(c)).alias(c) for c in ("app_key", "oid")]
+    once = facts.drop("id").distinct()
+    stated = once.groupBy("day", *names).agg(*[F.coalesce(F.sum(m), F.lit(0).cast("long")).alias(f"fact_{m}") for m in MEASURES])
+    kinds = [F.count_if(F.col("kind") == k).alias(f"logged_{k}s") for k in ("show", "click")]
+    logged = events.groupBy(F.to_date("event_hour").alias("day"), *names).agg(*kinds)
+    postbacks = callbacks.drop("callback_id").distinct().where("create_date is not null")
+    installs = postbacks.groupBy(F.to_date("create_date").alias("day"), *names).agg(F.count("*").alias("logged_installs"))
+    counts = [f"fact_{m}" for m in MEASURES] + ["logged_shows", "logged_clicks", "logged_installs"]
+    stacked = stated.unionByName(logged, allowMissingColumns=True).unionByName(installs, allowMissingColumns=True)
+    sums = stacked.groupBy("day", "app_key", "oid").agg(*[F.coalesce(F.sum(c), F.lit(0).cast("long")).alias(c) for c in counts])
+    gaps = [(F.col(a) - F.col(b)).alias(f"{name}_gap") for name, a, b in zip(("impression", "click", "install"), counts[:3], counts[3:])]
+    return sums.select("*", *gaps)

@@ -190,3 +190,21 @@ def server_reach(events: DataFrame) -> DataFrame:
     side instead of piling up in one task.
     """
     return server_reach_from_devices(server_device_counts(events))
+
+
+def failure_panes(requests: DataFrame, slide: str = "5 minutes") -> DataFrame:
+    """Requests and failures of each product in back-to-back panes of ``slide``, by the time of the request.
+
+    ``requests`` has ``request_time, app_product, status``.
+    """
+    pane = F.window("request_time", slide)["start"].alias("pane_start")
+    return requests.groupBy(pane, "app_product").agg(F.count(F.lit(1)).alias("requests"), F.count_if(~F.col("status").eqNullSafe("200")).alias("failures"))
+
+
+def sliding_failure_rates(panes: DataFrame, slide_minutes: int = 5, panes_a_window: int = 3) -> DataFrame:
+    """Failure rates in sliding windows of some panes; a window that has any request has a row."""
+    back = F.explode(F.sequence(F.lit(0), F.lit(panes_a_window - 1)))
+    placed = panes.select("*", back.alias("back"))
+    start = F.col("pane_start") - F.make_interval(mins=F.col("back") * slide_minutes)
+    sums = placed.groupBy(start.alias("window_start"), "app_product").agg(F.sum("requests").alias("requests"), F.sum("failures").alias("failures"))
+    return sums.select("*", (F.col("failures") / F.col("requests")).alias("failure_rate"))

@@ -11,6 +11,8 @@ from adloom.operators.enrich import product_table
 from adloom.session import scratch_path
 from adloom.sinks.files import export_csv_report
 from adloom.sources.ad_facts import scan_ad_facts as load_facts
+from adloom.sources.hourly import scan_hourly_logs
+from adloom.sources.server import server_events
 from adloom.tables import Tables
 
 DEFAULT_AD_ID = 2710000417
@@ -67,3 +69,10 @@ def callback_redelivery_check(spark: SparkSession, root: str) -> DataFrame:
         "callback_id", "app_key", "sdk_ver", "oid", "country", "payout", "create_date"
     )
     return C.reload_duplicates(cb, "callback_id", "first_callback_id")
+
+
+def delivery_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Delivery facts compared with server logs and install postbacks, per day, app and placement."""
+    t = Tables(spark, root)
+    events = server_events(scan_hourly_logs(t.server_log))
+    return C.delivery_reconciliation(load_facts(t.ad_data_hourly), events, t.install_callbacks)

@@ -5,15 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adloom.operators import audiences as AU
 from adloom.operators import profiles as P
 from adloom.operators import tracking as TR
+from adloom.operators.enrich import product_table, with_product
 from adloom.operators.geo import GeoIndex
 from adloom.session import materialize, scratch_path
 from adloom.sinks.files import export_text
 from adloom.sources.devices import device_snapshot
 from adloom.sources.hourly import scan_hourly_logs
+from adloom.sources.server import server_events
 from adloom.sources.tracking import request_identifiers as parse_identifiers
 from adloom.sources.tracking import tracking_events as parse_tracking
+from adloom.sources.tracking import tracking_hits
 from adloom.tables import Tables
 
 
@@ -85,3 +89,32 @@ def request_identifiers(spark: SparkSession, root: str) -> DataFrame:
 
 def identifier_coverage(spark: SparkSession, root: str) -> DataFrame:
     return TR.identifier_fill_rates(parse_identifiers(Tables(spark, root).index_log))
+
+
+def _shown(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return with_product(server_events(scan_hourly_logs(t.server_log)), product_table(t.app_products))
+
+
+def audience_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Server-side shows, clicks and click-through rate by the usual country and language of the device."""
+    events = server_events(scan_hourly_logs(Tables(spark, root).server_log))
+    return AU.audience_performance(events, AU.usual_states(_audit(spark, root)))
+
+
+def show_frequency_response(spark: SparkSession, root: str) -> DataFrame:
+    """How often devices click depending on how many ads a product showed them that day."""
+    return AU.show_frequency_response(_shown(spark, root))
+
+
+def device_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many of the devices that a product first reached on a day come back on later days."""
+    return AU.device_retention(_shown(spark, root))
+
+
+def people_reach(spark: SparkSession, root: str) -> DataFrame:
+    """How many people, told apart by identifiers linked across two logs, each placement reached per day."""
+    t = Tables(spark, root)
+    # The links and the shows both read the hits, so the log is parsed once and written.
+    hits = materialize(tracking_hits(scan_hourly_logs(t.tracking_log)), "tracking_hits")
+    return AU.people_reach(hits, parse_identifiers(t.index_log, keys=("uid", "gaid", "aid")))

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.operators.enrich import with_app_key
+from adloom.operators.versions import latest_publish, report_delta
 from adloom.plans.report import REPORT_COLUMNS, HourlyReport, ReportInputs
 from adloom.session import materialize, scratch_path
 from adloom.sinks.upsert import UPSERT_KEYS, check_keys, merge_rows, upsert_layout
-from adloom.sinks.warehouse import existing_hours, overwrite_hours, read_partitioned, with_hour_partitions
-from adloom.sources.hourly import normalize_hours
+from adloom.sinks.warehouse import existing_hours, overwrite_hours, overwrite_table_hours, read_partitioned, with_hour_partitions
+from adloom.sources.hourly import normalize_hours, read_text_logs, text_log_hours
 from adloom.tables import Tables
 
 WAREHOUSE_COLUMNS = (
@@ -58,6 +59,26 @@ def load_warehouse(t: Tables | ReportInputs, target: str, hours: Iterable[dt.dat
     overwrite_hours(warehouse_rows(report.report, report.products), target, hours)
 
 
+def load_catalog_table(inputs: ReportInputs, table: str, hours: Iterable[dt.datetime], quarantine: str) -> None:
+    """Build the report for ``hours`` and replace their partitions in a table that the catalog knows by name."""
+    report = HourlyReport(inputs, hours)
+    report.write_quarantine(quarantine)
+    overwrite_table_hours(warehouse_rows(report.report, report.products), table, hours)
+
+
+def publish_text_logs(
+    spark: SparkSession, logs: dict[str, str], callbacks: DataFrame, cidr_list: DataFrame, app_products: DataFrame, table: str, quarantine: str,
+    hours: Iterable[dt.datetime] | None = None,
+) -> None:
+    """Load the report of text log files into the catalog table ``table``, by default for every hour that a file names.
+
+    ``logs`` gives for each of the four log feeds the path of its files up to ``.yyyyMMddHH``, globs included.
+    """
+    wanted = normalize_hours(hours) if hours is not None else sorted({h for base in logs.values() for h in text_log_hours(spark, base)})
+    feeds = {feed: read_text_logs(spark, base, wanted) for feed, base in logs.items()}
+    load_catalog_table(ReportInputs(**feeds, install_callbacks=callbacks, cidr_list=cidr_list, app_products=app_products), table, wanted, quarantine)
+
+
 def hourly_report_warehouse_load(spark: SparkSession, root: str, target: str | None = None, hours=None) -> DataFrame:
     """Load every hour with a log file or a callback (or the given hours) into a partitioned warehouse table."""
     t = Tables(spark, root)
@@ -138,3 +159,14 @@ def hourly_report_upsert(spark: SparkSession, root: str, target: DataFrame | Non
     incoming = materialize(upsert_layout(HourlyReport(ReportInputs.from_tables(t)).report), "upsert_rows")
     check_keys(incoming, UPSERT_KEYS)
     return merge_rows(incoming.limit(0) if target is None else target, incoming, UPSERT_KEYS)
+
+
+def hourly_report_upsert_existing(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every report row into a table that holds the latest earlier publish of each hour."""
+    earlier = upsert_layout(latest_publish(Tables(spark, root).report_versions))
+    return hourly_report_upsert(spark, root, earlier)
+
+
+def hourly_report_delta(spark: SparkSession, root: str) -> DataFrame:
+    """The rows that the latest publish of each hour added, removed or changed, for incremental loads."""
+    return report_delta(Tables(spark, root).report_versions)

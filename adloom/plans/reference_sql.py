@@ -373,6 +373,42 @@ tracking AS (
 )"""
 
 
+HITS = f"""
+hits AS (
+  SELECT event_hour, CASE WHEN contains(line, ' /click/') THEN 'click' ELSE 'show' END AS kind,
+         {_dim(_param("line", "app_key"))} AS app_key, {_dim(_param("line", "oid"))} AS oid,
+         {_dim(_param("line", "strategy_name"))} AS strategy_name,
+         lower({_param("line", "gaid")}) AS gaid,
+         try_strptime(regexp_extract(line, '\\[([0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}) [+]0000\\]', 1),
+                      '%d/%b/%Y:%H:%M:%S') AS hit_time
+  FROM ({_file_lines("tracking_log")})
+  WHERE event_hour IS NOT NULL AND (contains(line, ' /click/') OR contains(line, ' /show/'))
+),
+installed AS (
+  SELECT c.callback_id, c.payout, CAST(d.install_time AS TIMESTAMP) AS install_time, lower(d.gaid) AS gaid
+  FROM install_callbacks c LEFT JOIN install_details d USING (callback_id)
+),
+credited AS (
+  SELECT i.callback_id, h.hit_time, h.app_key, h.oid, h.strategy_name
+  FROM installed i JOIN hits h ON h.gaid = i.gaid AND h.gaid <> '' AND h.kind = 'click'
+    AND h.hit_time BETWEEN i.install_time - INTERVAL 24 HOUR AND i.install_time
+  QUALIFY row_number() OVER (PARTITION BY i.callback_id ORDER BY h.hit_time DESC, h.app_key, h.oid, h.strategy_name) = 1
+)"""
+
+REPORT_VALUES = """nginx_request_success, nginx_request_fail, sdk_request_success, sdk_request_fail, sdk_show, sdk_click, sdk_install,
+  sdk_show_count_success, sdk_show_count_fail, sdk_show_time_success_avg, sdk_show_time_fail_avg, go_request_maxtime,
+  go_request_mintime, go_request_avgtime, callback_install, callback_revenue"""
+
+# The rows of each publish, a repeated key once, with the place of the publish among those of its hour.
+PUBLISHES = """
+publishes AS (
+  SELECT * REPLACE (CAST(event_hour AS TIMESTAMP) AS event_hour, CAST(published_at AS TIMESTAMP) AS published_at),
+         dense_rank() OVER (PARTITION BY event_hour ORDER BY published_at DESC) AS age
+  FROM (SELECT * FROM report_versions
+        QUALIFY row_number() OVER (PARTITION BY event_hour, published_at, app_product, sdk_version, oid, country ORDER BY row_id DESC) = 1)
+)"""
+
+
 def _day_sums(columns: str, group: str, where: str = "") -> str:
     return f"SELECT CAST(event_hour AS DATE) AS day, {group}, {columns} FROM report {where} GROUP BY ALL"
 
@@ -826,6 +862,107 @@ SELECT h.oid, h.event_hour, h.hourly_mean, s.mu, s.sigma
 FROM hourly h JOIN stats s USING (oid) WHERE s.sigma > 0 AND h.hourly_mean > s.mu + 3 * s.sigma"""
 
 
+INSTALL_CLICK_ATTRIBUTION_SQL = f"""WITH {HITS}
+SELECT i.callback_id, i.install_time, c.hit_time AS click_time, c.app_key AS click_app_key, c.oid AS click_oid, c.strategy_name
+FROM installed i LEFT JOIN credited c USING (callback_id)"""
+
+STRATEGY_RETURN_SQL = f"""WITH {HITS},
+tracked AS (SELECT app_key, strategy_name, count(*) FILTER (kind = 'show') AS shows, count(*) FILTER (kind = 'click') AS clicks FROM hits GROUP BY ALL),
+earned AS (
+  SELECT c.app_key, c.strategy_name, count(*) AS installs, sum(i.payout) AS revenue
+  FROM credited c JOIN installed i USING (callback_id) GROUP BY ALL
+)
+SELECT app_key, strategy_name, shows, clicks, coalesce(installs, 0) AS installs,
+       CAST(coalesce(revenue, 0) AS DECIMAL(28, 6)) AS revenue, CAST(coalesce(revenue, 0) AS DOUBLE) / nullif(clicks, 0) AS revenue_per_click
+FROM tracked LEFT JOIN earned USING (app_key, strategy_name)"""
+
+SHOW_FREQUENCY_RESPONSE_SQL = f"""WITH {PRODUCTS},{SERVER},
+devices AS (
+  SELECT CAST(event_hour AS DATE) AS day, coalesce(app_product, 'unknown') AS app_product, device_id,
+         count(*) FILTER (kind = 'show') AS shows, count(*) FILTER (kind = 'click') AS clicks
+  FROM server_events LEFT JOIN products USING (app_key) GROUP BY ALL
+)
+SELECT day, app_product, shows, count(*) AS devices, count(*) FILTER (clicks > 0) AS clicking_devices,
+       CAST(sum(clicks) AS BIGINT) AS clicks, sum(clicks) / nullif(shows * count(*), 0) AS ctr
+FROM devices GROUP BY day, app_product, shows"""
+
+DEVICE_RETENTION_SQL = f"""WITH {PRODUCTS},{SERVER},
+active AS (
+  SELECT DISTINCT coalesce(app_product, 'unknown') AS app_product, device_id, CAST(event_hour AS DATE) AS active_day
+  FROM server_events LEFT JOIN products USING (app_key)
+),
+firsts AS (SELECT app_product, device_id, min(active_day) AS first_day FROM active GROUP BY ALL),
+sizes AS (SELECT app_product, first_day, count(*) AS devices FROM firsts GROUP BY ALL),
+days AS (SELECT DISTINCT app_product, active_day FROM active),
+back AS (SELECT app_product, first_day, active_day, count(*) AS n FROM active JOIN firsts USING (app_product, device_id) GROUP BY ALL)
+SELECT app_product, first_day, active_day, devices, coalesce(n, 0) AS active_devices, coalesce(n, 0) / devices AS retention
+FROM sizes JOIN days USING (app_product) LEFT JOIN back USING (app_product, first_day, active_day)
+WHERE active_day >= first_day"""
+
+AUDIENCE_PERFORMANCE_SQL = f"""{AUDIT},{SERVER},
+countries AS (
+  SELECT device_id, ip_country AS country FROM audit GROUP BY device_id, ip_country
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY ip_country = 'unknown', count(*) DESC, ip_country) = 1
+),
+languages AS (
+  SELECT device_id, language FROM audit GROUP BY device_id, language
+  QUALIFY row_number() OVER (PARTITION BY device_id ORDER BY language = 'unknown', count(*) DESC, language) = 1
+)
+SELECT coalesce(c.country, 'unknown') AS country, coalesce(l.language, 'unknown') AS language, count(DISTINCT e.device_id) AS devices,
+       count(*) FILTER (kind = 'show') AS shows, count(*) FILTER (kind = 'click') AS clicks,
+       count(*) FILTER (kind = 'click') / nullif(count(*) FILTER (kind = 'show'), 0) AS ctr
+FROM server_events e LEFT JOIN countries c USING (device_id) LEFT JOIN languages l USING (device_id)
+GROUP BY 1, 2"""
+
+DELIVERY_RECONCILIATION_SQL = f"""WITH {SERVER},
+facts AS (SELECT DISTINCT * EXCLUDE (id) FROM ad_data_hourly),
+postbacks AS (SELECT DISTINCT * EXCLUDE (callback_id) FROM install_callbacks),
+counted AS (
+  SELECT day, {_dim("app_key")} AS app_key, {_dim("oid")} AS oid, impressions AS fi, clicks AS fc, installs AS fn, 0 AS ls, 0 AS lc, 0 AS ln FROM facts
+  UNION ALL
+  SELECT CAST(event_hour AS DATE), app_key, oid, 0, 0, 0, CAST(kind = 'show' AS INT), CAST(kind = 'click' AS INT), 0 FROM server_events
+  UNION ALL
+  SELECT CAST(CAST(create_date AS TIMESTAMP) AS DATE), {_dim("app_key")}, {_dim("oid")}, 0, 0, 0, 0, 0, 1 FROM postbacks
+)
+SELECT day, app_key, oid, {", ".join(f"CAST(coalesce(sum({c}), 0) AS BIGINT) AS {name}" for c, name in (("fi", "fact_impressions"), ("fc", "fact_clicks"), ("fn", "fact_installs"), ("ls", "logged_shows"), ("lc", "logged_clicks"), ("ln", "logged_installs")))},
+  fact_impressions - logged_shows AS impression_gap, fact_clicks - logged_clicks AS click_gap, fact_installs - logged_installs AS install_gap
+FROM counted GROUP BY day, app_key, oid"""
+
+HOURLY_REPORT_DELTA_SQL = f"""WITH {PUBLISHES},
+later AS (SELECT * FROM publishes WHERE age = 1), earlier AS (SELECT * FROM publishes WHERE age = 2),
+measured AS (
+  SELECT {KEY}, l.row_id IS NOT NULL AS is_later, e.row_id IS NOT NULL AS is_earlier,
+    {", ".join(f"l.{c.strip()} AS new_{k}, e.{c.strip()} AS old_{k}" for k, c in enumerate((REPORT_VALUES + ", server_show, server_show_user, server_click, server_click_user").split(",")))}
+  FROM later l FULL JOIN earlier e USING ({KEY})
+)
+SELECT event_hour, (SELECT max(published_at) FROM publishes p WHERE p.event_hour = m.event_hour) AS published_at,
+  CASE WHEN NOT is_earlier THEN 'added' WHEN NOT is_later THEN 'removed' ELSE 'changed' END AS change, app_product, sdk_version, oid, country,
+  {", ".join(f"CASE WHEN is_later THEN new_{k} ELSE old_{k} END AS {c.strip()}" for k, c in enumerate((REPORT_VALUES + ", server_show, server_show_user, server_click, server_click_user").split(",")))}
+FROM measured m
+WHERE NOT is_later OR NOT is_earlier OR {" OR ".join(f"new_{k} IS DISTINCT FROM old_{k}" for k in range(20))}"""
+
+UPSERTED_INTO_EARLIER_SQL = f"""{ALL_FEEDS},{PUBLISHES},
+merged AS (
+  SELECT {KEY}, {REPORT_VALUES} FROM report
+  UNION ALL
+  SELECT {KEY}, {REPORT_VALUES} FROM publishes p WHERE age = 1 AND NOT EXISTS (FROM report r WHERE
+    (r.event_hour, r.app_product, r.sdk_version, r.oid, r.country) = (p.event_hour, p.app_product, p.sdk_version, p.oid, p.country))
+)
+SELECT CAST(event_hour AS DATE) AS report_date, CAST(hour(event_hour) AS INT) AS hour, app_product, sdk_version, oid, country, {REPORT_VALUES}
+FROM merged"""
+
+
+GATEWAY_FAILURE_RATES_SQL = f"""WITH {BLOCKS},{PRODUCTS},{GATEWAY},
+timed AS (
+  SELECT try_strptime(string_split(line, chr(9))[4], '[%d/%b/%Y:%H:%M:%S +0000]') AS asked, app_key, status
+  FROM gw_all WHERE reason IS NULL
+)
+SELECT time_bucket(INTERVAL 5 MINUTE, asked) - i * INTERVAL 5 MINUTE AS window_start, coalesce(app_product, 'unknown') AS app_product,
+       count(*) AS requests, count(*) FILTER (status IS DISTINCT FROM '200') AS failures, failures / requests AS failure_rate
+FROM timed LEFT JOIN products USING (app_key), range(3) r(i)
+WHERE asked IS NOT NULL GROUP BY 1, 2"""
+
+
 def reference_sql() -> dict[str, str]:
     """Statement per job name."""
     return {
@@ -895,4 +1032,13 @@ def reference_sql() -> dict[str, str]:
         "callback_revenue_stream": CALLBACK_REVENUE_SQL,
         "server_reach_stream": SERVER_REACH_SQL,
         "rejected_lines_stream": REJECTED_LINES_SQL,
+        "install_click_attribution": INSTALL_CLICK_ATTRIBUTION_SQL,
+        "strategy_return": STRATEGY_RETURN_SQL,
+        "show_frequency_response": SHOW_FREQUENCY_RESPONSE_SQL,
+        "device_retention": DEVICE_RETENTION_SQL,
+        "audience_performance": AUDIENCE_PERFORMANCE_SQL,
+        "delivery_reconciliation": DELIVERY_RECONCILIATION_SQL,
+        "hourly_report_delta": HOURLY_REPORT_DELTA_SQL,
+        "hourly_report_upsert_existing": UPSERTED_INTO_EARLIER_SQL,
+        "gateway_failure_monitor_stream": GATEWAY_FAILURE_RATES_SQL,
     }

@@ -30,6 +30,12 @@ def gateway_counts_stream(spark: SparkSession, root: str, base: str | None = Non
     )
 
 
+def gateway_failure_monitor_stream(spark: SparkSession, root: str, base: str | None = None, late_limit: str | None = None) -> DataFrame:
+    """Failure rate of the ad API per product in windows of 15 minutes, one every 5 minutes."""
+    t, base = _setup(spark, root, base)
+    return jobs.gateway_failure_monitor_stream(read_stream(spark, root, "gateway_log"), product_table(t.app_products), base, late_limit)
+
+
 def sdk_events_stream(spark: SparkSession, root: str, base: str | None = None, late_limit: str | None = None) -> DataFrame:
     t, base = _setup(spark, root, base)
     return jobs.sdk_events_stream(read_stream(spark, root, "sdk_log"), t.cidr_list, base, late_limit)

@@ -106,10 +106,15 @@ def path_kind(spark: SparkSession, path: str) -> str | None:
     return "dir" if fs.getFileStatus(hadoop_path).isDirectory() else "file"
 
 
+def list_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob, on any Hadoop-supported file system."""
+    fs, hadoop_path = _hadoop_fs(spark, pattern)
+    return [status.getPath().toString() for status in fs.globStatus(hadoop_path) or []]
+
+
 def _finished_outputs(spark: SparkSession, folder: str) -> list[str]:
     """The completely written Spark outputs (with their ``_SUCCESS`` marker) right under ``folder``."""
-    fs, marks = _hadoop_fs(spark, f"{folder}/*/_SUCCESS")
-    return sorted(status.getPath().getParent().toString() for status in fs.globStatus(marks) or [])
+    return sorted(path.rsplit("/", 1)[0] for path in list_paths(spark, f"{folder}/*/_SUCCESS"))
 
 
 def content_key(df) -> str:

@@ -10,6 +10,7 @@ that receive rows.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -98,6 +99,45 @@ def overwrite_hours(rows: DataFrame, target: str, hours) -> None:
     drop_materialized(chosen)
 
 
+@contextmanager
+def _setting(spark, key: str, value: str):
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+def create_hour_table(rows: DataFrame, table: str, path: str | None = None) -> None:
+    """Create the catalog table ``table``, partitioned by ``cdate`` and ``hour``, from ``rows``; ``path`` puts it outside the warehouse."""
+    writer = rows.hint("rebalance", *PARTITIONS).write.format("parquet").partitionBy(*PARTITIONS)
+    (writer.option("path", path) if path else writer).saveAsTable(table)
+
+
+def overwrite_table_hours(rows: DataFrame, table: str, hours) -> None:
+    """Replace the partitions of ``hours`` in the catalog table ``table``; all others stay.
+
+    ``rows`` has the columns of the table, and only rows of ``hours`` are written.  New
+    partitions become known to the catalog, and hours that have no rows now are emptied.
+    """
+    spark = rows.sparkSession
+    keys = [(int(h.strftime("%Y%m%d")), h.hour) for h in normalize_hours(hours)]
+    if not keys:
+        return
+    selector = F.struct("cdate", "hour").isin([F.struct(F.lit(c), F.lit(h)) for c, h in keys])
+    # Written once: what is loaded and which hours are empty must come from the same rows.
+    chosen = materialize(rows.select(*spark.table(table).columns).filter(selector), "table_load")
+    with _setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):  # named tables take it from the session only
+        chosen.hint("rebalance", *PARTITIONS).write.insertInto(table, overwrite=True)
+    written = {tuple(r) for r in chosen.select(*PARTITIONS).distinct().collect()}
+    known = {tuple(int(part.split("=")[1]) for part in r.partition.split("/")) for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    empty = chosen.drop(*PARTITIONS).limit(0)
+    for cdate, hour in sorted((set(keys) & known) - written):
+        spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (cdate = {cdate}, hour = {hour}) SELECT * FROM {{empty}}", empty=empty)
+    drop_materialized(chosen)
+
+
 def read_partitioned(spark, target: str, columns: list[str]) -> DataFrame:
     """The published table with its columns in the given order."""
     return spark.read.parquet(target).select(*columns)

@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 from adloom.functions.dims import dim
 from adloom.functions.plan import once_per_row
 from adloom.functions.ipv4 import dotted_to_long
-from adloom.functions.text import field_count
+from adloom.functions.text import access_field_time, field_count
 
 MARKER = "/api/getADResource"
 MIN_FIELDS = 11
@@ -73,3 +73,10 @@ def gateway_requests_raw(lines: DataFrame) -> DataFrame:
         dim(F.col("oid")).alias("oid"),
         dim(F.col("sdk_version")).alias("sdk_version"),
     )
+
+
+def timed_requests(lines: DataFrame) -> DataFrame:
+    """Usable request lines that carry a readable time: ``request_time, app_key, status``, whatever file they are in."""
+    ok = classify_gateway(lines).filter(F.col("reason").isNull())
+    written = access_field_time(F.get(F.split("line", "\t"), 3))
+    return ok.select(written.alias("request_time"), dim(F.col("app_key")).alias("app_key"), "status").where("request_time is not null")

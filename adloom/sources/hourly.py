@@ -9,13 +9,15 @@ that hour's files.
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Iterable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.functions.text import file_hour
+from adloom.functions.text import FILE_HOUR_PATTERN, file_hour
+from adloom.session import list_paths
 
 
 def hour_suffix(hour: dt.datetime) -> str:
@@ -68,15 +70,27 @@ def scan_hourly_logs(lines: DataFrame, hours: Iterable[dt.datetime] | None = Non
     return tagged
 
 
+def text_log_hours(spark: SparkSession, base: str) -> list[dt.datetime]:
+    """The hours that text log files ``<base>.yyyyMMddHH`` name; only names are listed."""
+    hours = set()
+    for path in list_paths(spark, f"{base}.[0-9]*"):
+        suffix = re.search(FILE_HOUR_PATTERN, path)
+        try:
+            hours.add(dt.datetime.strptime(suffix[1], "%Y%m%d%H") if suffix else None)
+        except ValueError:  # ten digits that are no hour
+            continue
+    return sorted(hours - {None})
+
+
 def read_text_logs(spark: SparkSession, base: str, hours: Iterable[dt.datetime]) -> DataFrame:
     """Raw text log files ``<base>.yyyyMMddHH`` of the given hours.
 
     ``base`` may hold globs (``s3://bucket/feed/*/api.log``); only the files of
-    the requested hours are listed and read.  The result has the same
+    the requested hours are read, and hours without a file give no rows.  The result has the same
     ``file_name, line`` shape as the table inputs.
     """
-    globs = [f"{base}.{hour_suffix(h)}" for h in normalize_hours(hours)]
-    raw = spark.read.option("lineSep", "\n").text(globs) if globs else None
-    if raw is None:
+    wanted = set(normalize_hours(hours)) & set(text_log_hours(spark, base))
+    if not wanted:
         return spark.createDataFrame([], "file_name string, line string")
+    raw = spark.read.option("lineSep", "\n").text([f"{base}.{hour_suffix(h)}" for h in sorted(wanted)])
     return raw.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))

@@ -25,7 +25,7 @@ from adloom.operators.merge import merge_feeds
 from adloom.operators.quality import QUARANTINE_COLUMNS, refused_lines
 from adloom.sinks.warehouse import overwrite_hours, read_partitioned, with_hour_partitions
 from adloom.sources.callbacks import callbacks_in_hours
-from adloom.sources.gateway import gateway_requests_raw
+from adloom.sources.gateway import gateway_requests_raw, timed_requests
 from adloom.sources.hourly import scan_hourly_logs
 from adloom.sources.latency import latency_samples
 from adloom.sources.sdk import sdk_events_raw
@@ -72,6 +72,21 @@ def gateway_counts_stream(
     return current_rows(gateway.sparkSession, target, list(KEY), counts.schema)
 
 
+def gateway_failure_monitor_stream(gateway: DataFrame, products: DataFrame, base: str, late_limit: str | None = None) -> DataFrame:
+    """Requests and failure rate per product in sliding windows of 15 minutes, by the requests' own time.
+
+    The state holds one count for each product and pane of 5 minutes, not one for each window a request is
+    in.  A line that arrives hours late revises its pane, and with it the three windows over it.
+    """
+    requests = timed_requests(scan_hourly_logs(gateway))
+    if late_limit:
+        requests = requests.withWatermark("request_time", late_limit)
+    panes = metrics.failure_panes(with_product(requests, products))
+    target, checkpoint = _paths(base, "failure_panes")
+    run_changelog(panes, target, checkpoint)
+    return metrics.sliding_failure_rates(current_rows(gateway.sparkSession, target, ["pane_start", "app_product"], panes.schema))
+
+
 def sdk_events_stream(sdk: DataFrame, cidr_lines: DataFrame, base: str, late_limit: str | None = None) -> DataFrame:
     """Parsed SDK events, repeats within an hour removed across batches; refused lines quarantined."""
     target, checkpoint = _paths(base, "sdk_events")

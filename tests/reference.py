@@ -9,6 +9,7 @@ import duckdb
 TABLES = (
     "gateway_log", "sdk_log", "latency_log", "server_log", "install_callbacks", "ad_data_hourly", "device_snapshot",
     "tracking_log", "index_log", "cidr_list", "app_products", "placement_labels",
+    "install_details", "report_versions",
 )
 
 

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from adloom.plans import campaigns, models, profiles, quality, report, rollups
+from adloom.plans import attribution, campaigns, models, profiles, quality, report, rollups
 
 SKIP = {"click_through_model"}  # Spark ML pipeline stages, checked by its own test
 BANNED = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "CartesianProduct", "PythonUDF")
@@ -13,7 +13,7 @@ BANNED = ("BatchEvalPython", "ArrowEvalPython", "BroadcastNestedLoopJoin", "Cart
 
 def _jobs():
     out = []
-    for module in (report, quality, profiles, campaigns, rollups, models):
+    for module in (attribution, report, quality, profiles, campaigns, rollups, models):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
             if fn.__module__ == module.__name__ and params[:2] == ["spark", "root"] and not name.startswith("_"):

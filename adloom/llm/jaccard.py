@@ -9,13 +9,14 @@ similarity of ``percent`` or more.  A document linked with another has at most
    has is out.  This settles most documents with a third of their shingles.
 2. *Which ones with each other?*  Shingles are put in one order, frequent ones
    last.  Documents that link share one of their first ``slack + 1``, the prefix.
-   Documents with the same prefix and size are held against the first of them, and
-   all documents meet at the shingles of their prefixes.  What stands before the first shingle that two
-   documents share is in one of them only, so its place and the sizes rule most pairs out.
-
-At each shingle all are held against the one that has it earliest, which has the
-fewest shingles of its own, and only those that stay in different components
-against each other, so a thousand copies of a text take a thousand comparisons.
+   Documents with the same prefix and size are collapsed into one group, and groups meet at
+   the shingles of their prefixes.  What stands before the first shingle that two groups
+   share is in one of them only, so its place and the sizes rule most pairs of groups out.
+
+At each shingle all groups are held against the one that has it earliest, which has the fewest
+shingles of its own, and each member against the first of its group.  Only groups that meet and stay
+in different components are expanded and their members compared with each other, so a
+thousand copies of a text take a thousand comparisons.
 Every comparison counts the whole sets.
 """
 
@@ -32,7 +33,7 @@ from pyspark.sql import functions as F
 from adloom.llm.sharing import shared_keys, text_batches
 from adloom.llm.words import mix, split_words, window_names
 from adloom.operators.components import connected_components
-from adloom.session import materialize
+from adloom.session import drop_materialized, materialize
 
 #: Share of all shingle names that the first filter looks at.
 LOW_SHARE = 0.36
@@ -155,16 +156,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     summary = materialize(_summary(docs, words), "shingle_counts")
     sets = materialize(_candidates(docs, summary, words, percent), "shingle_sets")
-    groups = materialize(_postings(sets, percent), "prefixes")
+    prefixes = materialize(_postings(sets, percent), "prefixes")
+    # Documents of equal prefix and size are one group from here on, named by its first document.
+    alike = F.struct("print", "n")
+    groups = materialize(prefixes.groupBy(alike.alias("alike")).agg(F.min("doc_id").alias("lead"), F.first("n").alias("n"), F.first("prefix").alias("prefix")), "prefix_groups")
+    members = prefixes.select("doc_id", alike.alias("own")).join(groups.select("lead", "alike"), F.struct("own") == F.struct("alike")).select("lead", "doc_id")
 
-    # Members of a group are held against its first document, which then stands for it.
-    leaders = groups.groupBy("print", "n").agg(F.min("doc_id").alias("a"), F.count("*").alias("members"))
-    inside = groups.join(leaders.where("members > 1").drop("members"), ["print", "n"]).where("doc_id > a").select("a", F.col("doc_id").alias("b"))
     # Sizes of linked documents differ by a factor of 100 / percent at most, so they lie in one range or in neighbouring ones.
     band = F.floor(F.log(F.col("n").cast("double")) / math.log(100 / percent + 1e-9)).cast("int")
-    meeting = groups.select("doc_id", "n", band.alias("band"), F.posexplode("prefix").alias("place", "shingle"))
-    meeting = meeting.select("doc_id", "n", "place", F.explode(F.array(F.struct("shingle", "band"), F.struct("shingle", (F.col("band") + 1).alias("band")))).alias("at"))
-    first = meeting.groupBy("at").agg(F.min(F.struct("place", "doc_id", "n")).alias("first"), F.count("*").alias("met")).where("met > 1")
+    meeting = groups.select("lead", "n", band.alias("band"), F.posexplode("prefix").alias("place", "shingle"))
+    meeting = meeting.select("lead", "n", "place", F.explode(F.array(F.struct("shingle", "band"), F.struct("shingle", (F.col("band") + 1).alias("band")))).alias("at"))
+    first = meeting.groupBy("at").agg(F.min(F.struct("place", "lead", "n")).alias("first"), F.count("*").alias("met")).where("met > 1")
     postings = materialize(meeting.join(first.select(F.struct("at").alias("k"), "first"), F.struct("at") == F.col("k")).drop("k"), "postings")
     # Neither set can share more than what stands from the meeting on, and what stands before it is not shared.
     fits = " and ".join(
@@ -173,18 +175,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
             f"{100 + percent} * (place + other_place) <= {100 - percent} * (n + m)",
         )
     )
-    leader = [F.col("first")[c].alias(name) for c, name in (("doc_id", "leader"), ("n", "m"), ("place", "other_place"))]
-    outside = postings.select("doc_id", "n", "place", *leader).where("doc_id <> leader").where(fits).select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b"))
+    inside = members.where("doc_id > lead").select(F.col("lead").alias("a"), F.col("doc_id").alias("b"))
+    against = [F.col("first")[c].alias(name) for c, name in (("lead", "other"), ("n", "m"), ("place", "other_place"))]
+    outside = postings.select("lead", "n", "place", *against).where("lead <> other").where(fits).select(F.least("lead", "other").alias("a"), F.greatest("lead", "other").alias("b"))
     links = materialize(_verified(inside.union(outside).distinct(), sets, percent), "links")
     parts = materialize(connected_components(links), "components")
 
-    # Whoever meets but is not yet connected is compared pair by pair.
-    part = F.coalesce("component", "doc_id").alias("part")
-    placed = postings.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("at", "doc_id", "n", "place", part)
-    mixed = placed.groupBy("at").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select(F.struct("at").alias("k"))
-    open_ends = materialize(placed.join(mixed, F.struct("at") == F.col("k"), "left_semi"), "open")
-    right = open_ends.select("at", F.col("doc_id").alias("b"), F.col("n").alias("m"), F.col("place").alias("other_place"), F.col("part").alias("other"))
-    rest = open_ends.withColumnRenamed("doc_id", "a").join(right, "at").where("a < b and part <> other").where(fits).select("a", "b").distinct()
+    # Groups that meet and are not yet wholly connected are expanded, and their members compared pair by pair.
+    placed = materialize(members.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("lead", "doc_id", F.coalesce("component", "doc_id").alias("part")), "members")
+    spans = placed.groupBy("lead").agg(F.min("part").alias("low"), F.max("part").alias("high"))
+    spanned = postings.drop("first").join(spans, "lead")
+    mixed = spanned.groupBy("at").agg(F.min("low").alias("low"), F.max("high").alias("high")).where("low < high").select(F.struct("at").alias("k"))
+    open_ends = materialize(spanned.join(mixed, F.struct("at") == F.col("k"), "left_semi"), "open")
+    # If both stood late in their sets, too much before the meeting would differ: one of each pair stands early.
+    early = open_ends.where(f"{100 + percent} * place <= {100 - percent} * n")
+    right = open_ends.select("at", F.col("lead").alias("other"), F.col("n").alias("m"), F.col("place").alias("other_place"), F.col("low").alias("other_low"), F.col("high").alias("other_high"))
+    pairs = early.join(right, "at").where("lead <> other and least(low, other_low) < greatest(high, other_high)").where(fits)
+    pairs = pairs.select(F.least("lead", "other").alias("lead"), F.greatest("lead", "other").alias("other")).distinct().union(spans.where("low < high").select("lead", F.col("lead").alias("other")))
+    others = placed.select(F.col("lead").alias("other"), F.col("doc_id").alias("b"), F.col("part").alias("other_part"))
+    rest = pairs.join(placed.withColumnRenamed("doc_id", "a"), "lead").join(others, "other").where("part <> other_part and (lead <> other or a < b)").select("a", "b")
     more = materialize(_verified(rest, sets, percent), "links")
     if not more.isEmpty():
         parts = materialize(connected_components(links.union(more)), "components")
@@ -193,4 +202,6 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataF
     content = summary.where("n_shingles > 0").groupBy("content").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
     known = content.join(parts, "node", "left").where("copies > 1 or component is not null")
     by_content = materialize(known.select("content", F.coalesce("component", "node").alias("component_id")), "contents")
+    for done in (sets, prefixes, groups, postings, links, placed, open_ends, more, parts):
+        drop_materialized(done)
     return summary.join(by_content, "content", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

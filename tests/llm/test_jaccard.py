@@ -48,6 +48,8 @@ def made_up_texts():
             if copy % 3 == 1:
                 base = text
             docs.append((1000 * family + copy + 2000, " ".join(text + notice * (family % 2))))
+    template = "the shop is open today from nine to five for"  # texts that share most words and yet don't link
+    docs += [(20_000 + k, f"{template} {rng.choice(words)} {rng.choice(words)} {k % 40}") for k in range(80)]
     return docs
 
 

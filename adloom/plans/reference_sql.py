@@ -954,7 +954,8 @@ FROM merged"""
 
 GATEWAY_FAILURE_RATES_SQL = f"""WITH {BLOCKS},{PRODUCTS},{GATEWAY},
 timed AS (
-  SELECT try_strptime(string_split(line, chr(9))[4], '[%d/%b/%Y:%H:%M:%S +0000]') AS asked, app_key, status
+  SELECT try_strptime(string_split(line, chr(9))[4], '[%d/%b/%Y:%H:%M:%S +0000]') AS asked, f[6] AS status,
+         {_dim("json_extract_string(obj, '$.app_key')")} AS app_key
   FROM gw_all WHERE reason IS NULL
 )
 SELECT time_bucket(INTERVAL 5 MINUTE, asked) - i * INTERVAL 5 MINUTE AS window_start, coalesce(app_product, 'unknown') AS app_product,

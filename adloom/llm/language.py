@@ -24,6 +24,8 @@ from adloom.llm.sharing import text_batches
 FEATURES, LONGEST = 8192, 3
 #: Labelled texts that the classifier is fitted on, spread evenly over the languages; document frequencies cover all texts.
 EXAMPLES = 4000
+#: Texts whose features are held at once.
+TOGETHER = 512
 UNKNOWN = "und"
 
 
@@ -166,13 +168,13 @@ def fit_language_model(labelled: DataFrame, examples: int = EXAMPLES) -> Languag
 
 def predict(texts: list[str | None], model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
     """The language and the score of each text."""
-    counts = ngram_counts(texts)
-    languages, scores = np.full(len(counts), UNKNOWN, object), np.zeros(len(counts))
-    known = counts.any(axis=1) & bool(model.languages)
-    if known.any():
+    languages, scores = np.full(len(texts), UNKNOWN, object), np.zeros(len(texts))
+    for at in range(0, len(texts) if model.languages else 0, TOGETHER):
+        counts = ngram_counts(texts[at : at + TOGETHER])
+        known = np.flatnonzero(counts.any(axis=1))
         chances = model.probabilities(tf_idf(counts[known], model.idf))
-        languages[known] = np.array(model.languages, object)[chances.argmax(1)]
-        scores[known] = chances.max(1)
+        languages[at + known] = np.array(model.languages, object)[chances.argmax(1)]
+        scores[at + known] = chances.max(1)
     return languages, scores
 
 

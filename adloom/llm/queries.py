@@ -33,14 +33,14 @@ def _fold(folds: int) -> Column:
 
 def passages_removed(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words repeat passages of earlier documents, and a digest of the rest."""
-    rows = numbered(_table(spark, root, "documents")).withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})
+    rows = numbered(_table(spark, root, "documents").select("doc_id", "text")).withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})
     cleaned = without_repeats(rows, size=13, keep=("given_id",))
     return cleaned.select(F.col("given_id").alias("doc_id"), "n_words", "n_removed", F.sha2(F.encode("text", "UTF-8"), 256).alias("kept_sha256"))
 
 
 def near_duplicate_components(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the smallest doc_id of the near duplicates it is connected with; null if none of them has one."""
-    docs = _table(spark, root, "documents")
+    docs = _table(spark, root, "documents").select("doc_id", "text")
     if ids_are_keys(docs):
         return near_duplicates(docs, words=5, percent=75)
     rows = numbered(docs)

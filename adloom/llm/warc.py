@@ -24,11 +24,12 @@ SHARED_BYTES = 1000
 #: Bytes of compressed records in a row handed to the writer, and such rows in a file.
 CHUNK_BYTES, FILE_CHUNKS = 4_000_000, 32
 _PIECE = 65536
+_PAGE = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 class Record(NamedTuple):
-    """One record: its headers, its block, and the digest of the payload that its headers state."""
+    """One record: its headers by their lower-case names, and its block."""
 
     headers: dict[str, str]
     block: bytes
@@ -52,7 +53,7 @@ def _sha1(data: bytes) -> str:
 
 
 def _address(page_id: int | None) -> str:
-    return f"<urn:page:{'' if page_id is None else page_id}>"
+    return f"<{_PAGE}{'' if page_id is None else page_id}>"
 
 
 def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to: int | None, date: str) -> bytes:
@@ -68,6 +69,27 @@ def page_record(page_id: int | None, url: str | None, payload: bytes, refers_to:
     return _member(b"WARC/1.1\r\n" + "".join(f"{k}: {v}\r\n" for k, v in headers.items()).encode() + b"\r\n" + block + b"\r\n\r\n")
 
 
+def _fields(lines: list[str]) -> dict[str, str]:
+    """Header fields by their lower-case names; a line that starts with a blank goes on with the field before it."""
+    fields, name = {}, ""
+    for line in lines:
+        if line[:1] in (" ", "\t") and name:
+            fields[name] += " " + line.strip()
+        else:
+            name, _, value = line.partition(":")
+            name = name.strip().lower()
+            fields[name] = value.strip()
+    return fields
+
+
+def _digest(text: str | None) -> str | None:
+    """A labelled SHA-1 in hexadecimal, whether it is written so or in base 32; null for other kinds."""
+    kind, _, value = (text or "").partition(":")
+    if kind.lower() != "sha1" or len(value) not in (32, 40):
+        return None
+    return value.lower() if len(value) == 40 else base64.b32decode(value.upper()).hex()
+
+
 def read_records(archive: bytes) -> Iterator[Record]:
     """Read an archive from its start to its end, one gzip member at a time.
 
@@ -91,13 +113,13 @@ def read_records(archive: bytes) -> Iterator[Record]:
             continue
         head, _, rest = data.partition(b"\r\n\r\n")
         version, *lines = head.decode("utf-8").split("\r\n")
-        headers = {name: value.strip() for name, _, value in (line.partition(":") for line in lines)}
-        length = int(headers.get("Content-Length", -1))
+        headers = _fields(lines)
+        length = int(headers.get("content-length", -1))
         block, end = rest[:length], rest[length:]
         if not version.startswith("WARC/") or length < 0 or len(block) != length or end != b"\r\n\r\n":
-            raise DamagedArchiveError(f"bad record {headers.get('WARC-Record-ID')}")
-        if headers.get("WARC-Block-Digest", _sha1(block)) != _sha1(block):
-            raise DamagedArchiveError(f"bad digest of record {headers.get('WARC-Record-ID')}")
+            raise DamagedArchiveError(f"bad record {headers.get('warc-record-id')}")
+        if _digest(headers.get("warc-block-digest")) not in (None, hashlib.sha1(block).hexdigest()):
+            raise DamagedArchiveError(f"bad digest of record {headers.get('warc-record-id')}")
         yield Record(headers, block)
 
 
@@ -134,47 +156,60 @@ def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = Non
     data.write.option("lineSep", "\x00").option("maxRecordsPerFile", FILE_CHUNKS).text(folder)
 
 
+def read_page(record: Record) -> dict:
+    """The page of a response or revisit record, as ``read_archives`` describes it."""
+    headers, payload, http = record.headers, record.block, {}
+    if record.block.startswith(b"HTTP/"):
+        head, _, payload = record.block.partition(b"\r\n\r\n")
+        http = _fields(head.decode("utf-8", "replace").split("\r\n")[1:])
+    stated, digest = http.get("content-length", ""), _digest(headers.get("warc-payload-digest"))
+    size = int(stated) if stated.isdecimal() else None
+    full = headers["warc-type"] == "response"
+    if full:
+        own = hashlib.sha1(payload).hexdigest()
+        # What was sent in pieces or packed may be measured before or after it was put together.
+        if not {"transfer-encoding", "content-encoding"} & http.keys() and (size not in (None, len(payload)) or digest not in (None, own)):
+            raise DamagedArchiveError(f"bad payload of record {headers.get('warc-record-id')}")
+        size, digest = len(payload), own
+    number = lambda name: int(x) if (x := headers.get(name, "").strip("<>").removeprefix(_PAGE)).lstrip('-').isdecimal() else None
+    return {
+        "page_id": number("warc-record-id"),
+        "url": headers.get("warc-target-uri"),
+        "record_type": headers["warc-type"],
+        "refers_to": number("warc-refers-to"),
+        "payload_bytes": size,
+        "payload_digest": digest,
+        "payload": payload if full else None,
+        "record_id": headers.get("warc-record-id"),
+    }
+
+
 def read_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
-    """All page records of the archives in a folder.
+    """All page records of the archives in a folder, written here or by another tool.
 
-    ``page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload``:
+    ``page_id, url, record_type, refers_to, payload_bytes, payload_digest, payload, record_id``:
     size and digest (bare hexadecimal SHA-1) are those of the full payload for revisits
-    too, whose ``payload`` is null.  A response whose payload doesn't match its digest
-    or length fails the job.  Without ``payloads`` that column is null throughout.
+    too, if the archive states them; a revisit has no ``payload``.  ``page_id`` and ``refers_to`` are null where
+    records are named in another way than ``write_archives`` does; ``record_id`` is the name as it stands.
+    A response whose payload doesn't match its stated digest or length fails the job.  Without ``payloads``
+    that column is null throughout.
     """
 
-    def page(record: Record) -> dict:
-        http, _, payload = record.block.partition(b"\r\n\r\n")
-        fields = dict(line.split(": ", 1) for line in http.decode().split("\r\n")[1:])
-        headers, size = record.headers, int(fields["Content-Length"])
-        if headers["WARC-Type"] == "response" and (len(payload) != size or _sha1(payload) != headers["WARC-Payload-Digest"]):
-            raise DamagedArchiveError(f"bad payload of record {headers['WARC-Record-ID']}")
-        number = lambda name: int(x) if (x := headers.get(name, "").strip("<>").rpartition(":")[2]) else None
-        return {
-            "page_id": number("WARC-Record-ID"),
-            "url": headers.get("WARC-Target-URI"),
-            "record_type": headers["WARC-Type"],
-            "refers_to": number("WARC-Refers-To"),
-            "payload_bytes": size,
-            "payload_digest": base64.b32decode(headers["WARC-Payload-Digest"].removeprefix("sha1:")).hex(),
-            "payload": payload if payloads and headers["WARC-Type"] == "response" else None,
-        }
-
     columns = [("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())]
-    fields = pa.schema([*columns, ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary())])
+    fields = pa.schema([*columns, ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("payload", pa.binary()), ("record_id", pa.string())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for archive in batch["content"]:
                 rows, size = [], 0
                 for record in read_records(archive.as_buffer()):
-                    if record.headers["WARC-Type"] in ("response", "revisit"):
-                        rows.append(page(record))
+                    if record.headers.get("warc-type") in ("response", "revisit"):
+                        rows.append(read_page(record) if payloads else read_page(record) | {"payload": None})
                         size += len(record.block)
                     if size >= CHUNK_BYTES:
                         yield pa.RecordBatch.from_pylist(rows, fields)
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, fields)
 
-    schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
+    schema = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary, record_id string"
     return spark.read.format("binaryFile").load(folder).select("content").mapInArrow(read, schema)

@@ -56,3 +56,17 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert texts[7] == (docs[6][1], 23)
     table.write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 4
+
+
+def test_extra_columns_survive_whatever_their_names(spark):
+    names = ("row_id", "given_id", "n_words", "n_removed", "others", "keys", "component_id", "carried")
+    docs = [(k, made_up_words(f"w{k}x", 30), "en", "s", 0, *range(k, k + len(names))) for k in (7, 8)]
+    table = spark.createDataFrame(docs, "doc_id long, text string, lang string, source string, n_chars int, " + ", ".join(f"{n} int" for n in names))
+    for _, stage in corpus_pipeline.STAGES[:4]:
+        table = stage(spark, table, "").cache()
+        assert sorted(r[5:] for r in table.collect()) == [d[5:] for d in docs]
+
+
+def test_an_empty_table_passes_all_stages(spark, tmp_path):
+    spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars int").write.parquet(str(tmp_path / "documents.parquet"))
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from adloom.llm.warc import DamagedArchiveError, page_record, read_archives, read_records, write_archives
+from adloom.llm.warc import DamagedArchiveError, page_record, read_archives, read_page, read_records, write_archives
 
 
 def made_up_pages():
@@ -48,3 +48,22 @@ def test_damaged_archives_are_refused():
     for bad in (record[:-9], record + b"??", gzip.compress(plain.replace(b"payloadpayload", b"payloadPayload", 1)), gzip.compress(plain[:-5])):
         with pytest.raises(DamagedArchiveError):
             list(read_records(bad))
+
+
+def test_records_of_other_tools_are_read():
+    # Records made up for the test: a uuid as name, other cases of names, no length or digest of the payload, folded lines.
+    def record(http, payload, **headers):
+        block = http + b"\r\n\r\n" + payload
+        lines = {"warc-type": "response", "WARC-record-id": "<urn:uuid:12>", "content-length": str(len(block))} | {k.replace("_", "-"): v for k, v in headers.items()}
+        return gzip.compress(b"WARC/1.0\r\n" + "".join(f"{k}: {v}\r\n" for k, v in lines.items()).encode() + b"\r\n" + block + b"\r\n\r\n")
+
+    sha1 = hashlib.sha1(b"abc").hexdigest()
+    plain = record(b"HTTP/1.1 200 OK\r\nServer: a\r\n b", b"abc")
+    pages = [read_page(r) for r in read_records(plain + record(b"HTTP/1.1 200 OK\r\ncontent-length:3", b"abc", WARC_Payload_Digest="SHA1:" + sha1.upper(), WARC_Target_URI="u"))]
+    for page, url in zip(pages, (None, "u"), strict=True):
+        assert page == {"page_id": None, "url": url, "record_type": "response", "refers_to": None, "payload_bytes": 3, "payload_digest": sha1, "payload": b"abc", "record_id": "<urn:uuid:12>"}
+    chunked = record(b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked", b"3\r\nabc\r\n0", WARC_Payload_Digest="sha1:" + sha1)
+    revisit = record(b"HTTP/1.1 304 Not Modified", b"", warc_type="revisit", WARC_Refers_To="<urn:uuid:9>")
+    assert [read_page(r)["payload_bytes"] for r in read_records(chunked + revisit)] == [9, None]
+    with pytest.raises(DamagedArchiveError):
+        read_page(next(read_records(record(b"HTTP/1.1 200 OK\r\nContent-Length: 4", b"abc"))))

@@ -26,25 +26,30 @@ def _like(docs: DataFrame, given: DataFrame) -> DataFrame:
     return docs.withColumn("n_chars", F.length("text")).select(*(F.col(c).cast(kind) for c, kind in given.dtypes))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``row_id, text, others``: each row under a number of its own, its other columns out of the way of new names."""
+    others = F.struct(*(c for c in docs.columns if c != "text"))
+    rows = numbered(docs.select("doc_id", "text", others.alias("others")))
+    return rows.select("row_id", "text", "others")
+
+
 def identify_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep documents in a language that the labelled ones teach; those without letters go."""
     return with_known_language(docs, fit_language_model(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    rows = numbered(docs)
+    """Keep the first document of every group of near duplicates; texts without words are in no group and stay."""
+    rows = _numbered(docs)
     groups = near_duplicates(rows.select(F.col("row_id").alias("doc_id"), "text"), words=5, percent=75)
     first = groups.where("doc_id = component_id").select(F.col("doc_id").alias("row_id"))
-    return rows.join(first, "row_id", "left_semi").select(*docs.columns)
+    return rows.join(first, "row_id", "left_semi").select("text", "others.*").select(*docs.columns)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Remove passages that an earlier document has too; documents of which nothing is left go."""
-    others = tuple(c for c in docs.columns if c not in ("doc_id", "text"))
-    rows = numbered(docs).withColumnsRenamed({"doc_id": "given_id", "row_id": "doc_id"})
-    cleaned = without_repeats(rows, size=13, keep=("given_id", *others), rejoin=False)
-    return _like(cleaned.where("n_removed = 0 or n_removed < n_words").withColumn("doc_id", F.col("given_id")), docs)
+    """Remove passages that an earlier document has too; documents of which nothing is left go, others stay as they are."""
+    cleaned = without_repeats(_numbered(docs).withColumnRenamed("row_id", "doc_id"), size=13, keep=("others",), rejoin=False)
+    return _like(cleaned.where("n_removed = 0 or n_removed < n_words").select("text", "others.*"), docs)
 
 
 def remove_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

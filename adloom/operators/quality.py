@@ -27,6 +27,24 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 CLASSIFIERS = {"gateway": classify_gateway, "sdk": classify_sdk, "latency": classify_latency, "server": classify_server}
 
 
+#: What copies of a line have in common, in the feeds where copies within an hour count once.
+COPIES_OF = {"sdk": F.col, "latency": lambda line: stripped_text(F.col(line))}
+
+
+def classified_lines(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Every line of several feeds with ``feed``, ``reason`` and its parsed fields, for a table that is written once.
+
+    Only refused lines keep their text.  Lines with the same ``copy_of``, a digest, are copies of each other.
+    """
+    parts = []
+    for feed, lines in feeds.items():
+        rows = CLASSIFIERS[feed](lines)
+        digest = F.unhex(F.sha2(COPIES_OF[feed]("line").cast("binary"), 256)) if feed in COPIES_OF else F.lit(None).cast("binary")
+        kept = {c: F.when(F.col("reason").isNotNull(), F.col(c)) for c in ("file_name", "line")}
+        parts.append(rows.withColumns({"feed": F.lit(feed), "copy_of": F.when(F.col("reason").isNull(), digest), **kept}))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def refused_lines(feed: str, lines: DataFrame) -> DataFrame:
     """Refused line occurrences of one feed with the first rule each fails."""
     bad = CLASSIFIERS[feed](lines).filter(F.col("reason").isNotNull())

@@ -57,6 +57,7 @@ def load_warehouse(t: Tables | ReportInputs, target: str, hours: Iterable[dt.dat
     report = HourlyReport(_inputs(t), hours)
     report.write_quarantine(_quarantine_path(target))
     overwrite_hours(warehouse_rows(report.report, report.products), target, hours)
+    report.close()
 
 
 def load_catalog_table(inputs: ReportInputs, table: str, hours: Iterable[dt.datetime], quarantine: str) -> None:
@@ -64,6 +65,7 @@ def load_catalog_table(inputs: ReportInputs, table: str, hours: Iterable[dt.date
     report = HourlyReport(inputs, hours)
     report.write_quarantine(quarantine)
     overwrite_table_hours(warehouse_rows(report.report, report.products), table, hours)
+    report.close()
 
 
 def publish_text_logs(
@@ -104,6 +106,7 @@ def backfill(t: Tables | ReportInputs, target: str, hours: Iterable[dt.datetime]
         report = HourlyReport(_inputs(t), file_hours(t, group))
         report.write_quarantine(_quarantine_path(target))
         overwrite_hours(with_hour_partitions(report.report), target, group)
+        report.close()
 
 
 def hourly_report_backfill(spark: SparkSession, root: str, target: str | None = None, hours=None) -> DataFrame:
@@ -139,6 +142,7 @@ def run_scheduled(
     report = HourlyReport(_inputs(t), file_hours(t, [h]))
     report.write_quarantine(_quarantine_path(target))
     rows = materialize(report.report, "report_hour")
+    report.close()
     overwrite_hours(warehouse_rows(rows, report.products), target, [h])
     return rows
 

@@ -27,7 +27,7 @@ def rejected_lines(spark: SparkSession, root: str, quarantine: str | None = None
     report = _report(spark, root)
     target = quarantine or scratch_path(spark, "quarantine")
     report.write_quarantine(target)
-    return spark.read.schema(report.rejected_lines().schema).parquet(target)
+    return spark.read.schema(report.rejected_lines().schema).parquet(target).select(*Q.QUARANTINE_COLUMNS)
 
 
 def dedupe_hourly_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -28,15 +28,18 @@ from adloom.operators import metrics
 from adloom.operators.enrich import product_table, with_product
 from adloom.operators.geo import GeoIndex
 from adloom.operators.merge import REPORT_MEASURES, merge_feeds
+from adloom.operators.quality import QUARANTINE_COLUMNS, classified_lines
 from adloom.operators.quality import rejected_lines as refused_feed_lines
-from adloom.session import configure, scratch_path
+from adloom.session import configure, drop_materialized, materialize, scratch_path
 from adloom.sinks.warehouse import overwrite_hours, with_hour_partitions
 from adloom.sources.callbacks import callbacks_in_hours as select_callbacks
-from adloom.sources.gateway import gateway_requests_raw
+from adloom.sources.gateway import gateway_requests_raw, usable_requests
 from adloom.sources.hourly import normalize_hours, scan_hourly_logs
 from adloom.sources.latency import latency_samples as parse_latency
-from adloom.sources.sdk import sdk_events_raw
+from adloom.sources.latency import usable_samples
+from adloom.sources.sdk import sdk_events_raw, usable_events
 from adloom.sources.server import server_events as parse_server
+from adloom.sources.server import usable_server_events
 from adloom.tables import LOG_FEEDS, Tables, spread
 
 
@@ -73,6 +76,7 @@ class HourlyReport:
         configure(inputs.gateway_log.sparkSession)
         self.inputs = inputs
         self.hours = list(hours) if hours is not None else None
+        self._written: DataFrame | None = None  # all lines classified, once the quarantine asked for them
 
     @cached_property
     def geo(self) -> GeoIndex:
@@ -90,10 +94,13 @@ class HourlyReport:
     # that shuffle; only the gateway feed, parsed before any shuffle, needs its
     # scan spread when it arrives in fewer splits than cores.
 
+    def _classified(self, feed: str) -> DataFrame:
+        return self._written.where(F.col("feed") == feed)
+
     # --- gateway -----------------------------------------------------------
     @cached_property
     def gateway_requests(self) -> DataFrame:
-        raw = gateway_requests_raw(self.lines("gateway_log"))
+        raw = usable_requests(self._classified("gateway")) if self._written is not None else gateway_requests_raw(self.lines("gateway_log"))
         located = self.geo.lookup(raw, "ip_long")
         return located.select("event_hour", "ip", "status", "app_key", "oid", "sdk_version", "country")
 
@@ -108,7 +115,11 @@ class HourlyReport:
     # --- SDK ---------------------------------------------------------------
     @cached_property
     def sdk_events(self) -> DataFrame:
-        located = self.geo.lookup(sdk_events_raw(self.lines("sdk_log")), "ip")
+        if self._written is not None:
+            raw = usable_events(self._classified("sdk").where("reason is null").dropDuplicates(["event_hour", "copy_of"]))
+        else:
+            raw = sdk_events_raw(self.lines("sdk_log"))
+        located = self.geo.lookup(raw, "ip")
         return located.select("event_hour", "app_key", "ip", "country", "ttp", "oid", "sdk_version", "seen", "duration")
 
     @cached_property
@@ -122,6 +133,8 @@ class HourlyReport:
     # --- latency -----------------------------------------------------------
     @cached_property
     def latency_samples(self) -> DataFrame:
+        if self._written is not None:
+            return usable_samples(self._classified("latency").where("reason is null").dropDuplicates(["event_hour", "copy_of"]))
         return parse_latency(self.lines("latency_log"))
 
     @cached_property
@@ -131,7 +144,7 @@ class HourlyReport:
     # --- server ------------------------------------------------------------
     @cached_property
     def server_events(self) -> DataFrame:
-        return parse_server(self.lines("server_log"))
+        return usable_server_events(self._classified("server")) if self._written is not None else parse_server(self.lines("server_log"))
 
     @cached_property
     def server_reach(self) -> DataFrame:
@@ -149,6 +162,8 @@ class HourlyReport:
     # --- quarantine --------------------------------------------------------
     def rejected_lines(self) -> DataFrame:
         """Refused lines of the four log feeds for the report's hours."""
+        if self._written is not None:
+            return self._written.where("reason is not null").select(*QUARANTINE_COLUMNS)
         # Every occurrence is classified before any shuffle: spread small scans.
         return refused_feed_lines(*[spread(self.lines(f)) for f in LOG_FEEDS])
 
@@ -171,10 +186,17 @@ class HourlyReport:
 
         Malformed lines never fail the job; they are kept here with the first
         rule they break, one partition per hour, so reloading an hour is
-        idempotent.
+        idempotent.  All lines are classified and written once here; what is asked of
+        the report afterwards reads that table and parses no line again.
         """
+        self._written = materialize(classified_lines({f.removesuffix("_log"): spread(self.lines(f)) for f in LOG_FEEDS}), "classified_lines")
         overwrite_hours(with_hour_partitions(self.rejected_lines()), target, self.feed_hours)
 
+    def close(self) -> None:
+        """Remove the table of classified lines; call it once the report is written."""
+        if self._written is not None:
+            drop_materialized(self._written)
+
     # --- the report --------------------------------------------------------
     @cached_property
     def report(self) -> DataFrame:

@@ -63,8 +63,12 @@ def classify_gateway(lines: DataFrame) -> DataFrame:
 
 def gateway_requests_raw(lines: DataFrame) -> DataFrame:
     """Usable request lines with normalized dimensions and ``ip_long``; no country yet."""
-    ok = classify_gateway(lines).filter(F.col("reason").isNull())
-    return ok.select(
+    return usable_requests(classify_gateway(lines))
+
+
+def usable_requests(classified: DataFrame) -> DataFrame:
+    """The requests among lines from ``classify_gateway``."""
+    return classified.filter(F.col("reason").isNull()).select(
         "event_hour",
         "ip",
         dotted_to_long(F.col("ip")).alias("ip_long"),

@@ -82,5 +82,9 @@ def distinct_latency_texts(lines: DataFrame) -> DataFrame:
 def latency_samples(lines: DataFrame) -> DataFrame:
     """Usable samples, repeats within an hour removed."""
     distinct = distinct_latency_texts(lines)
-    parsed = _parse(distinct, F.col("text"), F.lit(None).cast("string")).filter(F.col("reason").isNull())
-    return parsed.select("event_hour", "request_time", "country", "oid", "app_key", "sdk_version")
+    return usable_samples(_parse(distinct, F.col("text"), F.lit(None).cast("string")))
+
+
+def usable_samples(classified: DataFrame) -> DataFrame:
+    """The samples among lines from ``classify_latency``, whose repeats are removed already."""
+    return classified.filter(F.col("reason").isNull()).select("event_hour", "request_time", "country", "oid", "app_key", "sdk_version")

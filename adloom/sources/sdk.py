@@ -92,8 +92,12 @@ def distinct_sdk_lines(lines: DataFrame) -> DataFrame:
 
 def sdk_events_raw(lines: DataFrame) -> DataFrame:
     """Usable events, repeats within an hour removed, normalized; no country yet."""
-    parsed = _parse(distinct_sdk_lines(lines), F.lit(None).cast("string")).filter(F.col("reason").isNull())
-    return parsed.select(
+    return usable_events(_parse(distinct_sdk_lines(lines), F.lit(None).cast("string")))
+
+
+def usable_events(classified: DataFrame) -> DataFrame:
+    """The events among lines from ``classify_sdk``, whose repeats are removed already."""
+    return classified.filter(F.col("reason").isNull()).select(
         "event_hour",
         dim(F.col("app_key")).alias("app_key"),
         integer_to_long(F.col("ip_text")).alias("ip"),

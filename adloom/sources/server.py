@@ -47,5 +47,9 @@ def classify_server(lines: DataFrame) -> DataFrame:
 
 def server_events(lines: DataFrame) -> DataFrame:
     """Usable show and click events, one per line."""
-    ok = classify_server(lines).filter(F.col("reason").isNull())
-    return ok.select("event_hour", "kind", "country", "oid", "app_key", "sdk_version", "device_id")
+    return usable_server_events(classify_server(lines))
+
+
+def usable_server_events(classified: DataFrame) -> DataFrame:
+    """The events among lines from ``classify_server``."""
+    return classified.filter(F.col("reason").isNull()).select("event_hour", "kind", "country", "oid", "app_key", "sdk_version", "device_id")

@@ -30,17 +30,20 @@ def file_hour(file_name: Column) -> Column:
     return F.when(digits != "", F.try_to_timestamp(digits, F.lit("yyyyMMddHH")))
 
 
-def query_param(col: Column, name: str) -> Column:
-    """Value of the last parameter called exactly ``name`` in a request text.
+def query_params(col: Column, name: str) -> Column:
+    """The values of every parameter called exactly ``name`` in a request text, in order.
 
     A name counts only at the start of the text or after ``?``, ``&``, ``/`` or
-    white space, so ``paid=`` is never ``aid=``.  The value runs to ``&``,
-    white space or the end.  Null when the parameter is absent, empty when it
-    has no value.
+    white space, so ``paid=`` is never ``aid=``.  A value runs to ``&``,
+    white space or the end.
     """
     pattern = r"(?:^|[?&/\s])" + re.escape(name) + r"=([^&\s]*)"
-    matches = F.regexp_extract_all(col, F.lit(pattern), 1)
-    return F.try_element_at(matches, F.lit(-1))
+    return F.regexp_extract_all(col, F.lit(pattern), 1)
+
+
+def query_param(col: Column, name: str) -> Column:
+    """The last value of ``query_params``: null when the parameter is absent, empty when it has no value."""
+    return F.try_element_at(query_params(col, name), F.lit(-1))
 
 
 # An access-log time in brackets: [dd/Mon/yyyy:HH:mm:ss +hhmm].

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adloom.functions.dims import UNKNOWN, dim
 from adloom.operators.components import connected_components
 from adloom.operators.identity import identity_links
+from adloom.session import materialize
 
 
 def _kinds() -> tuple:
@@ -86,3 +87,26 @@ def device_retention(events: DataFrame) -> DataFrame:
     return grid.join(counts, ["app_product", "first_day", "active_day"], "left").select(
         "app_product", "first_day", "active_day", "devices", back.alias("active_devices"), (back / F.col("devices")).alias("retention")
     )
+
+
+def placement_audience_overlap(events: DataFrame, block: int = 256) -> DataFrame:
+    """The devices that every two placements share, for pairs that share any.
+
+    ``events`` are server events.  Devices that saw the same placements are counted as one set, so pairs
+    are formed once for each set.  A long set is cut into blocks that meet the placements behind them in
+    tasks of their own; a device that saw everything thus makes no task of unusual size.
+    """
+    seen = events.where((F.col("kind") == "show") & (F.col("oid") != UNKNOWN)).select("device_id", "oid").distinct()
+    devices = seen.groupBy("device_id").agg(F.sort_array(F.collect_list("oid")).alias("oids"))
+    # A device has one set, so its smallest device names a set.
+    sets = materialize(devices.groupBy("oids").agg(F.min("device_id").alias("set"), F.count("*").alias("devices")), "audience_sets")
+    members = sets.select("set", "devices", F.posexplode("oids").alias("place", "oid"))
+    first = members.select("set", "devices", F.floor(F.col("place") / block).alias("block"), F.col("place").alias("place_a"), F.col("oid").alias("oid_a"))
+    blocks = F.sequence(F.lit(0).cast("long"), F.floor(F.col("place") / block))
+    second = members.select("set", F.explode(blocks).alias("block"), F.col("place").alias("place_b"), F.col("oid").alias("oid_b"))
+    pairs = first.join(second, ["set", "block"]).where("place_a < place_b").groupBy("oid_a", "oid_b").agg(F.sum("devices").alias("shared_devices"))
+    sizes = members.groupBy("oid").agg(F.sum("devices").alias("devices"))
+    for side in ("a", "b"):
+        pairs = pairs.join(sizes.select(F.col("oid").alias(f"oid_{side}"), F.col("devices").alias(f"devices_{side}")), f"oid_{side}")
+    overlap = F.col("shared_devices") / F.least("devices_a", "devices_b")
+    return pairs.select("oid_a", "oid_b", "devices_a", "devices_b", "shared_devices", overlap.alias("overlap"))

@@ -165,6 +165,26 @@ def callback_revenue(callbacks: DataFrame, active: DataFrame) -> DataFrame:
     return callback_revenue_from_sums(callback_sums(callbacks), active)
 
 
+def install_hour_revenue(callbacks: DataFrame, details: DataFrame, publish_after_hours: int = 3) -> DataFrame:
+    """Installs and revenue by the hour of the install, with the part that came after that hour was published.
+
+    ``callbacks`` are those of ``sources.callbacks.callbacks_in_hours`` with ``app_product``; each counts
+    once.  ``details`` has the ``install_time`` of a callback; without one its own hour counts.
+    """
+    money = "decimal(28,6)"
+    timed = callbacks.join(details.select("callback_id", "install_time"), "callback_id", "left")
+    placed = timed.withColumn("install_hour", F.coalesce(F.date_trunc("hour", "install_time"), "event_hour"))
+    # Both are whole hours, so the hour of a callback tells whether it came too late.
+    late = F.col("event_hour") >= F.col("install_hour") + F.make_interval(hours=F.lit(publish_after_hours))
+    total = lambda payout: F.coalesce(F.sum(payout), F.lit(0)).cast(money)
+    return placed.groupBy("install_hour", *KEY[1:]).agg(
+        F.count("*").alias("installs"),
+        total(F.col("payout")).alias("revenue"),
+        F.count_if(late).alias("late_installs"),
+        total(F.when(late, F.col("payout"))).alias("late_revenue"),
+    )
+
+
 def server_device_counts(events: DataFrame) -> DataFrame:
     """Events per (KEY, kind, device): the exact state behind distinct device counts."""
     return events.groupBy(*KEY, "kind", "device_id").agg(F.count(F.lit(1)).alias("_events"))

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adloom.operators import audiences as AU
+from adloom.operators import history as H
 from adloom.operators import profiles as P
 from adloom.operators import tracking as TR
 from adloom.operators.enrich import product_table, with_product
 from adloom.operators.geo import GeoIndex
 from adloom.session import materialize, scratch_path
 from adloom.sinks.files import export_text
-from adloom.sources.devices import device_snapshot
+from adloom.sources.devices import device_snapshot, snapshot_day
 from adloom.sources.hourly import scan_hourly_logs
 from adloom.sources.server import server_events
 from adloom.sources.tracking import request_identifiers as parse_identifiers
@@ -118,3 +119,27 @@ def people_reach(spark: SparkSession, root: str) -> DataFrame:
     # The links and the shows both read the hits, so the log is parsed once and written.
     hits = materialize(tracking_hits(scan_hourly_logs(t.tracking_log)), "tracking_hits")
     return AU.people_reach(hits, parse_identifiers(t.index_log, keys=("uid", "gaid", "aid")))
+
+
+def placement_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How many devices every two placements share."""
+    return AU.placement_audience_overlap(server_events(scan_hourly_logs(Tables(spark, root).server_log)))
+
+
+def daily_states(spark: SparkSession, root: str) -> DataFrame:
+    """The country and language of every device on each day that it is in the snapshot of."""
+    t = Tables(spark, root)
+    dated = t.device_snapshot.withColumn("day", snapshot_day(F.col("file_name"))).where("day is not null")
+    devices = device_snapshot(dated, carry=("day",)).where("device_id <> ''")
+    return AU.usual_states(P.country_audit(devices, GeoIndex(t.cidr_list), carry=("day",)), keys=("device_id", "day"))
+
+
+def device_history(spark: SparkSession, root: str) -> DataFrame:
+    """The periods in which each device had one country and language.
+
+    The newest snapshot day is loaded into a written history of the days before it, as a daily run would.
+    """
+    states = materialize(daily_states(spark, root), "device_states")
+    days = sorted(r.day for r in states.select("day").distinct().collect())
+    earlier = materialize(H.load_days(None, states, days[:-1]), "device_history")
+    return H.load_days(earlier, states, days[-1:]).select(*H.HISTORY_COLUMNS)

@@ -914,6 +914,50 @@ SELECT coalesce(c.country, 'unknown') AS country, coalesce(l.language, 'unknown'
 FROM server_events e LEFT JOIN countries c USING (device_id) LEFT JOIN languages l USING (device_id)
 GROUP BY 1, 2"""
 
+AD_VISITS_SQL = f"""WITH events AS (
+  SELECT kind, hit_time, {_param("line", "gaid")} AS gaid
+  FROM (
+    SELECT line, CASE WHEN contains(line, ' /click/') THEN 'click' ELSE 'show' END AS kind,
+           try_strptime(regexp_extract(line, '\\[([0-9]{{2}}/[A-Za-z]{{3}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}) [+]0000\\]', 1),
+                        '%d/%b/%Y:%H:%M:%S') AS hit_time
+    FROM ({_file_lines("tracking_log")})
+    WHERE event_hour IS NOT NULL AND (contains(line, ' /click/') OR contains(line, ' /show/'))
+  )
+),
+opened AS (
+  SELECT *, coalesce(hit_time - lag(hit_time) OVER w >= INTERVAL 30 MINUTE, true) AS opens
+  FROM events WHERE gaid <> '' AND hit_time IS NOT NULL WINDOW w AS (PARTITION BY gaid ORDER BY hit_time)
+),
+numbered AS (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY gaid ORDER BY hit_time ROWS UNBOUNDED PRECEDING) AS visit FROM opened),
+clicked AS (SELECT *, min(hit_time) FILTER (kind = 'click') OVER (PARTITION BY gaid, visit) AS first_click FROM numbered)
+SELECT gaid, min(hit_time) AS visit_start, max(hit_time) AS visit_end, count(*) FILTER (kind = 'show') AS shows,
+       count(*) FILTER (kind = 'click') AS clicks,
+       CASE WHEN min(first_click) IS NOT NULL THEN count(*) FILTER (kind = 'show' AND hit_time <= first_click) END AS shows_before_click
+FROM clicked GROUP BY gaid, visit"""
+
+PLACEMENT_AUDIENCE_OVERLAP_SQL = f"""WITH {SERVER},
+seen AS (SELECT DISTINCT oid, device_id FROM server_events WHERE kind = 'show' AND oid <> 'unknown'),
+sizes AS (SELECT oid, count(*) AS devices FROM seen GROUP BY oid),
+pairs AS (
+  SELECT a.oid AS oid_a, b.oid AS oid_b, count(*) AS shared_devices
+  FROM seen a JOIN seen b ON a.device_id = b.device_id AND a.oid < b.oid GROUP BY ALL
+)
+SELECT oid_a, oid_b, a.devices AS devices_a, b.devices AS devices_b, shared_devices,
+       shared_devices / least(a.devices, b.devices) AS overlap
+FROM pairs JOIN sizes a ON a.oid = oid_a JOIN sizes b ON b.oid = oid_b"""
+
+INSTALL_HOUR_REVENUE_SQL = f"""WITH {PRODUCTS},{CALLBACKS},
+placed AS (
+  SELECT c.*, coalesce(app_product, 'unknown') AS app_product,
+         coalesce(date_trunc('hour', CAST(d.install_time AS TIMESTAMP)), event_hour) AS install_hour
+  FROM callbacks c LEFT JOIN products USING (app_key) LEFT JOIN install_details d USING (callback_id)
+)
+SELECT install_hour, app_product, sdk_version, oid, country, count(*) AS installs,
+       CAST(coalesce(sum(payout), 0) AS DECIMAL(28,6)) AS revenue,
+       count(*) FILTER (event_hour >= install_hour + INTERVAL 3 HOUR) AS late_installs,
+       CAST(coalesce(sum(payout) FILTER (event_hour >= install_hour + INTERVAL 3 HOUR), 0) AS DECIMAL(28,6)) AS late_revenue
+FROM placed GROUP BY ALL"""
+
 DELIVERY_RECONCILIATION_SQL = f"""WITH {SERVER},
 facts AS (SELECT DISTINCT * EXCLUDE (id) FROM ad_data_hourly),
 postbacks AS (SELECT DISTINCT * EXCLUDE (callback_id) FROM install_callbacks),
@@ -1038,6 +1082,9 @@ def reference_sql() -> dict[str, str]:
         "show_frequency_response": SHOW_FREQUENCY_RESPONSE_SQL,
         "device_retention": DEVICE_RETENTION_SQL,
         "audience_performance": AUDIENCE_PERFORMANCE_SQL,
+        "ad_visits": AD_VISITS_SQL,
+        "placement_audience_overlap": PLACEMENT_AUDIENCE_OVERLAP_SQL,
+        "install_hour_revenue": INSTALL_HOUR_REVENUE_SQL,
         "delivery_reconciliation": DELIVERY_RECONCILIATION_SQL,
         "hourly_report_delta": HOURLY_REPORT_DELTA_SQL,
         "hourly_report_upsert_existing": UPSERTED_INTO_EARLIER_SQL,

@@ -1,7 +1,7 @@
 import datetime as dt
 import random
 
-from adloom.operators.audiences import people_reach, usual_states
+from adloom.operators.audiences import people_reach, placement_audience_overlap, usual_states
 
 
 def brute_force(hits, requests):
@@ -45,3 +45,20 @@ def test_usual_state_of_a_device(spark):
     rows = [("a", "unknown", "en")] * 3 + [("a", "US", "unknown"), ("b", "US", "fr"), ("b", "DE", "en"), ("c", "unknown", "unknown")]
     got = usual_states(spark.createDataFrame(rows, "device_id string, ip_country string, language string")).collect()
     assert {tuple(r) for r in got} == {("a", "US", "en"), ("b", "DE", "en"), ("c", "unknown", "unknown")}
+
+
+def test_placements_that_share_devices(spark):
+    # Made-up events: one device saw all placements, many saw the same few, and some only clicked.
+    rng = random.Random(3)
+    events = [("show", f"o{k:02}", "all") for k in range(40)] + [("show", o, f"d{k}") for k in range(50) for o in ("o01", "o02")]
+    events += [(rng.choice(("show", "click")), rng.choice(("unknown", f"o{rng.randrange(60):02}")), f"d{rng.randrange(80)}") for _ in range(500)]
+    audience = {}
+    for kind, oid, device in events:
+        if kind == "show" and oid != "unknown":
+            audience.setdefault(oid, set()).add(device)
+    pairs = ((a, b, audience[a], audience[b]) for a in audience for b in audience if a < b and audience[a] & audience[b])
+    want = {(a, b, len(x), len(y), len(x & y), len(x & y) / min(len(x), len(y))) for a, b, x, y in pairs}
+    table = spark.createDataFrame(events, "kind string, oid string, device_id string")
+    for block in (7, 256):
+        got = [tuple(r) for r in placement_audience_overlap(table, block).collect()]
+        assert len(got) == len(want) and set(got) == want

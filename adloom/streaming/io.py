@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adloom.session import path_kind
+from adloom.session import list_paths, path_kind
 
 
 def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -65,3 +66,26 @@ def current_rows(spark: SparkSession, target: str, keys: list[str], schema=None)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     newest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch")).alias("_v"))
     return newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def _published_batches(spark: SparkSession, marks: str) -> dict[str, int]:
+    if path_kind(spark, marks) is None:
+        return {}
+    return {r.feed: r.batch for r in spark.read.parquet(marks).groupBy("feed").agg(F.max("batch").alias("batch")).collect()}
+
+
+def unpublished_hours(spark: SparkSession, changelogs: dict[str, str], marks: str) -> list[dt.datetime]:
+    """The hours that changed in any of ``changelogs`` (name to folder) after the batches noted under ``marks``."""
+    done, hours = _published_batches(spark, marks), set()
+    for name, target in changelogs.items():
+        if path_kind(spark, target) is not None:
+            later = spark.read.parquet(target).where(F.col("batch") > done.get(name, -1))
+            hours |= {r.event_hour for r in later.select("event_hour").distinct().collect()}
+    return sorted(hours)
+
+
+def mark_published(spark: SparkSession, changelogs: dict[str, str], marks: str) -> None:
+    """Note under ``marks`` that every batch now in ``changelogs`` is published."""
+    newest = [(name, max(int(path.rsplit("=", 1)[1]) for path in found)) for name, target in changelogs.items() if (found := list_paths(spark, f"{target}/batch=*"))]
+    if dict(newest) != _published_batches(spark, marks):
+        spark.createDataFrame(newest, "feed string, batch long").coalesce(1).write.mode("append").parquet(marks)

@@ -16,6 +16,7 @@ from the state, and lines that arrive after that are not counted.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from adloom import KEY
 from adloom.operators import metrics
@@ -30,7 +31,7 @@ from adloom.sources.hourly import scan_hourly_logs
 from adloom.sources.latency import latency_samples
 from adloom.sources.sdk import sdk_events_raw
 from adloom.sources.server import server_events
-from adloom.streaming.io import current_rows, run_append, run_changelog
+from adloom.streaming.io import current_rows, mark_published, run_append, run_changelog, unpublished_hours
 
 SDK_EVENT_COLUMNS = ("event_hour", "app_key", "ip", "country", "ttp", "oid", "sdk_version", "seen", "duration")
 
@@ -151,11 +152,13 @@ def hourly_report_stream(
     base: str,
     late_limit: str | None = None,
 ) -> DataFrame:
-    """Keep per-feed state current, then republish every hour of the report from it.
+    """Keep per-feed state current, then republish the hours of the report that changed.
 
     The state tables hold only counts, sums and extremes per KEY (and
     per-device counts for reach), so an hour can be recomputed from them when
-    a late gateway row changes which placements were active.
+    a late gateway row changes which placements were active.  Which changes are
+    published is noted only after the hours are written, so a run that was
+    stopped before is made up for by the next one.
     """
     spark = gateway.sparkSession
     geo = GeoIndex(cidr_lines)
@@ -178,12 +181,14 @@ def hourly_report_stream(
         run_changelog(aggregate, *_paths(base, name))
     quarantine({"gateway": gateway, "sdk": sdk, "latency": latency, "server": server}, base)
 
-    state = {
-        name: current_rows(
-            spark, _paths(base, name)[0], [*KEY, "kind", "device_id"] if name == "server_devices" else list(KEY), agg.schema
-        )
-        for name, agg in feeds.items()
-    }
+    changelogs, marks = {name: _paths(base, name)[0] for name in feeds}, f"{base}/published_batches"
+    hours = unpublished_hours(spark, changelogs, marks)
+
+    def state_of(name: str) -> DataFrame:
+        keys = [*KEY, "kind", "device_id"] if name == "server_devices" else list(KEY)
+        return current_rows(spark, changelogs[name], keys, feeds[name].schema).where(F.col("event_hour").isin(hours))
+
+    state = {name: state_of(name) for name in feeds}
     active = _active_from_counts(state["gateway_counts"])
     report = merge_feeds(
         [
@@ -195,9 +200,6 @@ def hourly_report_stream(
         ]
     )
     published = f"{base}/report"
-
-    def report_hours():
-        return [r.event_hour for r in report.select("event_hour").distinct().collect()]
-
-    overwrite_hours(with_hour_partitions(report), published, report_hours)
+    overwrite_hours(with_hour_partitions(report), published, lambda: hours)
+    mark_published(spark, changelogs, marks)
     return read_partitioned(spark, published, list(report.columns))

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from adloom.plans import quality, report, streams
+from adloom.streaming import io, jobs
 
 from reference import rows_of, same_rows
 
@@ -80,16 +81,17 @@ def _write(root, step, tables, callbacks):
     pq.write_table(_callbacks(callbacks), os.path.join(folder, f"part-{step}.parquet"))
 
 
-@pytest.fixture(scope="module")
-def arrival(tmp_path_factory, data_root):
-    root = str(tmp_path_factory.mktemp("arrival"))
-    small = os.path.join(data_root, "sf0.001")
-    for name in ("cidr_list", "app_products"):
-        pq.write_table(pq.read_table(os.path.join(small, f"{name}.parquet")), os.path.join(root, f"{name}.parquet"))
+def _lookups(root):
     pq.write_table(
         pa.table({"line": ["192.0.2.0/24\tUS", "192.0.2.128/25\tCA"]}), os.path.join(root, "cidr_list.parquet")
     )
     pq.write_table(pa.table({"app_key": ["key0"], "app_product": ["app0"]}), os.path.join(root, "app_products.parquet"))
+
+
+@pytest.fixture(scope="module")
+def arrival(tmp_path_factory):
+    root = str(tmp_path_factory.mktemp("arrival"))
+    _lookups(root)
     _write(root, 1, STEP1, CB1)
     return root
 
@@ -133,3 +135,37 @@ def test_bounded_state_gives_the_same_report_for_timely_input(spark, arrival, tm
     exact = streams.hourly_report_stream(spark, arrival, base=str(tmp_path / "exact"))
     bounded = streams.hourly_report_stream(spark, arrival, base=str(tmp_path / "bounded"), late_limit="48 hours")
     assert same_rows(rows_of(bounded.collect()), rows_of(exact.collect()))
+
+
+def test_report_stream_publishes_only_changed_hours_and_survives_stops(spark, tmp_path, monkeypatch):
+    root, base = str(tmp_path / "in"), str(tmp_path / "out")
+    os.makedirs(root)
+    _lookups(root)
+    earlier = {name: [(f.replace(SUFFIX, "2024010109"), rows) for f, rows in files] for name, files in STEP1.items()}
+    _write(root, 1, {name: files + earlier[name] for name, files in STEP1.items()}, CB1)
+    streams.hourly_report_stream(spark, root, base=base)
+    files = lambda hour: sorted(os.listdir(f"{base}/report/cdate=20240101/hour={hour}"))
+    before = {hour: files(hour) for hour in (9, 10)}
+    _write(root, 2, STEP2, CB2)
+
+    def write_then_stop(target):
+        def write(batch, batch_id):
+            batch.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+            raise RuntimeError("stopped before the batch was committed")
+
+        return write
+
+    def stop(*_):
+        raise RuntimeError("stopped before the report was written")
+
+    for module, name, broken in ((io, "_write_changes", write_then_stop), (jobs, "overwrite_hours", stop)):
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped before"):
+            patch.setattr(module, name, broken)
+            streams.hourly_report_stream(spark, root, base=base)
+        assert {hour: files(hour) for hour in (9, 10)} == before
+    got = streams.hourly_report_stream(spark, root, base=base)
+    assert same_rows(rows_of(got.collect()), rows_of(report.hourly_ad_report(spark, root).collect()))
+    assert files(9) == before[9] and files(10) != before[10]
+    after = files(10)
+    streams.hourly_report_stream(spark, root, base=base)
+    assert files(10) == after

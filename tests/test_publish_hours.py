@@ -8,7 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adloom.plans import publish, quality
-from adloom.plans.report import hourly_ad_report
+from adloom.plans.report import HourlyReport, ReportInputs, hourly_ad_report
+from adloom.sources.gateway import MARKER
+from adloom.tables import Tables
 
 FILED, LATER = dt.datetime(2026, 3, 2, 5), dt.datetime(2026, 3, 2, 7)
 
@@ -52,3 +54,9 @@ def test_an_hour_that_is_clean_now_loses_its_refused_lines(spark, root, tmp_path
     assert [r.reason for r in quality.rejected_lines(spark, root, kept).collect()] == ["no_marker"]
     spark.createDataFrame([gateway_line(FILED, app_key="k1")], "file_name string, line string").write.mode("overwrite").parquet(f"{root}/gateway_log.parquet")
     assert quality.rejected_lines(spark, root, kept).count() == 0
+
+
+def test_gateway_lines_are_parsed_once_for_all_feeds(spark, root):
+    report = HourlyReport(ReportInputs.from_tables(Tables(spark, root))).report
+    assert report._jdf.queryExecution().optimizedPlan().toString().count(MARKER) <= 1
+    assert report.count() == 2

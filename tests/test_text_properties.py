@@ -70,3 +70,10 @@ def test_ip_forms_match_python(spark):
         assert r.d == want_d, r.t
         want_i = int(r.t) % 2**32 if r.t.lstrip("-").isdigit() and r.t.count("-") <= 1 and not r.t.startswith("--") else None
         assert r.i == want_i, r.t
+
+
+def test_field_count_before_a_last_line_break(spark):
+    rows = ["a\tb\t\n", "a\tb\n", "a\t\t\r\n", "\t\t", "a\tb\t "]
+    df = spark.createDataFrame([(r,) for r in rows], "s string")
+    trimmed = F.size(F.split(F.regexp_replace("s", "\t+$", ""), "\t"))
+    assert all(r.n == r.m for r in df.select(field_count(F.col("s"), "\t").alias("n"), trimmed.alias("m")).collect())

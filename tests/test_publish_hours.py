@@ -60,3 +60,10 @@ def test_gateway_lines_are_parsed_once_for_all_feeds(spark, root):
     report = HourlyReport(ReportInputs.from_tables(Tables(spark, root))).report
     assert report._jdf.queryExecution().optimizedPlan().toString().count(MARKER) <= 1
     assert report.count() == 2
+
+
+def test_file_names_are_searched_for_hours_once_for_all_groups(spark, root, tmp_path, monkeypatch):
+    searched, search = [], publish.file_hours
+    monkeypatch.setattr(publish, "file_hours", lambda t, hours=None: searched.append(hours) or search(t, hours))
+    publish.backfill(Tables(spark, root), str(tmp_path / "report"), [FILED, LATER], hours_per_run=1)
+    assert searched == [[FILED, LATER]]

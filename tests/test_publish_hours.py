@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from adloom.plans import publish, quality
 from adloom.plans.report import HourlyReport, ReportInputs, hourly_ad_report
+from adloom.session import path_kind
 from adloom.sources.gateway import MARKER
 from adloom.tables import Tables
 
@@ -67,3 +68,25 @@ def test_file_names_are_searched_for_hours_once_for_all_groups(spark, root, tmp_
     monkeypatch.setattr(publish, "file_hours", lambda t, hours=None: searched.append(hours) or search(t, hours))
     publish.backfill(Tables(spark, root), str(tmp_path / "report"), [FILED, LATER], hours_per_run=1)
     assert searched == [[FILED, LATER]]
+
+
+def test_refused_lines_and_the_usable_ones_of_each_feed_are_read_alone(spark, root, tmp_path):
+    report = HourlyReport(ReportInputs.from_tables(Tables(spark, root)))
+    report.write_quarantine(str(tmp_path / "quarantine"))
+    scanned = lambda df: df._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "refused" in scanned(report.rejected_lines())
+    assert "feed" in scanned(report.server_events) and "refused" in scanned(report.server_events)
+    assert [(r.feed, r.reason) for r in report.rejected_lines().collect()] == [("gateway", "no_marker")]
+    assert report.report.count() == 2
+    written = report.rejected_lines().inputFiles()[0].split("/feed=")[0]
+    assert path_kind(spark, written) == "dir"
+    report.close()
+    assert path_kind(spark, written) is None
+
+
+def test_a_report_without_any_line(spark, root, tmp_path):
+    report = HourlyReport(ReportInputs.from_tables(Tables(spark, root)), [LATER])
+    report.write_quarantine(str(tmp_path / "quarantine"))
+    assert report.rejected_lines().count() == 0
+    assert [(r.event_hour, r.callback_install) for r in report.report.collect()] == [(LATER, 1)]
+    report.close()

op2_packed_sequences: shuffle texts instead of their token ids

Symptom: packing shuffled far more data than it read.
Evidence: over 0.10 GB of documents, op2_packed_sequences wrote and read 170 MB of shuffle, nearly all of it token ids of four bytes each, and used 77 JVM and 292 Python CPU seconds a GB.
Fix: documents are shuffled to their packing group as texts and tokenized there, which also saves one pass of the data through Python.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 388 -> 373 s, shuffle 1.01 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 25 -> 22 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 2597 -> 2388 s, shuffle 10.05 -> 6.85 GB, spill 0.00 -> 0.00 GB, read 6.05 -> 6.05 GB, longest task 61 -> 26 s, peak JVM execution memory of a task 170 -> 103 MB; with hot keys, at 0.6 GB of input CPU 226 -> 196 s, shuffle 0.29 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 68 -> 35 MB.

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
 from functools import cache
 
 import numpy as np
@@ -81,13 +80,10 @@ def pack_documents(docs: DataFrame, length: int = 1024, folder: str | None = Non
     folder = folder or os.environ["TOKENIZER_DIR"]
     groups = -(-docs.count() // GROUP_DOCUMENTS) or 1
 
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_batches(batches):
-            ids = [np.array([*token_ids(text or "", folder, name), end_id], "<u4").tobytes() for text in batch["text"].to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch["group"], batch["doc_id"], pa.array(ids, pa.binary())], names=["group", "doc_id", "ids"])
-
     def pack(table: pa.Table) -> pa.Table:
-        group, texts = table["group"][0].as_py(), table["ids"].to_pylist()
+        group = table["group"][0].as_py()
+        documents = (text or "" for batch in text_batches(table.to_batches()) for text in batch["text"].to_pylist())
+        texts = [np.array([*token_ids(text, folder, name), end_id], "<u4").tobytes() for text in documents]
         pieces = [(row, start, ids[4 * start : 4 * (start + length)]) for row, ids in enumerate(texts) for start in range(0, len(ids) // 4, length)]
         bins, offsets = first_fit_decreasing([len(ids) // 4 for _, _, ids in pieces], length)
         rows = pa.array([row for row, _, _ in pieces], pa.int64())
@@ -102,6 +98,7 @@ def pack_documents(docs: DataFrame, length: int = 1024, folder: str | None = Non
             }
         )
 
+    # Texts take less room than their ids, so they are tokenized where they are packed, after the shuffle.
     group = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(groups)).alias("group")
-    tokens = docs.select(group, F.col("doc_id").cast("long"), "text").mapInArrow(tokenize, "group long, doc_id long, ids binary")
-    return tokens.groupBy("group").applyInArrow(pack, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")
+    rows = docs.select(group, F.col("doc_id").cast("long"), "text")
+    return rows.groupBy("group").applyInArrow(pack, "doc_id long, start long, ids binary, doc_tokens long, sequence_id long, offset long")

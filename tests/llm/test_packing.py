@@ -41,3 +41,12 @@ def test_pieces_rebuild_every_document_and_fill_sequences(spark):
         assert [offset for offset, _ in sorted(own)] == ends[:-1] and ends[-1] <= 64
     assert sum(n for own in sequences.values() for _, n in own) > 0.97 * 64 * len(sequences)
     assert pack_documents(rows.limit(0)).count() == 0
+
+
+def test_texts_are_shuffled_instead_of_their_longer_ids(spark):
+    rows = spark.createDataFrame([(7, "same words"), (7, "same words"), (None, "no id"), (None, None), (8, "")], "doc_id long, text string")
+    packed = pack_documents(rows, length=64)
+    plan = packed._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapGroupsInArrow" in plan and "MapInArrow" not in plan.replace("FlatMapGroupsInArrow", "")
+    # Rows with equal or no doc_ids stay documents of their own, and those without text are the end id alone.
+    assert sorted((p.doc_id or 0, p.start, p.doc_tokens) for p in packed.collect()) == [(0, 0, 1), (0, 0, 3), (7, 0, 3), (7, 0, 3), (8, 0, 1)]

op1_secrets_found: look for sensitive words one by one before the costly search

Symptom: scanning texts for secrets used far more CPU than reading through them needs.
Evidence: over 0.10 GB of documents, two runs of op1_secrets_found took 227 and 292 Python CPU seconds a GB. A profile showed four fifths of them in one case-insensitive pattern of twelve words, tried at every character only to decide whether a text needs a closer look, and most of the rest in the pattern of hexadecimal strings.
Fix: that decision now uses plain substring searches, which find the same texts, and the hexadecimal pattern lost a look back that never changed a match.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 348 -> 155 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2374 -> 705 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 55 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 202 -> 124 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 15 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -28,9 +28,10 @@ KINDS = ("assign", "access", "hex", "novel")
 _ASSIGN_WORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
 _ASSIGN = re.compile(r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
-_HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{24,}")
+_HEX = re.compile(r"[0-9a-f]{24,}")
 
-_SENSITIVE = re.compile(r"auth|bearer|cookie|credential|key|passw|pwd|private|secret|session|signature|token", re.IGNORECASE)
+_SENSITIVE_WORDS = ("auth", "bearer", "cookie", "credential", "key", "passw", "pwd", "private", "secret", "session", "signature", "token")
+_SENSITIVE = re.compile("|".join(_SENSITIVE_WORDS), re.IGNORECASE)
 _LONG = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])[A-Za-z0-9+/_=-]{16,}")
 #: The last line of a key block, which can be too short or too plain to be found by itself.
 _LAST_LINE = re.compile(r"""(?:\\[nr]|[\s"',+]){1,48}([A-Za-z0-9+/=]{1,15}|[A-Za-z+/=]{16,80})(?:\\[nr]|[\s"',+]){1,48}-----END""")
@@ -61,6 +62,12 @@ def _compressor() -> zstandard.ZstdCompressor:
     return zstandard.ZstdCompressor(level=3, dict_data=primer, write_content_size=False, write_checksum=False, write_dict_id=False)
 
 
+def has_sensitive_word(lower: str) -> bool:
+    """Whether a text in lower case has a sensitive word; looking for one word after the other is far cheaper than the pattern of all."""
+    plain = lower.replace("\u0131", "i").replace("\u017f", "s")  # the dotless i and the long s, which the pattern takes for these letters
+    return any(word in plain for word in _SENSITIVE_WORDS)
+
+
 def _core(string: str) -> str:
     """What copies of a string are known by: the value, if the string is a name with a value."""
     value = string.rstrip("=").rpartition("=")[2]
@@ -118,7 +125,7 @@ def find_secrets(text: str | None) -> list[tuple[str, int, int]]:
     lower = text.lower()
     if any(word in lower for word in _ASSIGN_WORDS):
         found += [(m.start(), 0, m.end()) for m in _ASSIGN.finditer(text) if m.end() - m.start(1) >= 6]
-    if found or _SENSITIVE.search(lower):
+    if found or has_sensitive_word(lower):
         known = sorted(found)
         at = reach = 0
         novel = set()

@@ -1,6 +1,9 @@
 import datetime as dt
 import uuid
 
+from pyspark.sql import functions as F
+
+from adloom.sinks import warehouse
 from adloom.sinks.warehouse import create_hour_table, overwrite_table_hours
 from adloom.sources.hourly import read_text_logs, text_log_hours
 
@@ -24,6 +27,26 @@ def test_only_loaded_hours_of_a_named_table_change(spark, tmp_path):
     spark.sql(f"DROP TABLE {table}")
 
 
+def test_rows_of_a_load_are_computed_once_and_may_come_from_the_table_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(warehouse, "materialize", None)  # a load writes nothing but the table
+    table = f"hours_{uuid.uuid4().hex[:8]}"
+    given = spark.createDataFrame([("a", 20260302, 1), ("b", 20260302, 1), ("c", 20260302, 2)], "value string, cdate int, hour int")
+    create_hour_table(given, table, str(tmp_path / "table"))
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(value):
+        computed.add(1)
+        return value + "!"
+
+    overwrite_table_hours(spark.table(table).where("hour = 1").withColumn("value", counted("value")), table, hours(1, 2))
+    assert computed.value == 2
+    assert sorted((r.value, r.hour) for r in spark.table(table).collect()) == [("a!", 1), ("b!", 1)]
+    overwrite_table_hours(spark.table(table).where("false"), table, [*hours(1), dt.datetime(9999, 12, 31)])
+    assert spark.table(table).count() == 0
+    spark.sql(f"DROP TABLE {table}")
+
+
 def test_text_logs_are_chosen_by_the_hour_in_their_name(spark, tmp_path):
     for host, hour, text in (("a", "2026030201", "one\r\n\ntwo\n"), ("b", "2026030201", "three"), ("a", "2026030203", "four\n"), ("a", "2026039999", "no hour\n")):
         (tmp_path / host).mkdir(exist_ok=True)
